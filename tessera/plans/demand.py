@@ -46,3 +46,16 @@ def demand_minmax(spark: SparkSession, base_dir: str) -> DataFrame:
 def demand_gram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normal-equation sums of the design (1, temperature, promotion, price) and demand."""
     return gram_matrix(complete_demand(spark, base_dir), TERMS, TARGET)
+
+
+def demand_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares coefficients of demand on temperature, promotion and price.
+
+    One row per term (intercept first): term, coefficient, n_samples, n_features.
+    """
+    from tessera.operators.regression import fit_ols
+
+    model = fit_ols(complete_demand(spark, base_dir), TERMS, TARGET)
+    rows = [("intercept", model.intercept)] + list(zip(TERMS, model.coefs))
+    return spark.createDataFrame([(t, float(c), model.n, len(TERMS)) for t, c in rows],
+                                 "term string, coefficient double, n_samples long, n_features int")

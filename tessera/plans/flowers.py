@@ -103,3 +103,39 @@ def flower_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("category").alias("section"), F.lit(LABEL).alias("col_a"), null_s.alias("col_b"),
         F.lit("count").alias("stat"), F.col("value").alias("category"), F.col("n").cast("double").alias("value"))
     return shape.unionByName(describe).unionByName(corr).unionByName(cats)
+
+
+def _pca(spark: SparkSession, base_dir: str, n_components: int = 2):
+    from tessera.operators.pca import fit_pca
+
+    rows = usable_flowers(spark, base_dir).persist()
+    return rows, fit_pca(rows, FEATURES, n_components)
+
+
+def flower_components(spark: SparkSession, base_dir: str, n_components: int = 2) -> DataFrame:
+    """Loadings and eigenvalues of the leading components of the standardised measurements."""
+    _, model = _pca(spark, base_dir, n_components)
+    return model.loadings(spark)
+
+
+def flower_explained_variance(spark: SparkSession, base_dir: str, n_components: int = 2) -> DataFrame:
+    """Each retained component's share of the retained and of the total variance."""
+    _, model = _pca(spark, base_dir, n_components)
+    return model.variance(spark)
+
+
+def flower_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coordinates of every usable flower on the two leading components."""
+    rows, model = _pca(spark, base_dir, 2)
+    return model.project(rows).select(KEY, "pc1", "pc2")
+
+
+def pca_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole PCA: writes loadings and explained variance, returns projections with species."""
+    from tessera.session import run_dir
+
+    out_dir = out_dir or run_dir(spark, "pca")
+    rows, model = _pca(spark, base_dir, 2)
+    model.loadings(spark).write.mode("overwrite").parquet(f"{out_dir}/components")
+    model.variance(spark).write.mode("overwrite").parquet(f"{out_dir}/explained_variance")
+    return model.project(rows).select(KEY, LABEL, "pc1", "pc2")

@@ -139,3 +139,220 @@ def pca_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> D
     model.loadings(spark).write.mode("overwrite").parquet(f"{out_dir}/components")
     model.variance(spark).write.mode("overwrite").parquet(f"{out_dir}/explained_variance")
     return model.project(rows).select(KEY, LABEL, "pc1", "pc2")
+
+
+# Classifiers ---------------------------------------------------------------------------
+
+KNN_SWEEP = [1, 3, 5, 7, 9, 11]
+
+
+def nb_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaussian naive Bayes parameters per species and measurement."""
+    from tessera.operators.naive_bayes import fit_naive_bayes
+
+    return fit_naive_bayes(usable_flowers(spark, base_dir), FEATURES, LABEL).parameters(spark)
+
+
+def nb_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every species for every usable flower, the model fitted on all of them."""
+    from tessera.operators.naive_bayes import fit_naive_bayes
+
+    rows = usable_flowers(spark, base_dir).persist()
+    return fit_naive_bayes(rows, FEATURES, LABEL).probabilities(rows, [KEY])
+
+
+def nb_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most probable species of every usable flower: flower_id, species, predicted."""
+    from tessera.operators.naive_bayes import fit_naive_bayes
+
+    rows = usable_flowers(spark, base_dir).persist()
+    model = fit_naive_bayes(rows, FEATURES, LABEL)
+    return rows.select(KEY, LABEL, model.predict().alias("predicted"))
+
+
+def root_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best threshold test on all usable flowers as one node."""
+    from tessera.operators.tree import best_splits
+
+    rows = usable_flowers(spark, base_dir).withColumn("_node", F.lit(1))
+    classes = sorted(r[0] for r in rows.select(LABEL).distinct().collect())
+    return best_splits(rows, "_node", FEATURES, LABEL, classes).drop("_node")
+
+
+def _tree(spark: SparkSession, rows: DataFrame, max_depth: int = 4):
+    from tessera.operators.tree import fit_tree
+
+    return fit_tree(rows, FEATURES, LABEL, max_depth)
+
+
+def tree_nodes(spark: SparkSession, base_dir: str, max_depth: int = 4) -> DataFrame:
+    """Node table of the entropy tree fitted on all usable flowers."""
+    rows = usable_flowers(spark, base_dir).persist()
+    return _tree(spark, rows, max_depth).table(spark)
+
+
+def tree_predictions(spark: SparkSession, base_dir: str, max_depth: int = 4) -> DataFrame:
+    """Leaf and predicted species of every usable flower under the fitted tree."""
+    rows = usable_flowers(spark, base_dir).persist()
+    model = _tree(spark, rows, max_depth)
+    return model.predict(rows).select(KEY, LABEL, "predicted", "leaf")
+
+
+def _time_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    rows = usable_flowers(spark, base_dir).persist()
+    return rows.where(is_early()), rows.where(~is_early())
+
+
+def _neighbours(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
+    from tessera.operators.neighbors import knn_join
+
+    scaler = fit_zscore(train, FEATURES)
+    return knn_join(scaler.transform(train), scaler.transform(test), FEATURES, k, KEY, KEY, carry=[LABEL])
+
+
+def knn_neighbours(spark: SparkSession, base_dir: str, k: int = 11) -> DataFrame:
+    """The k nearest earlier flowers of every later flower in standardised space."""
+    train, test = _time_split(spark, base_dir)
+    nb = _neighbours(train, test, k)
+    return nb.select("query_id", "rank", "train_id", "distance", F.col(LABEL).alias("train_species"))
+
+
+def _knn_predict(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
+    from tessera.operators.neighbors import vote
+
+    voted = vote(_neighbours(train, test, k), LABEL).withColumnRenamed("query_id", KEY)
+    return test.select(KEY, LABEL).join(voted, KEY)
+
+
+def knn_predictions(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Species of later flowers by vote of their k nearest earlier flowers."""
+    train, test = _time_split(spark, base_dir)
+    return _knn_predict(train, test, k).select(KEY, LABEL, "predicted")
+
+
+def knn_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout accuracy of the vote for k = 1, 3, ..., 11 from one neighbour join."""
+    from tessera.operators.neighbors import sweep_accuracy
+
+    train, test = _time_split(spark, base_dir)
+    nb = _neighbours(train, test, max(KNN_SWEEP))
+    return sweep_accuracy(nb, test.select(F.col(KEY).alias("query_id"), LABEL), LABEL, KNN_SWEEP, train.count())
+
+
+def knn_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tessera.operators.evaluate import confusion_matrix
+
+    return confusion_matrix(knn_predictions(spark, base_dir))
+
+
+def knn_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tessera.operators.evaluate import classification_report
+
+    return classification_report(knn_predictions(spark, base_dir))
+
+
+def knn_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tessera.operators.evaluate import accuracy
+
+    return accuracy(knn_predictions(spark, base_dir))
+
+
+def holdout_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train naive Bayes, the depth-4 tree and 5-NN on earlier flowers; score later ones.
+
+    Writes each classifier's test predictions and confusion matrix below ``out_dir``.
+    Output: classifier, n_train, n_test, n_correct, accuracy.
+    """
+    from tessera.operators.evaluate import accuracy, confusion_matrix
+    from tessera.operators.naive_bayes import fit_naive_bayes
+    from tessera.session import run_dir
+
+    out_dir = out_dir or run_dir(spark, "holdout")
+    train, test = _time_split(spark, base_dir)
+    n_train, n_test = train.count(), test.count()
+    preds = {
+        "naive_bayes": test.select(KEY, LABEL, fit_naive_bayes(train, FEATURES, LABEL).predict().alias("predicted")),
+        "tree": _tree(spark, train).predict(test).select(KEY, LABEL, "predicted"),
+        "knn": _knn_predict(train, test, 5).select(KEY, LABEL, "predicted"),
+    }
+    parts = []
+    for name, p in preds.items():
+        p.write.mode("overwrite").parquet(f"{out_dir}/{name}/predictions")
+        written = spark.read.parquet(f"{out_dir}/{name}/predictions")
+        confusion_matrix(written).write.mode("overwrite").parquet(f"{out_dir}/{name}/confusion")
+        parts.append(accuracy(written).select(
+            F.lit(name).alias("classifier"), F.lit(n_train).cast("long").alias("n_train"),
+            F.lit(n_test).cast("long").alias("n_test"), "n_correct", "accuracy"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _random_holdout(spark: SparkSession, base_dir: str, out_dir: str, seed: int):
+    rows = usable_flowers(spark, base_dir)
+    split = train_test_split(rows, KEY, 0.8, seed).persist()
+    split.select(KEY, "is_train").write.mode("overwrite").parquet(f"{out_dir}/split")
+    written = spark.read.parquet(f"{out_dir}/split")
+    rows = rows.join(written, KEY).persist()
+    return rows.where(F.col("is_train")).drop("is_train"), rows.where(~F.col("is_train")).drop("is_train")
+
+
+def _write_evaluation(spark: SparkSession, preds: DataFrame, out_dir: str) -> DataFrame:
+    from tessera.operators.evaluate import accuracy, classification_report, confusion_matrix
+
+    preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    written = spark.read.parquet(f"{out_dir}/predictions")
+    confusion_matrix(written).write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    accuracy(written).write.mode("overwrite").parquet(f"{out_dir}/accuracy")
+    return classification_report(written)
+
+
+def naive_bayes_job(spark: SparkSession, base_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Random 80/20 holdout of naive Bayes; returns the per-species report of the test rows.
+
+    Writes the split, test predictions, confusion matrix, accuracy, and split sizes.
+    Fails with fewer than two species.
+    """
+    from tessera.operators.naive_bayes import fit_naive_bayes
+    from tessera.session import run_dir
+
+    out_dir = out_dir or run_dir(spark, "naive-bayes")
+    train, test = _random_holdout(spark, base_dir, out_dir, seed)
+    model = fit_naive_bayes(train, FEATURES, LABEL, min_classes=2)
+    spark.createDataFrame([(train.count(), test.count(), list(model.classes))],
+                          "n_train long, n_test long, classes array<string>").write.mode(
+        "overwrite").parquet(f"{out_dir}/sizes")
+    return _write_evaluation(spark, test.select(KEY, LABEL, model.predict().alias("predicted")), out_dir)
+
+
+def decision_tree_job(spark: SparkSession, base_dir: str, seed: int = 42, max_depth: int = 4,
+                      out_dir: str | None = None) -> DataFrame:
+    """Random 80/20 holdout of the entropy tree; returns the per-species test report.
+
+    Writes the split, the node table, test predictions, confusion matrix and accuracy.
+    """
+    from tessera.session import run_dir
+
+    out_dir = out_dir or run_dir(spark, "decision-tree")
+    train, test = _random_holdout(spark, base_dir, out_dir, seed)
+    model = _tree(spark, train, max_depth)
+    model.table(spark).write.mode("overwrite").parquet(f"{out_dir}/tree")
+    return _write_evaluation(spark, model.predict(test).select(KEY, LABEL, "predicted"), out_dir)
+
+
+def knn_job(spark: SparkSession, base_dir: str, seed: int = 42, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Random 80/20 holdout of 5-NN voting with training-set scaling; per-species test report.
+
+    Writes the split, test predictions, confusion matrix, accuracy and the k sweep.
+    """
+    from tessera.operators.neighbors import sweep_accuracy, vote
+    from tessera.session import run_dir
+
+    out_dir = out_dir or run_dir(spark, "knn")
+    train, test = _random_holdout(spark, base_dir, out_dir, seed)
+    nb = _neighbours(train, test, max(KNN_SWEEP + [k])).persist()
+    sweep_accuracy(nb, test.select(F.col(KEY).alias("query_id"), LABEL), LABEL, KNN_SWEEP,
+                   train.count()).write.mode("overwrite").parquet(f"{out_dir}/k_sweep")
+    voted = vote(nb.where(F.col("rank") <= k), LABEL).withColumnRenamed("query_id", KEY)
+    return _write_evaluation(spark, test.select(KEY, LABEL).join(voted, KEY), out_dir)

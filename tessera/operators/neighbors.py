@@ -20,6 +20,8 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 
 def _sq_dist(features: list[str], q: str = "q_", t: str = "t_"):
     expr = F.lit(0.0)
@@ -51,10 +53,13 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
     loc = Window.partitionBy(*[f"t_{f}" for f in features]).orderBy("train_id")
     reduced = t.withColumn("_lr", F.row_number().over(loc)).where(F.col("_lr") <= keep).drop("_lr").persist()
     q = queries.select(F.col(query_key).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in features]).persist()
+    ensure_checkpoint_dir(q.sparkSession)
 
     ext = reduced.agg(F.count(F.lit(1)).alias("m"),
                       *[F.min(f"t_{f}").alias(f"lo{j}") for j, f in enumerate(features)],
-                      *[F.max(f"t_{f}").alias(f"hi{j}") for j, f in enumerate(features)]).first()
+                      *[F.max(f"t_{f}").alias(f"hi{j}") for j, f in enumerate(features)],
+                      *[F.percentile_approx(f"t_{f}", [0.01, 0.99], 1000).alias(f"r{j}")
+                        for j, f in enumerate(features)]).first()
     qext = q.agg(*[F.min(f"q_{f}").alias(f"lo{j}") for j, f in enumerate(features)],
                  *[F.max(f"q_{f}").alias(f"hi{j}") for j, f in enumerate(features)]).first()
     m = int(ext["m"])
@@ -67,9 +72,10 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
     lo = [min(ext[f"lo{j}"], qext[f"lo{j}"]) for j in range(d)]
     hi = [max(ext[f"hi{j}"], qext[f"hi{j}"]) for j in range(d)]
     span = max(max(h - l for h, l in zip(hi, lo)), 1e-12)
+    # Cell side from the robust extent, so that a few far outliers do not coarsen it.
     volume = 1.0
     for j in range(d):
-        volume *= max(ext[f"hi{j}"] - ext[f"lo{j}"], span * 1e-3)
+        volume *= max(ext[f"r{j}"][1] - ext[f"r{j}"][0], span * 1e-3)
     side = max((volume * points_per_cell / m) ** (1.0 / d), span * 1e-6)
 
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
@@ -95,7 +101,8 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
         ok = top.where(exact_q).drop("_found", "_kth")
         done.append(ok)
         solved = ok.select("query_id").distinct()
-        pending = pending.join(solved, "query_id", "left_anti").persist()
+        # Checkpointing cuts the lineage, which would otherwise nest every earlier round.
+        pending = pending.join(solved, "query_id", "left_anti").checkpoint()
         if covers_all or pending.isEmpty():
             break
         side *= 2.0

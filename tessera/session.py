@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,10 @@ def work_dir(spark: SparkSession) -> str:
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a private folder is shared by all tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-work-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError(f"set {CHECKPOINT_CONF} on the session to a shared folder")
     return path.rstrip("/")

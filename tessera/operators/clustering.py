@@ -84,36 +84,51 @@ class KMeansModel:
         return assign(df, list(self.features), self.centroids, keep)
 
 
+def _nearest_in(features: list[str], centres: str) -> Column:
+    """struct(d2, cluster) of the nearest centre in array column ``centres``; ties to the lowest index."""
+    def d2(c: Column) -> Column:
+        total = None
+        for i, f in enumerate(features):
+            diff = F.col(f) - c[i]
+            total = diff * diff if total is None else total + diff * diff
+        return total
+    return F.array_min(F.transform(centres, lambda c, j: F.struct(d2(c).alias("d2"), j.alias("cluster"))))
+
+
 def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int], max_iter: int = 100,
                     seed: int = 42) -> dict[int, KMeansModel]:
     """Fit k-means for several k at once, sharing every scan of ``df``.
 
     k-means++ draws centres one after another, so the centres for a smaller k are a
     prefix of those for the largest k: one seeding serves all. Each iteration is one
-    aggregation grouped by (k, cluster) over the rows exploded to the k values still
-    running. Per k, Lloyd iterations stop when no label changes or at ``max_iter``; the
-    inertia of an iteration is measured before its update, and an empty cluster
-    restarts at a keyed-random row. ``df`` should be persisted.
+    aggregation grouped by (k, cluster): the rows are paired with a broadcast table of
+    one row per k still running, holding its current and previous centroids as arrays.
+    The plan is therefore the same from one iteration to the next, whatever the values.
+    Per k, Lloyd iterations stop when no label changes or at ``max_iter``; the inertia
+    of an iteration is measured before its update, and an empty cluster restarts at a
+    keyed-random row. ``df`` should be persisted.
     """
+    spark = df.sparkSession
     n = df.count()
     ks = sorted({min(k, n) for k in ks})
     seeds = kmeans_pp_seed(df, features, key, max(ks), seed)
     models = {k: KMeansModel(tuple(features), list(seeds[:k])) for k in ks}
     previous: dict[int, list | None] = {k: None for k in ks}
     active = list(ks)
+    points = df.select(*features)
+    now = _nearest_in(features, "_cents")
+    before = F.when(F.size("_prev") > 0, _nearest_in(features, "_prev").getField("cluster")).otherwise(F.lit(-1))
     for it in range(max_iter):
         if not active:
             break
-        per_k = []
-        for k in active:
-            now = nearest(features, models[k].centroids)
-            before = nearest(features, previous[k]).getField("cluster") if previous[k] else F.lit(-1)
-            per_k.append(F.struct(F.lit(k).alias("k"), now.getField("cluster").alias("cluster"),
-                                  now.getField("d2").alias("d2"), before.alias("before")))
-        rows = (df.select(*features, F.explode(F.array(*per_k)).alias("_a"))
-                .groupBy(F.col("_a.k").alias("k"), F.col("_a.cluster").alias("cluster"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("_a.d2").alias("sse"),
-                     F.count_if(F.col("_a.cluster") != F.col("_a.before")).alias("moved"),
+        table = [(k, [list(map(float, c)) for c in models[k].centroids],
+                  [list(map(float, c)) for c in (previous[k] or [])]) for k in active]
+        centres = spark.createDataFrame(table, "k int, _cents array<array<double>>, _prev array<array<double>>")
+        rows = (points.crossJoin(F.broadcast(centres))
+                .select("k", *features, now.alias("_m"), before.alias("_before"))
+                .groupBy("k", F.col("_m.cluster").alias("cluster"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("_m.d2").alias("sse"),
+                     F.count_if(F.col("_m.cluster") != F.col("_before")).alias("moved"),
                      *[F.avg(f).alias(f) for f in features])).collect()
         still = []
         for k in active:
@@ -146,21 +161,26 @@ def fit_kmeans(df: DataFrame, features: list[str], key: str, k: int, max_iter: i
 
 
 def silhouette_by_cluster(points: DataFrame, key: str, x: str, y: str, cluster: str,
-                          resolution: int = 32, by: list[str] = ()) -> DataFrame:
+                          resolution: int = 32, by: list[str] = (), query_resolution: int | None = None,
+                          max_cells: int = 200_000) -> DataFrame:
     """Mean silhouette per cluster and overall, for two-dimensional points.
 
     a(p) is the mean distance to the other points of p's cluster, b(p) the least mean
     distance to another cluster, s = (b - a) / max(a, b) (0 when both are 0). Comparing
-    every point with every point is quadratic, so points are compared with grid cells
-    instead: each cell of each cluster keeps its size, centroid and scatter, and the
-    summed distance from p to a cell is its centroid distance plus the second-order
-    correction from the scatter. The cell table is bounded by ``resolution``^2 cells
-    per cluster (plus cells of far outliers), independent of the number of points, and
-    is broadcast after its size is checked. With ``by`` keys (such as k of an elbow
-    sweep) every clustering is scored in the same job, joined on those keys.
+    every point with every point is quadratic, so both sides are summarised on grids:
+    each target cell of each cluster keeps its size, centroid and scatter, and the mean
+    distance from a location to a cell is its centroid distance plus the second-order
+    correction from the scatter. Points of the same cluster in the same finer query
+    cell are scored once at their centroid and weighted by their number; the error of
+    that is of second order in the query cell's side. The work is one pass over the
+    points plus (query cells x target cells), both bounded by the resolutions, not by
+    the number of points. The target table is broadcast after its size is checked
+    against ``max_cells`` (a coarser grid is used beyond it). With ``by`` keys (such as
+    k of an elbow sweep) every clustering is scored in the same job.
     Output: by..., cluster (NULL for all points), n, mean_s.
     """
     by = list(by)
+    query_resolution = query_resolution or 2 * resolution
     q = F.percentile_approx
     ext = points.agg(q(x, [0.005, 0.995], 1000).alias("qx"), q(y, [0.005, 0.995], 1000).alias("qy")).first()
     if ext["qx"] is None:
@@ -168,40 +188,43 @@ def silhouette_by_cluster(points: DataFrame, key: str, x: str, y: str, cluster:
         return points.sparkSession.createDataFrame([], schema)
     span = max(ext["qx"][1] - ext["qx"][0], ext["qy"][1] - ext["qy"][0], 1e-12)
     side = span / resolution
-    gx = F.floor(F.col(x) / side).cast("long")
-    gy = F.floor(F.col(y) / side).cast("long")
-    cells = (points.groupBy(*by, F.col(cluster).alias("_k"), gx.alias("_gx"), gy.alias("_gy"))
+    cells = (points.groupBy(*by, F.col(cluster).alias("_k"), F.floor(F.col(x) / side).alias("_gx"),
+                            F.floor(F.col(y) / side).alias("_gy"))
              .agg(F.count(F.lit(1)).alias("_n"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
                   F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"), F.covar_pop(x, y).alias("_cxy"))
              .drop("_gx", "_gy").persist())
-    n_cells = cells.count()
-    if n_cells > 200_000:
+    if cells.count() > max_cells and resolution > 8:
         cells.unpersist()
-        return silhouette_by_cluster(points, key, x, y, cluster, max(8, resolution // 2), by)
-    sizes = points.groupBy(*by, F.col(cluster).alias("_k")).agg(F.count(F.lit(1)).alias("_size"))
-    cells = cells.join(F.broadcast(sizes), [*by, "_k"])
-    dx = F.col("_mx") - F.col(x)
-    dy = F.col("_my") - F.col(y)
+        return silhouette_by_cluster(points, key, x, y, cluster, resolution // 2, by, query_resolution // 2,
+                                     max_cells)
+    sizes = cells.groupBy(*by, "_k").agg(F.sum("_n").alias("_size"))
+    targets = cells.join(sizes, [*by, "_k"])
+    qside = span / query_resolution
+    queries = (points.groupBy(*by, F.col(cluster).alias("_own"), F.floor(F.col(x) / qside).alias("_qx"),
+                              F.floor(F.col(y) / qside).alias("_qy"))
+               .agg(F.count(F.lit(1)).alias("_m"), F.avg(x).alias("_px"), F.avg(y).alias("_py")))
+    dx = F.col("_mx") - F.col("_px")
+    dy = F.col("_my") - F.col("_py")
     dist = F.sqrt(dx * dx + dy * dy)
     # Mean of |p - q| over the cell ~ D + (tr(S) - u'Su) / (2D), S the cell's covariance.
     along = F.when(dist > 0, (F.col("_vx") * dx * dx + 2 * F.col("_cxy") * dx * dy + F.col("_vy") * dy * dy)
                    / (dist * dist)).otherwise(F.lit(0.0))
     spread = F.col("_vx") + F.col("_vy")
     mean_d = F.when(dist > 0, dist + (spread - along) / (2 * dist)).otherwise(F.sqrt(spread) * (math.pi / 4))
-    pts = points.select(*by, F.col(key).alias("point_key"), x, y, F.col(cluster).alias("_own"))
-    pairs = pts.join(F.broadcast(cells), by) if by else pts.crossJoin(F.broadcast(cells))
-    per = (pairs.groupBy(*by, "point_key", "_own", "_k")
-           .agg(F.sum(F.col("_n") * mean_d).alias("_sum"), F.first("_size").alias("_size")))
+    pairs = (queries.join(F.broadcast(targets), by) if by else queries.crossJoin(F.broadcast(targets)))
+    qcell = [*by, "_own", "_qx", "_qy"]
+    per = (pairs.groupBy(*qcell, "_k")
+           .agg(F.sum(F.col("_n") * mean_d).alias("_sum"), F.first("_size").alias("_size"), F.first("_m").alias("_m")))
     a = F.when(F.col("_size") > 1, F.col("_sum") / (F.col("_size") - 1)).otherwise(F.lit(0.0))
-    scored = per.select(*by, "point_key", "_own", F.col("_k"), a.alias("_a"),
-                        (F.col("_sum") / F.col("_size")).alias("_m"))
-    own = scored.where(F.col("_k") == F.col("_own")).select(*by, "point_key", "_own", "_a")
-    other = scored.where(F.col("_k") != F.col("_own")).groupBy(*by, "point_key").agg(F.min("_m").alias("_b"))
-    s = own.join(other, [*by, "point_key"], "left").fillna(0.0, ["_b"])
+    own = per.where(F.col("_k") == F.col("_own")).select(*qcell, "_m", a.alias("_a"))
+    other = (per.where(F.col("_k") != F.col("_own")).groupBy(*qcell)
+             .agg(F.min(F.col("_sum") / F.col("_size")).alias("_b")))
+    scored = own.join(other, qcell, "left").fillna(0.0, ["_b"])
     den = F.greatest(F.col("_a"), F.col("_b"))
-    sil = s.select(*by, F.col("_own").alias(cluster),
-                   F.when(den > 0, (F.col("_b") - F.col("_a")) / den).otherwise(F.lit(0.0)).alias("s"))
-    per_cluster = sil.groupBy(*by, cluster).agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("mean_s"))
-    overall = sil.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("mean_s")).select(
+    s = F.when(den > 0, (F.col("_b") - F.col("_a")) / den).otherwise(F.lit(0.0))
+    sil = scored.select(*by, F.col("_own").alias(cluster), "_m", s.alias("s"))
+    weighted = [F.sum("_m").alias("n"), (F.sum(F.col("_m") * F.col("s")) / F.sum("_m")).alias("mean_s")]
+    per_cluster = sil.groupBy(*by, cluster).agg(*weighted)
+    overall = sil.groupBy(*by).agg(*weighted).select(
         *by, F.lit(None).cast(dict(per_cluster.dtypes)[cluster]).alias(cluster), "n", "mean_s")
-    return per_cluster.unionByName(overall)
+    return per_cluster.unionByName(overall).withColumn("n", F.col("n").cast("long"))

@@ -18,7 +18,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 def distinct_by_key(df: DataFrame, key: list[str] | str) -> DataFrame:
     """Drop exact copies of rows that repeat a key.
 
-    The tables promise that rows equal in their key are exact copies, so hashing the
-    key alone is enough and is cheaper than hashing whole rows.
+    The tables promise that rows equal in their key are exact copies, so removing
+    duplicate rows removes duplicate keys. ``distinct`` plans as a hash aggregation
+    with a map-side pass, whereas ``dropDuplicates(key)`` keeps the other columns with
+    ``first`` and falls back to a sort-based aggregation when they include strings.
+    ``key`` documents which columns identify a row.
     """
-    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
+    keys = [key] if isinstance(key, str) else list(key)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not selected")
+    return df.distinct()

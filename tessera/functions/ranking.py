@@ -40,17 +40,33 @@ def _grouped(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
 
 
+# Share of a large group's keys left outside the bucketed range at each end; those rows
+# join the first or last bucket, so far outliers cannot stretch the buckets.
+TAIL_SHARE = 0.001
+
+
 def _with_bucket(df: DataFrame, keys: list[str], rows_per_bucket: int,
                  keep_count: str | None = None) -> DataFrame:
-    """Add ``_b``: equal-width buckets of ``_k`` per group, about ``rows_per_bucket`` rows each."""
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_k").alias("_lo"), F.max("_k").alias("_hi"))
-             .withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_bucket)))
+    """Add ``_b``: buckets of ``_k`` per group, about ``rows_per_bucket`` rows each.
+
+    Buckets are equal-width between approximate quantiles TAIL_SHARE and
+    1 - TAIL_SHARE of the group's keys, taken only for groups that need more than one
+    bucket, so a handful of far outliers do not crowd every row into one bucket.
+    """
+    counts = (df.groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_k").alias("_min"), F.max("_k").alias("_max"))
+              .withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_bucket))))
+    large = counts.where(F.col("_nb") > 1).select(*keys)
+    tails = (df.join(large, keys, "left_semi").groupBy(*keys)
+             .agg(F.percentile_approx("_k", [TAIL_SHARE, 1 - TAIL_SHARE], 10_000).alias("_q")))
+    stats = (counts.join(tails, keys, "left")
+             .withColumn("_lo", F.coalesce(F.col("_q")[0], F.col("_min")))
+             .withColumn("_hi", F.coalesce(F.col("_q")[1], F.col("_max")))
              .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_nb"))
              .select(*keys, "_lo", "_nb", "_w", F.col("_n").alias(keep_count or "_n")))
     bucket = F.when(
         F.col("_w") > 0,
-        F.least(F.col("_nb") - 1, F.floor((F.col("_k") - F.col("_lo")) / F.col("_w"))),
+        F.least(F.col("_nb") - 1, F.greatest(F.lit(0), F.floor((F.col("_k") - F.col("_lo")) / F.col("_w")))),
     ).otherwise(F.lit(0)).cast("long")
     out = df.join(stats, keys).withColumn("_b", bucket).drop("_lo", "_nb", "_w")
     return out if keep_count else out.drop("_n")

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
+# Decimal places of the squared distance that decide the neighbour order; ties beyond go
+# to the smaller training key.
+TIE_DECIMALS = 9
+
 
 def _sq_dist(features: list[str], q: str = "q_", t: str = "t_"):
     expr = F.lit(0.0)
@@ -93,7 +97,9 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
         if exclude_self:
             pairs = pairs.where(F.col("query_id") != F.col("train_id"))
         pairs = pairs.select("query_id", "train_id", _sq_dist(features).alias("_d2"), *carry)
-        w = Window.partitionBy("query_id").orderBy("_d2", "train_id")
+        # Distances that are equal in exact arithmetic can differ in their last bits, so
+        # neighbours are ordered by the squared distance rounded to TIE_DECIMALS places.
+        w = Window.partitionBy("query_id").orderBy(F.round("_d2", TIE_DECIMALS), "train_id")
         top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         top = top.withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy("query_id"))) \
                  .withColumn("_kth", F.max("_d2").over(Window.partitionBy("query_id"))).persist()

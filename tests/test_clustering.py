@@ -73,7 +73,7 @@ def test_moons_leave_one_out_brute_force(spark):
     correct = {}
     for i in range(len(X)):
         d = np.sqrt(((X - X[i]) ** 2).sum(1))
-        order = sorted((d[j], ids[j], j) for j in range(len(X)) if j != i)[:5]
+        order = sorted((round(d[j] ** 2, 9), ids[j], j) for j in range(len(X)) if j != i)[:5]
         votes = {}
         for rank, (_, _, j) in enumerate(order):
             n, first = votes.get(lab[j], (0, rank))

@@ -77,16 +77,13 @@ def _entropy(counts: list[Column], total: Column) -> Column:
     return F.when(total > 0, F.log2(total) - s / total).otherwise(F.lit(0.0))
 
 
-def best_splits(rows: DataFrame, node_col: str, features: list[str], label: str, classes: list[str],
-                candidates: int = 20) -> DataFrame:
-    """The best test x <= t per node among the lowest ``candidates`` midpoints per feature.
+def _lowest_candidates(long: DataFrame, node_col: str, classes: list[str], label: str,
+                       candidates: int) -> DataFrame:
+    """Midpoints between the lowest ``candidates`` + 1 distinct values of each node and feature.
 
-    gain = H(node) - (n_l H(l) + n_r H(r)) / n must exceed 1e-12; gains within 1e-12
-    of the best go to the earlier feature, then the lower t. Output: node, feature,
-    threshold, gain, n_left, n_right; nodes without a qualifying test give no row.
+    ``row_number() <= candidates + 1`` is planned as a group limit that also runs before
+    the shuffle. Output: node, feature, threshold, l0.. (class counts at or below it).
     """
-    fidx = {f: i for i, f in enumerate(features)}
-    long = to_long(rows, features, ids=[node_col, label], name="feature", value="value")
     counts = long.groupBy(node_col, "feature", "value").agg(
         *[F.count_if(F.col(label) == F.lit(c)).alias(f"k{j}") for j, c in enumerate(classes)])
     w = Window.partitionBy(node_col, "feature").orderBy("value")
@@ -95,9 +92,52 @@ def best_splits(rows: DataFrame, node_col: str, features: list[str], label: str,
     low = low.select(node_col, "feature", "_r", "value",
                      F.lead("value").over(w).alias("_next"),
                      *[F.sum(f"k{j}").over(cum).alias(f"l{j}") for j in range(len(classes))])
+    return low.where(F.col("_next").isNotNull() & (F.col("_r") <= candidates)).select(
+        node_col, "feature", ((F.col("value") + F.col("_next")) / 2).alias("threshold"),
+        *[f"l{j}" for j in range(len(classes))])
+
+
+def _quantile_candidates(long: DataFrame, node_col: str, classes: list[str], label: str,
+                         candidates: int, accuracy: int = 10_000) -> DataFrame:
+    """Thresholds at ``candidates`` rank-spread approximate quantiles of each node and feature.
+
+    The quantiles come from mergeable sketches, and the class counts at or below each
+    threshold from one aggregation over rows paired with their node's thresholds, which
+    is combined map-side; no node or feature is ever sorted in one task.
+    Output: node, feature, threshold, l0.. (class counts at or below it).
+    """
+    probs = [j / (candidates + 1) for j in range(1, candidates + 1)]
+    thresholds = (long.groupBy(node_col, "feature")
+                  .agg(F.percentile_approx("value", probs, accuracy).alias("_q"))
+                  .select(node_col, "feature", F.explode(F.array_distinct("_q")).alias("threshold")))
+    paired = long.join(thresholds, [node_col, "feature"]).where(F.col("value") <= F.col("threshold"))
+    return paired.groupBy(node_col, "feature", "threshold").agg(
+        *[F.count_if(F.col(label) == F.lit(c)).alias(f"l{j}") for j, c in enumerate(classes)])
+
+
+def best_splits(rows: DataFrame, node_col: str, features: list[str], label: str, classes: list[str],
+                candidates: int = 20, mode: str = "lowest") -> DataFrame:
+    """The best test x <= t per node among ``candidates`` thresholds per feature.
+
+    ``mode="lowest"`` takes the midpoints between the lowest distinct values of each
+    feature in the node (at most ``candidates``); ``mode="quantile"`` takes thresholds
+    at rank-spread approximate quantiles, so splits can fall anywhere in the range of a
+    continuous feature. gain = H(node) - (n_l H(l) + n_r H(r)) / n must exceed 1e-12;
+    gains within 1e-12 of the best go to the earlier feature, then the lower t.
+    Output: node, feature, threshold, gain, n_left, n_right; nodes without a
+    qualifying test give no row.
+    """
+    fidx = {f: i for i, f in enumerate(features)}
+    long = to_long(rows, features, ids=[node_col, label], name="feature", value="value")
+    if mode == "lowest":
+        found = _lowest_candidates(long, node_col, classes, label, candidates)
+    elif mode == "quantile":
+        found = _quantile_candidates(long.where(F.col("value").isNotNull()), node_col, classes, label, candidates)
+    else:
+        raise ValueError(f"unknown candidate mode {mode!r}")
     totals = rows.groupBy(node_col).agg(
         *[F.count_if(F.col(label) == F.lit(c)).alias(f"t{j}") for j, c in enumerate(classes)])
-    cand = low.where(F.col("_next").isNotNull() & (F.col("_r") <= candidates)).join(totals, node_col)
+    cand = found.join(totals, node_col)
     left = [F.col(f"l{j}") for j in range(len(classes))]
     tot = [F.col(f"t{j}") for j in range(len(classes))]
     right = [t - l for t, l in zip(tot, left)]
@@ -106,8 +146,7 @@ def best_splits(rows: DataFrame, node_col: str, features: list[str], label: str,
     n_r = n_t - n_l
     gain = _entropy(tot, n_t) - (n_l * _entropy(left, n_l) + n_r * _entropy(right, n_r)) / n_t
     fnum = F.element_at(F.create_map(*[x for f in features for x in (F.lit(f), F.lit(fidx[f]))]), F.col("feature"))
-    scored = cand.select(node_col, "feature", fnum.alias("_f"),
-                         ((F.col("value") + F.col("_next")) / 2).alias("threshold"),
+    scored = cand.select(node_col, "feature", fnum.alias("_f"), "threshold",
                          gain.alias("gain"), n_l.cast("long").alias("n_left"), n_r.cast("long").alias("n_right"))
     scored = scored.where(F.col("gain") > GAIN_TOLERANCE)
     best = scored.withColumn("_best", F.max("gain").over(Window.partitionBy(node_col)))
@@ -118,11 +157,12 @@ def best_splits(rows: DataFrame, node_col: str, features: list[str], label: str,
 
 
 def fit_tree(rows: DataFrame, features: list[str], label: str, max_depth: int = 4,
-             min_rows: int = 5) -> TreeModel:
+             min_rows: int = 5, candidates: int = 20, mode: str = "lowest") -> TreeModel:
     """Grow the tree level by level from node 1 (children 2i and 2i + 1).
 
     A node is a leaf when pure, at ``max_depth``, under ``min_rows`` rows, or without a
-    qualifying split. ``rows`` should be persisted: each level reads it twice.
+    qualifying split; thresholds are chosen as in ``best_splits`` with ``candidates`` and
+    ``mode``. ``rows`` should be persisted: each level reads it twice.
     """
     model = TreeModel(tuple(features))
     classes = sorted(r[0] for r in rows.select(label).distinct().collect())
@@ -145,7 +185,7 @@ def fit_tree(rows: DataFrame, features: list[str], label: str, max_depth: int =
         next_ids = []
         if splittable:
             found = best_splits(routed.where(F.col("_node").isin(splittable)), "_node", features, label,
-                                classes).collect()
+                                classes, candidates, mode).collect()
             for r in found:
                 node = model.nodes[r["_node"]]
                 node.feature, node.threshold, node.gain = r["feature"], float(r["threshold"]), float(r["gain"])

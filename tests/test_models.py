@@ -233,3 +233,16 @@ def test_holdout_jobs_write_their_tables(spark):
     rep2 = flowers.naive_bayes_job(spark, base, out_dir=out2).collect()
     n = spark.read.parquet(f"{out2}/split").count()
     assert sum(r["support"] for r in rep2) == n - math.floor(0.8 * n)
+
+
+def test_quantile_candidates_split_far_from_the_lowest_values(spark):
+    # Rows made up for the test: the classes change at 700 of 1000 distinct values.
+    df = spark.createDataFrame([(1, float(x), "a" if x <= 700 else "b") for x in range(1, 1001)],
+                               "node int, x double, label string")
+    low = best_splits(df, "node", ["x"], "label", ["a", "b"], mode="lowest").first()
+    assert low["threshold"] <= 20.5
+    q = best_splits(df, "node", ["x"], "label", ["a", "b"], mode="quantile").first()
+    assert 600 <= q["threshold"] <= 800 and q["n_left"] + q["n_right"] == 1000
+    model = fit_tree(df.withColumnRenamed("x", "sepal_length"), ["sepal_length"], "label", 4, mode="quantile")
+    pred = model.predict(df.withColumnRenamed("x", "sepal_length"))
+    assert pred.where("predicted = label").count() >= 950

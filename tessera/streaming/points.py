@@ -44,6 +44,13 @@ def merge_points(parts: DataFrame) -> DataFrame:
                     F.col("n_versions").cast("long")))
 
 
+def current_points_of(readings: DataFrame, problem=None) -> DataFrame:
+    """The current points of a finished table of readings, by the same rules as the stream."""
+    problem = problem or reading_problem()
+    good = problem(readings).where(F.col("reason").isNull()).drop("reason")
+    return reduce_points(good)
+
+
 def reading_problem(known_series: DataFrame | None = None, check_arrival: bool = True):
     """A function that adds ``reason`` to readings: why a row is bad, NULL when it is good.
 
@@ -73,7 +80,8 @@ class PointLog:
         self.log = f"{self.root}/log"
         self.quarantine = f"{self.root}/quarantine"
 
-    def _write_partition(self, df: DataFrame, path: str, batch_id: int) -> None:
+    def write_partition(self, df: DataFrame, path: str, batch_id: int) -> None:
+        """Replace the partition ``batch_id`` of the table at ``path`` with ``df``."""
         (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
@@ -82,11 +90,11 @@ class PointLog:
         """Quarantine the bad rows of one micro-batch and log its reduced good rows."""
         if problem is not None:
             tagged = problem(rows).persist()
-            self._write_partition(tagged.where(F.col("reason").isNotNull()), self.quarantine, batch_id)
+            self.write_partition(tagged.where(F.col("reason").isNotNull()), self.quarantine, batch_id)
             good = tagged.where(F.col("reason").isNull()).drop("reason")
         else:
             tagged, good = None, rows
-        self._write_partition(reduce_points(good), self.log, batch_id)
+        self.write_partition(reduce_points(good), self.log, batch_id)
         if tagged is not None:
             tagged.unpersist()
 

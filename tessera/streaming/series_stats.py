@@ -1,0 +1,143 @@
+"""Running statistics of every series, kept current while readings stream in.
+
+A correction replaces the earlier value of its point, so the statistics must be able to
+take a value back out. A streaming aggregation keyed by point keeps every version of the
+point in the state store, each tagged with the time of the micro-batch it arrived in
+(Spark fixes ``current_timestamp()`` per micro-batch and restores it on replay). For a
+point that a batch touches, the latest version overall is its new value and the latest
+version from earlier batches its old one, so each batch yields exact changes:
+
+* count, shifted sum and shifted sum of squares change by the new value minus the old;
+* first and last times only widen, since points never disappear;
+* the minimum and maximum only widen unless a correction takes back the current
+  extreme, and only those (rare) series are recomputed from the logged points.
+
+Each batch writes the full statistics of the series it touched to a log partition named
+by the batch id (replaced on replay); the latest row per series is the current result.
+The work per batch follows the batch, not the table. Sums are kept shifted by the
+series' first value seen, which keeps the variance free of cancellation.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tessera.functions.numeric import is_finite
+from tessera.streaming.points import POINT, PointLog
+
+STATE_COLUMNS = ["series_id", "n", "shift", "s1", "s2", "min", "max", "first_ts", "last_ts"]
+STATE_SCHEMA = ("series_id long, n long, shift double, s1 double, s2 double, min double, max double, "
+                "first_ts timestamp_ntz, last_ts timestamp_ntz")
+
+
+def point_versions(stream: DataFrame) -> DataFrame:
+    """Every version of each point seen so far, as a streaming aggregation (state keyed by point)."""
+    version = F.struct(F.current_timestamp().alias("bt"), F.col("received_at").alias("a"),
+                       F.col("value").alias("v"))
+    return (stream.where(is_finite(F.col("value"))).select(*POINT, version.alias("_version"))
+            .groupBy(*POINT).agg(F.collect_list("_version").alias("versions")))
+
+
+def point_changes(updated: DataFrame) -> DataFrame:
+    """Old and new value of each point a micro-batch touched: series_id, ts, old, new, new_at.
+
+    ``old`` is NULL for a point seen for the first time; ``new_at`` is the arrival time
+    of the new value.
+    """
+    latest_bt = F.array_max(F.transform("versions", lambda x: x["bt"]))
+
+    def newest(arr):
+        return F.array_max(F.transform(arr, lambda x: F.struct(x["a"].alias("a"), x["v"].alias("v"))))
+
+    earlier = F.filter("versions", lambda x: x["bt"] < latest_bt)
+    latest = newest(F.col("versions"))
+    return updated.select(*POINT, latest["v"].alias("new"), latest["a"].alias("new_at"),
+                          F.when(F.size(earlier) > 0, newest(earlier)["v"]).alias("old"))
+
+
+class SeriesStatsLog:
+    """Per-batch rows of running series statistics below ``root``, and the points behind them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.stats = f"{self.root}/stats"
+        self.points = PointLog(spark, f"{self.root}/points")
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return self.spark.createDataFrame([], schema + ", batch_id long")
+
+    def state_before(self, batch_id: int) -> DataFrame:
+        """The latest statistics row of every series from batches before ``batch_id``."""
+        rows = self._read(self.stats, STATE_SCHEMA).where(F.col("batch_id") < batch_id)
+        w = Window.partitionBy("series_id").orderBy(F.col("batch_id").desc())
+        return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*STATE_COLUMNS)
+
+    def write_batch(self, updated: DataFrame, batch_id: int) -> None:
+        changes = point_changes(updated).persist()
+        log_rows = changes.select(*POINT, F.col("new").alias("value"), F.col("new_at").alias("received_at"),
+                                  F.lit(1).cast("long").alias("n_versions"))
+        self.points.write_partition(log_rows, self.points.log, batch_id)
+        prev = self.state_before(batch_id)
+        first_new = changes.groupBy("series_id").agg(F.min_by("new", "ts").alias("_first"))
+        base = (changes.join(first_new, "series_id")
+                .join(prev.select("series_id", "shift"), "series_id", "left")
+                .withColumn("shift", F.coalesce(F.col("shift"), F.col("_first"))))
+        new_d = F.col("new") - F.col("shift")
+        old_d = F.col("old") - F.col("shift")
+        delta = base.groupBy("series_id").agg(
+            F.first("shift").alias("shift"), F.count_if(F.col("old").isNull()).alias("dn"),
+            F.sum(new_d - F.coalesce(old_d, F.lit(0.0))).alias("d1"),
+            F.sum(new_d * new_d - F.coalesce(old_d * old_d, F.lit(0.0))).alias("d2"),
+            F.min("new").alias("bmin"), F.max("new").alias("bmax"),
+            F.min("ts").alias("bfirst"), F.max("ts").alias("blast"),
+            F.collect_set(F.when(F.col("old") != F.col("new"), F.col("old"))).alias("gone"))
+        p = prev.select("series_id", *[F.col(c).alias(f"p_{c}") for c in STATE_COLUMNS if c != "series_id"])
+        merged = delta.join(p, "series_id", "left")
+        lost_min = F.exists("gone", lambda g: g <= F.col("p_min"))
+        lost_max = F.exists("gone", lambda g: g >= F.col("p_max"))
+        state = merged.select(
+            "series_id", (F.coalesce("p_n", F.lit(0)) + F.col("dn")).cast("long").alias("n"), "shift",
+            (F.coalesce("p_s1", F.lit(0.0)) + F.col("d1")).alias("s1"),
+            (F.coalesce("p_s2", F.lit(0.0)) + F.col("d2")).alias("s2"),
+            F.when(lost_min, F.lit(None)).otherwise(F.least("p_min", "bmin")).alias("min"),
+            F.when(lost_max, F.lit(None)).otherwise(F.greatest("p_max", "bmax")).alias("max"),
+            F.least("p_first_ts", "bfirst").alias("first_ts"), F.greatest("p_last_ts", "blast").alias("last_ts"))
+        state = state.persist()
+        redo = state.where(F.col("min").isNull() | F.col("max").isNull()).select("series_id")
+        exact = (self.points.points().join(redo, "series_id", "left_semi").groupBy("series_id")
+                 .agg(F.min("value").alias("_min"), F.max("value").alias("_max")))
+        fixed = (state.join(exact, "series_id", "left")
+                 .select("series_id", "n", "shift", "s1", "s2", F.coalesce("min", "_min").alias("min"),
+                         F.coalesce("max", "_max").alias("max"), "first_ts", "last_ts"))
+        self.points.write_partition(fixed, self.stats, batch_id)
+        state.unpersist()
+        changes.unpersist()
+
+    def current(self) -> DataFrame:
+        """series_id, n, mean, std (population), min, max, first_ts, last_ts of every series."""
+        s = self.state_before(1 << 62)
+        mean_d = F.col("s1") / F.col("n")
+        var = F.greatest(F.lit(0.0), F.col("s2") / F.col("n") - mean_d * mean_d)
+        return s.select("series_id", "n", (F.col("shift") + mean_d).alias("mean"), F.sqrt(var).alias("std"),
+                        "min", "max", "first_ts", "last_ts")
+
+
+def start_stats_stream(spark: SparkSession, source: DataFrame, log: SeriesStatsLog, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Start keeping series statistics for a streaming DataFrame of readings."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(batch, batch_id)
+
+    writer = (point_versions(source).writeStream.outputMode("update").foreachBatch(each)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()

@@ -48,15 +48,22 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
     Ties go to the smaller training key; with fewer than k training rows all are
     returned. With ``exclude_self`` a query never matches the training row of the same
     key. ``carry`` columns of the training rows (labels) come along.
+
+    Queries at the same location have the same neighbours, so the search runs once per
+    distinct query location and the answers are joined back to the queries (a location
+    shared by many queries is a skewed join key, which adaptive execution splits). With
+    ``exclude_self`` each location fetches k + 1 neighbours and every query drops its own.
     Output: query_id, rank (1..k), train_id, distance, carry...
     """
     d = len(features)
-    keep = k + 1 if exclude_self else k
+    search_k = k + 1 if exclude_self else k
     t = train.select(F.col(train_key).alias("train_id"), *[F.col(f).alias(f"t_{f}") for f in features],
                      *[F.col(c).alias(c) for c in carry])
     loc = Window.partitionBy(*[f"t_{f}" for f in features]).orderBy("train_id")
-    reduced = t.withColumn("_lr", F.row_number().over(loc)).where(F.col("_lr") <= keep).drop("_lr").persist()
-    q = queries.select(F.col(query_key).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in features]).persist()
+    reduced = t.withColumn("_lr", F.row_number().over(loc)).where(F.col("_lr") <= search_k).drop("_lr").persist()
+    qcols = [f"q_{f}" for f in features]
+    asked = queries.select(F.col(query_key).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in features])
+    q = asked.select(*qcols).distinct().withColumn("_qk", F.struct(*qcols)).persist()
     ensure_checkpoint_dir(q.sparkSession)
 
     ext = reduced.agg(F.count(F.lit(1)).alias("m"),
@@ -67,8 +74,7 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
     qext = q.agg(*[F.min(f"q_{f}").alias(f"lo{j}") for j, f in enumerate(features)],
                  *[F.max(f"q_{f}").alias(f"hi{j}") for j, f in enumerate(features)]).first()
     m = int(ext["m"])
-    total_train = t.count() if exclude_self else None
-    want = min(k, (total_train - 1) if exclude_self else t.count()) if m else 0
+    want = min(search_k, t.count()) if m else 0
     empty_schema = ("query_id long, rank int, train_id long, distance double"
                     + "".join(f", {c} {dict(t.dtypes)[c]}" for c in carry))
     if m == 0 or want == 0 or qext["lo0"] is None:
@@ -91,31 +97,34 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
         tc = reduced.select("*", *_cells(features, "t_", side, lo))
         qc = (pending.select("*", *_cells(features, "q_", side, lo))
               .select("*", F.explode(offs).alias("_o"))
-              .select("query_id", *[f"q_{f}" for f in features],
-                      *[(F.col(f"_c{j}") + F.element_at("_o", j + 1)).alias(f"_c{j}") for j in range(d)]))
+              .select("_qk", *qcols, *[(F.col(f"_c{j}") + F.element_at("_o", j + 1)).alias(f"_c{j}")
+                                       for j in range(d)]))
         pairs = qc.join(tc, [f"_c{j}" for j in range(d)])
-        if exclude_self:
-            pairs = pairs.where(F.col("query_id") != F.col("train_id"))
-        pairs = pairs.select("query_id", "train_id", _sq_dist(features).alias("_d2"), *carry)
+        pairs = pairs.select("_qk", "train_id", _sq_dist(features).alias("_d2"), *carry)
         # Distances that are equal in exact arithmetic can differ in their last bits, so
         # neighbours are ordered by the squared distance rounded to TIE_DECIMALS places.
-        w = Window.partitionBy("query_id").orderBy(F.round("_d2", TIE_DECIMALS), "train_id")
-        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        top = top.withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy("query_id"))) \
-                 .withColumn("_kth", F.max("_d2").over(Window.partitionBy("query_id"))).persist()
+        w = Window.partitionBy("_qk").orderBy(F.round("_d2", TIE_DECIMALS), "train_id")
+        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= search_k)
+        top = top.withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy("_qk"))) \
+                 .withColumn("_kth", F.max("_d2").over(Window.partitionBy("_qk"))).persist()
         exact_q = (F.col("_found") >= want) & ((F.col("_kth") < side * side) | F.lit(covers_all))
         ok = top.where(exact_q).drop("_found", "_kth")
         done.append(ok)
-        solved = ok.select("query_id").distinct()
+        solved = ok.select("_qk").distinct()
         # Checkpointing cuts the lineage, which would otherwise nest every earlier round.
-        pending = pending.join(solved, "query_id", "left_anti").checkpoint()
+        pending = pending.join(solved, "_qk", "left_anti").checkpoint()
         if covers_all or pending.isEmpty():
             break
         side *= 2.0
-    result = done[0]
+    found = done[0]
     for part in done[1:]:
-        result = result.unionByName(part)
-    return result.select("query_id", F.col("rank").cast("int"), "train_id",
+        found = found.unionByName(part)
+    joined = asked.select("query_id", F.struct(*qcols).alias("_qk")).join(found, "_qk")
+    if exclude_self:
+        joined = joined.where(F.col("train_id") != F.col("query_id"))
+        joined = (joined.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("rank")))
+                  .where(F.col("rank") <= k))
+    return joined.select("query_id", F.col("rank").cast("int"), "train_id",
                          F.sqrt("_d2").alias("distance"), *carry)
 
 

@@ -50,7 +50,8 @@ def parse_lines(lines: DataFrame, file_key: str = "upload_id", line_no: str = "l
                 line: str = "line") -> tuple[DataFrame, DataFrame]:
     """Headers and kept data records of every file.
 
-    Exact repeats of (file, line number) count once. Line 0 is the header: a trailing
+    Repeats of (file, line number) are exact copies and count once (removed with a
+    hash-based ``distinct``). Line 0 is the header: a trailing
     carriage return and a leading byte-order mark are removed and its names are kept
     verbatim. Every other line is a data record whose cells are trimmed (empty cells
     become NULL); records with only NULL cells are dropped, cells past the header
@@ -62,7 +63,7 @@ def parse_lines(lines: DataFrame, file_key: str = "upload_id", line_no: str = "l
     execution broadcasts it when its measured size allows and otherwise splits skewed
     files across tasks.
     """
-    distinct = lines.select(file_key, line_no, line).dropDuplicates([file_key, line_no])
+    distinct = lines.select(file_key, line_no, line).distinct()
     text = F.regexp_replace(F.col(line), TRAILING_CR, "")
     headers = (distinct.where(F.col(line_no) == 0)
                .select(file_key, split_cells(F.regexp_replace(text, LEADING_BOM, "")).alias("names")))

@@ -19,15 +19,22 @@ BLOCK = 1 << 17
 MAX_LAG = 20
 
 
-def latest_version(df: DataFrame, point: list[str], arrival: str, value: str) -> DataFrame:
+def latest_version(df: DataFrame, point: list[str], arrival: str, value: str,
+                   versions: str | None = None) -> DataFrame:
     """For each point keep the value that arrived last; a tie in arrival goes to the larger value.
 
-    ``max(struct(arrival, value))`` is a mergeable aggregate, so each task pre-reduces
-    its rows before the shuffle on the point key.
+    Rows are shuffled once by the point key; inside each partition the largest value per
+    (point, arrival) is taken first, which leaves one row per arrival, so ``max_by`` on
+    the arrival time then picks the latest without ties. Both steps are hash
+    aggregations over fixed-width buffers (a ``max`` of a struct would fall back to a
+    sort-based aggregation). With ``versions`` the number of input rows of each point
+    is kept under that name. Output: point..., value, arrival[, versions].
     """
-    latest = F.max(F.struct(F.col(arrival).alias("a"), F.col(value).alias("v")))
-    return (df.groupBy(*point).agg(latest.alias("_m"))
-            .select(*point, F.col("_m.v").alias(value), F.col("_m.a").alias(arrival)))
+    by_arrival = (df.repartition(*point).groupBy(*point, arrival)
+                  .agg(F.max(value).alias(value), F.count(F.lit(1)).alias("_rows")))
+    counts = [F.sum("_rows").cast("long").alias(versions)] if versions else []
+    return by_arrival.groupBy(*point).agg(F.max_by(value, arrival).alias(value),
+                                          F.max(arrival).alias(arrival), *counts)
 
 
 def index_series(df: DataFrame, keys: list[str], order: str, value: str = "value",

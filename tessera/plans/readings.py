@@ -131,10 +131,8 @@ def current_points(good: DataFrame) -> DataFrame:
     Versions with equal arrival go to the larger value; exact copies are counted in
     n_versions but cannot change the choice.
     """
-    latest = F.max(F.struct(F.col("received_at").alias("a"), F.col("value").alias("v")))
-    return (good.groupBy(*POINT).agg(latest.alias("_m"), F.count(F.lit(1)).alias("n_versions"))
-            .select(*POINT, F.col("_m.v").alias("value"), F.col("_m.a").alias("received_at"),
-                    F.col("n_versions").cast("long")))
+    return S.latest_version(good, POINT, "received_at", "value", versions="n_versions").select(
+        *POINT, "value", "received_at", "n_versions")
 
 
 def load_readings(spark: SparkSession, readings: DataFrame, meta: DataFrame, out_dir: str) -> DataFrame:

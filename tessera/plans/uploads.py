@@ -190,7 +190,7 @@ def load_uploads(spark: SparkSession, uploads: DataFrame, lines: DataFrame, out_
 
 def upload_dataset(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every stored upload into a fresh folder of the work folder."""
-    uploads = read_table(spark, base_dir, "uploads", [KEY, "file_name"]).dropDuplicates([KEY])
+    uploads = read_table(spark, base_dir, "uploads", [KEY, "file_name"]).distinct()
     lines = read_table(spark, base_dir, "upload_lines", [KEY, "line_no", "line"])
     return load_uploads(spark, uploads, lines, out_dir or run_dir(spark, "upload-dataset"))
 
@@ -212,7 +212,7 @@ def merge_catalog(spark: SparkSession, batch: DataFrame, previous_dir: str | Non
     Returns the written catalog.
     """
     cols = [KEY, "file_name", "uploaded_at", "uploader"]
-    fresh = batch.select(*cols).dropDuplicates([KEY])
+    fresh = batch.select(*cols).distinct()
     if previous_dir:
         seen = spark.read.parquet(f"{previous_dir}/seen")
         fresh = fresh.join(seen, KEY, "left_anti")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.numeric import is_finite
+from tessera.operators.series import latest_version
 
 POINT = ["series_id", "ts"]
 READING_SCHEMA = "series_id long, ts timestamp_ntz, value double, received_at timestamp_ntz"
@@ -30,18 +31,17 @@ CURRENT_COLUMNS = ["series_id", "ts", "value", "received_at", "n_versions"]
 
 def reduce_points(rows: DataFrame) -> DataFrame:
     """One row per point: its latest version and how many versions the rows hold."""
-    latest = F.max(F.struct(F.col("received_at").alias("a"), F.col("value").alias("v")))
-    return (rows.groupBy(*POINT).agg(latest.alias("_m"), F.count(F.lit(1)).alias("n_versions"))
-            .select(*POINT, F.col("_m.v").alias("value"), F.col("_m.a").alias("received_at"),
-                    F.col("n_versions").cast("long")))
+    return latest_version(rows, POINT, "received_at", "value", versions="n_versions").select(*CURRENT_COLUMNS)
 
 
 def merge_points(parts: DataFrame) -> DataFrame:
     """Fold partial point rows (from any number of batches) into the current points."""
-    latest = F.max(F.struct(F.col("received_at").alias("a"), F.col("value").alias("v")))
-    return (parts.groupBy(*POINT).agg(latest.alias("_m"), F.sum("n_versions").alias("n_versions"))
-            .select(*POINT, F.col("_m.v").alias("value"), F.col("_m.a").alias("received_at"),
-                    F.col("n_versions").cast("long")))
+    by_arrival = (parts.repartition(*POINT).groupBy(*POINT, "received_at")
+                  .agg(F.max("value").alias("value"), F.sum("n_versions").alias("_rows")))
+    return (by_arrival.groupBy(*POINT)
+            .agg(F.max_by("value", "received_at").alias("value"), F.max("received_at").alias("received_at"),
+                 F.sum("_rows").cast("long").alias("n_versions"))
+            .select(*CURRENT_COLUMNS))
 
 
 def current_points_of(readings: DataFrame, problem=None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.keyed_random import uniform
 from tessera.functions.moments import describe_values
 from tessera.functions.numeric import is_finite
+from tessera.sources.tables import present
 
 
 def to_long(df: DataFrame, columns: list[str], ids: list[str] = (), name: str = "column",
@@ -82,7 +83,7 @@ def covariance_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Rows with any NULL among ``columns`` are left out first.
     """
-    complete = df.select(*columns).dropna()
+    complete = df.select(*columns).where(present(*columns))
     aggs = [F.covar_samp(columns[i], columns[j]).alias(f"c_{i}_{j}")
             for i, j in combinations_with_replacement(range(len(columns)), 2)]
     sums = complete.agg(F.count(F.lit(1)).alias("_n"), *aggs)

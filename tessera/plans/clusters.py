@@ -9,7 +9,7 @@ from tessera.operators import clustering as C
 from tessera.operators.prepare import fit_zscore
 from tessera.operators.profile import scatter_sample
 from tessera.session import run_dir
-from tessera.sources.tables import distinct_by_key, read_table
+from tessera.sources.tables import distinct_by_key, present, read_table
 
 KEY = "point_id"
 XY = ["x", "y"]
@@ -19,7 +19,7 @@ ELBOW_KS = list(range(2, 9))
 
 def shape_points(spark: SparkSession, base_dir: str, shape: str | None) -> DataFrame:
     """Distinct points with x and y present, of one shape or of all."""
-    raw = read_table(spark, base_dir, "cluster_points", [KEY, "shape", "x", "y", "label"]).dropna(subset=XY)
+    raw = read_table(spark, base_dir, "cluster_points", [KEY, "shape", "x", "y", "label"]).where(present(*XY))
     if shape is not None:
         raw = raw.where(F.col("shape") == shape)
     return distinct_by_key(raw, KEY)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.prepare import fit_minmax
 from tessera.operators.profile import correlation_matrix, describe_columns, gram_matrix
-from tessera.sources.tables import distinct_by_key, read_table
+from tessera.sources.tables import distinct_by_key, present, read_table
 
 KEY = "record_id"
 NUMERIC = ["month", "temperature", "promotion", "price", "demand"]
@@ -22,7 +22,8 @@ def demand_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def complete_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct records with every design term and the target present."""
-    raw = read_table(spark, base_dir, "monthly_demand", [KEY, *TERMS, TARGET]).dropna(subset=[*TERMS, TARGET])
+    raw = read_table(spark, base_dir, "monthly_demand", [KEY, *TERMS, TARGET]).where(
+        present(*TERMS, TARGET))
     return distinct_by_key(raw, KEY)
 
 

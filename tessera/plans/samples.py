@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from tessera.operators import regression as reg
 from tessera.operators.prepare import polynomial_features
 from tessera.session import run_dir
-from tessera.sources.tables import distinct_by_key, read_table
+from tessera.sources.tables import distinct_by_key, present, read_table
 
 KEY = "sample_id"
 
 
 def complete_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct samples with x and y present."""
-    raw = read_table(spark, base_dir, "xy_samples", [KEY, "x", "y"]).dropna(subset=["x", "y"])
+    raw = read_table(spark, base_dir, "xy_samples", [KEY, "x", "y"]).where(present("x", "y"))
     return distinct_by_key(raw, KEY)
 
 
 def sample_powers(spark: SparkSession, base_dir: str, degree: int = 2) -> DataFrame:
     """Powers x_1..x_degree of every distinct sample with x present."""
-    raw = read_table(spark, base_dir, "xy_samples", [KEY, "x"]).dropna(subset=["x"])
+    raw = read_table(spark, base_dir, "xy_samples", [KEY, "x"]).where(present("x"))
     rows = distinct_by_key(raw, KEY)
     return polynomial_features(rows, "x", degree).select(KEY, *[f"x_{p}" for p in range(1, degree + 1)])
 

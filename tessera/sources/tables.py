@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
@@ -29,3 +32,12 @@ def distinct_by_key(df: DataFrame, key: list[str] | str) -> DataFrame:
     if missing:
         raise ValueError(f"key columns {missing} are not selected")
     return df.distinct()
+
+
+def present(*columns: str) -> Column:
+    """True when every named column is non-NULL.
+
+    Written as plain ``IS NOT NULL`` tests so that the Parquet reader receives them as
+    pushed filters; ``dropna`` compiles to a count of non-NULL values that it cannot use.
+    """
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])

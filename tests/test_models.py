@@ -246,3 +246,14 @@ def test_quantile_candidates_split_far_from_the_lowest_values(spark):
     model = fit_tree(df.withColumnRenamed("x", "sepal_length"), ["sepal_length"], "label", 4, mode="quantile")
     pred = model.predict(df.withColumnRenamed("x", "sepal_length"))
     assert pred.where("predicted = label").count() >= 950
+
+
+def test_tree_predictions_follow_the_node_table(spark, usable):
+    base = data_dir("odd")
+    nodes = {r["node_id"]: r for r in flowers.tree_nodes(spark, base).collect()}
+    got = {r["flower_id"]: (r["leaf"], r["predicted"]) for r in flowers.tree_predictions(spark, base).collect()}
+    for _, row in usable.iterrows():
+        node = 1
+        while nodes[node]["feature"] is not None:
+            node = 2 * node if row[nodes[node]["feature"]] <= nodes[node]["threshold"] else 2 * node + 1
+        assert got[row["flower_id"]] == (node, nodes[node]["label"])

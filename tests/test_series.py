@@ -126,3 +126,19 @@ def test_quantiles_within_rank_error(spark):
         rank = int(np.sum(x <= r["q"]))
         assert r["q"] in set(x)
         assert abs(rank - int(np.ceil(r["p"] * n))) <= 0.01 * n + 1
+
+
+def test_approx_quantiles_within_rank_error(spark):
+    import math as _m
+
+    from tessera.plans import readings as R
+
+    base = data_dir("sf0.01")
+    clean = R.clean_points(spark, base).select("series_id", "value").toPandas()
+    got = R.series_quantiles(spark, base).toPandas()
+    for (sid, p), q in zip(zip(got["series_id"], got["p"]), got["q"]):
+        vals = sorted(clean.loc[clean["series_id"] == sid, "value"])
+        n = len(vals)
+        assert q in vals
+        rank = sum(1 for v in vals if v <= q)
+        assert abs(rank - _m.ceil(p * n)) <= 0.01 * n + 1

@@ -17,8 +17,33 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (every version of every point for the running statistics) lives
+    # in RocksDB on local disk of each executor rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Target bytes per shuffle partition and per file split when sizing a large run.
+PARTITION_BYTES = 256 << 20
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings for a run over ``input_bytes`` of Parquet on ``total_cores`` executor cores.
+
+    Shuffle partitions are sized so that each holds about PARTITION_BYTES of input (at
+    least two waves of tasks), and adaptive execution merges small ones and splits skewed
+    ones at run time, so a key holding a third of the rows is spread over many tasks.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.rebalancePartitionsSmallPartitionFactor": "0.2",
+    }
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "tessera", extra: dict | None = None) -> SparkSession:

@@ -78,3 +78,11 @@ def test_point_upsert_same_with_any_batching(spark):
     assert sorted(map(tuple, one.points().collect())) == sorted(map(tuple, whole.collect()))
     bad = spark.read.parquet(one.quarantine).collect()
     assert [r["reason"] for r in bad] == ["bad_value"]
+
+
+def test_scale_conf_sizes_partitions():
+    from tessera.session import PARTITION_BYTES, scale_conf
+
+    conf = scale_conf(100 * 10 ** 12, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == -(-100 * 10 ** 12 // PARTITION_BYTES)
+    assert int(scale_conf(10 ** 6, 16)["spark.sql.shuffle.partitions"]) == 32

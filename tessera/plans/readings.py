@@ -138,13 +138,14 @@ def current_points(good: DataFrame) -> DataFrame:
 def load_readings(spark: SparkSession, readings: DataFrame, meta: DataFrame, out_dir: str) -> DataFrame:
     """Validate, quarantine and write the current points; return the written table.
 
-    Writes ``out_dir/current`` (one row per point, clustered by series and time) and
+    Writes ``out_dir/current`` (one row per point, clustered by series and time through
+    range partitioning, which also splits a very large series over several files) and
     ``out_dir/quarantine`` (bad rows with their reason).
     """
     tagged = validate_readings(readings, meta).persist()
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     current = current_points(tagged.where(F.col("reason").isNull()))
-    (current.repartition("series_id").sortWithinPartitions(*POINT)
+    (current.repartitionByRange(*POINT).sortWithinPartitions(*POINT)
      .write.mode("overwrite").parquet(f"{out_dir}/current"))
     tagged.unpersist()
     return spark.read.parquet(f"{out_dir}/current")

@@ -10,8 +10,8 @@ resume where the last finished batch ended.
 
 The current table is the merge of the log: ``max`` of (arrival, value) and the sum of
 versions per point. That merge is associative and commutative, so it gives the same
-answer whatever the batching; ``compact`` writes it out as one table clustered by
-series and time.
+answer whatever the batching. ``compact`` folds the batches logged so far into a
+snapshot, and later reads merge that snapshot with the newer batches only.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from tessera.operators.series import latest_version
 POINT = ["series_id", "ts"]
 READING_SCHEMA = "series_id long, ts timestamp_ntz, value double, received_at timestamp_ntz"
 CURRENT_COLUMNS = ["series_id", "ts", "value", "received_at", "n_versions"]
+POINT_SCHEMA = "series_id long, ts timestamp_ntz, value double, received_at timestamp_ntz, n_versions long"
 
 
 def reduce_points(rows: DataFrame) -> DataFrame:
@@ -72,13 +73,14 @@ def reading_problem(known_series: DataFrame | None = None, check_arrival: bool =
 
 
 class PointLog:
-    """The log of per-batch point rows below ``root`` and its compacted snapshot."""
+    """The log of per-batch point rows below ``root``, with snapshots listed in a manifest."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/log"
         self.quarantine = f"{self.root}/quarantine"
+        self.manifest = f"{self.root}/manifest"
 
     def write_partition(self, df: DataFrame, path: str, batch_id: int) -> None:
         """Replace the partition ``batch_id`` of the table at ``path`` with ``df``."""
@@ -98,25 +100,47 @@ class PointLog:
         if tagged is not None:
             tagged.unpersist()
 
-    def points(self) -> DataFrame:
-        """The current points: every logged batch merged."""
+    def _read(self, path: str, schema: str) -> DataFrame:
         try:
-            parts = self.spark.read.parquet(self.log).select(*CURRENT_COLUMNS)
+            return self.spark.read.parquet(path)
         except AnalysisException as exc:
             if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
-            parts = self.spark.createDataFrame([], "series_id long, ts timestamp_ntz, value double, "
-                                                   "received_at timestamp_ntz, n_versions long")
+            return self.spark.createDataFrame([], schema)
+
+    def _snapshot(self) -> tuple[int, str | None]:
+        """The batch id up to which the latest snapshot is complete, and its folder."""
+        row = self._read(self.manifest, "upto long, path string").orderBy(F.col("upto").desc()).first()
+        return (int(row["upto"]), row["path"]) if row else (-1, None)
+
+    def points(self) -> DataFrame:
+        """The current points: the latest snapshot merged with the batches logged after it."""
+        upto, path = self._snapshot()
+        parts = (self._read(self.log, POINT_SCHEMA + ", batch_id long")
+                 .where(F.col("batch_id") > upto).select(*CURRENT_COLUMNS))
+        if path:
+            parts = parts.unionByName(self.spark.read.parquet(path).select(*CURRENT_COLUMNS))
         return merge_points(parts)
 
-    def compact(self, out: str | None = None) -> DataFrame:
-        """Write the merged points, clustered by series and time, and return them.
+    def compact(self) -> DataFrame:
+        """Fold every logged batch into a new snapshot and return it.
 
-        The result goes to ``out`` (default: ``current`` beside the log).
+        The snapshot is written to a fresh folder named by the last batch it covers and
+        clustered by series and time (range partitioning splits a large series over
+        several files); only then is it added to the manifest, so readers switch to it
+        in one step and never see it half written. Later batches stay in the log.
         """
-        target = out or f"{self.root}/current"
-        (self.points().repartition("series_id").sortWithinPartitions(*POINT)
+        upto = self._read(self.log, POINT_SCHEMA + ", batch_id long").agg(F.max("batch_id")).first()[0]
+        upto = -1 if upto is None else int(upto)
+        current, _ = self._snapshot()
+        if upto <= current:
+            return self.spark.read.parquet(self._snapshot()[1]) if current >= 0 else self.points()
+        merged = self.points()
+        target = f"{self.root}/snapshots/upto={upto}"
+        (merged.repartitionByRange(*POINT).sortWithinPartitions(*POINT)
          .write.mode("overwrite").parquet(target))
+        (self.spark.createDataFrame([(upto, target)], "upto long, path string")
+         .write.mode("append").parquet(self.manifest))
         return self.spark.read.parquet(target)
 
 

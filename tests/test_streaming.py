@@ -86,3 +86,20 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 10 ** 12, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == -(-100 * 10 ** 12 // PARTITION_BYTES)
     assert int(scale_conf(10 ** 6, 16)["spark.sql.shuffle.partitions"]) == 32
+
+
+def test_compaction_then_more_batches(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = P.PointLog(spark, f"{root}/t")
+    for i, wave in enumerate(WAVES):
+        _land(spark, f"{root}/landing", wave)
+        q = P.start_point_stream(spark, P.read_arrivals(spark, f"{root}/landing", 1), log, f"{root}/ckpt",
+                                 P.reading_problem(check_arrival=True))
+        q.awaitTermination()
+        if i == 0:
+            first = sorted(map(tuple, log.compact().collect()))
+            assert first == sorted(map(tuple, log.points().collect()))
+    rows = [r for w in WAVES for r in w]
+    whole = sorted(map(tuple, P.current_points_of(spark.createDataFrame(rows, P.READING_SCHEMA)).collect()))
+    assert sorted(map(tuple, log.points().collect())) == whole
+    assert sorted(map(tuple, log.compact().select(*P.CURRENT_COLUMNS).collect())) == whole

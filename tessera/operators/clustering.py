@@ -101,14 +101,14 @@ def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int],
 
     k-means++ draws centres one after another, so the centres for a smaller k are a
     prefix of those for the largest k: one seeding serves all. Each iteration is one
-    aggregation grouped by (k, cluster): the rows are paired with a broadcast table of
-    one row per k still running, holding its current and previous centroids as arrays.
-    The plan is therefore the same from one iteration to the next, whatever the values.
+    aggregation grouped by (k, cluster): each row is paired with one entry per k still
+    running, holding its current and previous centroids as array constants. Spark folds
+    those into literal arrays that generated code refers to rather than spells out, so
+    the compiled code is the same from one iteration to the next, whatever the values.
     Per k, Lloyd iterations stop when no label changes or at ``max_iter``; the inertia
     of an iteration is measured before its update, and an empty cluster restarts at a
     keyed-random row. ``df`` should be persisted.
     """
-    spark = df.sparkSession
     n = df.count()
     ks = sorted({min(k, n) for k in ks})
     seeds = kmeans_pp_seed(df, features, key, max(ks), seed)
@@ -121,10 +121,13 @@ def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int],
     for it in range(max_iter):
         if not active:
             break
-        table = [(k, [list(map(float, c)) for c in models[k].centroids],
-                  [list(map(float, c)) for c in (previous[k] or [])]) for k in active]
-        centres = spark.createDataFrame(table, "k int, _cents array<array<double>>, _prev array<array<double>>")
-        rows = (points.crossJoin(F.broadcast(centres))
+        per_k = [F.struct(F.lit(k).alias("k"),
+                          F.lit([list(map(float, c)) for c in models[k].centroids]).alias("_cents"),
+                          F.lit([list(map(float, c)) for c in (previous[k] or [])])
+                          .cast("array<array<double>>").alias("_prev"))
+                 for k in active]
+        rows = (points.select(*features, F.explode(F.array(*per_k)).alias("_c"))
+                .select("_c.k", *features, "_c._cents", "_c._prev")
                 .select("k", *features, now.alias("_m"), before.alias("_before"))
                 .groupBy("k", F.col("_m.cluster").alias("cluster"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("_m.d2").alias("sse"),

@@ -60,7 +60,7 @@ def kmeans_pp_seed(df: DataFrame, features: list[str], key: str, k: int, seed: i
         raise ValueError("no rows to seed from")
     centres = [tuple(float(v) for v in first)]
     for step in range(1, k):
-        d2 = nearest(features, centres).getField("d2")
+        d2 = _nearest_in(features, F.lit([list(c) for c in centres])).getField("d2")
         u = uniform(seed, f"kpp{step}", F.col(key))
         pick = (df.withColumn("_d2", d2).where(F.col("_d2") > 0)
                 .agg(F.min_by(point, -F.log(u) / F.col("_d2")).alias("c")).first()["c"])
@@ -84,8 +84,8 @@ class KMeansModel:
         return assign(df, list(self.features), self.centroids, keep)
 
 
-def _nearest_in(features: list[str], centres: str) -> Column:
-    """struct(d2, cluster) of the nearest centre in array column ``centres``; ties to the lowest index."""
+def _nearest_in(features: list[str], centres: str | Column) -> Column:
+    """struct(d2, cluster) of the nearest centre in array ``centres``; ties to the lowest index."""
     def d2(c: Column) -> Column:
         total = None
         for i, f in enumerate(features):

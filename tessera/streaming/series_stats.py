@@ -113,11 +113,15 @@ class SeriesStatsLog:
             F.least("p_first_ts", "bfirst").alias("first_ts"), F.greatest("p_last_ts", "blast").alias("last_ts"))
         state = state.persist()
         redo = state.where(F.col("min").isNull() | F.col("max").isNull()).select("series_id")
-        exact = (self.points.points().join(redo, "series_id", "left_semi").groupBy("series_id")
-                 .agg(F.min("value").alias("_min"), F.max("value").alias("_max")))
-        fixed = (state.join(exact, "series_id", "left")
-                 .select("series_id", "n", "shift", "s1", "s2", F.coalesce("min", "_min").alias("min"),
-                         F.coalesce("max", "_max").alias("max"), "first_ts", "last_ts"))
+        if redo.isEmpty():
+            fixed = state
+        else:
+            # Only series whose current extreme was corrected away read their points again.
+            exact = (self.points.points().join(redo, "series_id", "left_semi").groupBy("series_id")
+                     .agg(F.min("value").alias("_min"), F.max("value").alias("_max")))
+            fixed = (state.join(exact, "series_id", "left")
+                     .select("series_id", "n", "shift", "s1", "s2", F.coalesce("min", "_min").alias("min"),
+                             F.coalesce("max", "_max").alias("max"), "first_ts", "last_ts"))
         self.points.write_partition(fixed, self.stats, batch_id)
         state.unpersist()
         changes.unpersist()

@@ -113,13 +113,13 @@ def kmeans_job(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42,
     scaled, scaler = _scaled_blobs(spark, base_dir)
     model = C.fit_kmeans(scaled, XY, KEY, k, 100, seed)
     spark.createDataFrame(_centroid_rows(model, scaler), "cluster int, x_scaled double, y_scaled double, "
-                          "x double, y double, n_points long").write.mode("overwrite").parquet(f"{out_dir}/centroids")
+                          "x double, y double, n_points long").write.parquet(f"{out_dir}/centroids")
     spark.createDataFrame([(i + 1, v) for i, v in enumerate(model.inertia_history)],
-                          "iteration int, inertia double").write.mode("overwrite").parquet(f"{out_dir}/inertia")
+                          "iteration int, inertia double").write.parquet(f"{out_dir}/inertia")
     labelled = model.assign(scaled, [KEY, *XY]).persist()
-    C.cluster_sizes(labelled).write.mode("overwrite").parquet(f"{out_dir}/sizes")
-    C.silhouette_by_cluster(labelled, KEY, "x", "y", "cluster").write.mode("overwrite").parquet(f"{out_dir}/silhouette")
-    kmeans_elbow(spark, base_dir, seed=seed).write.mode("overwrite").parquet(f"{out_dir}/elbow")
+    C.cluster_sizes(labelled).write.parquet(f"{out_dir}/sizes")
+    C.silhouette_by_cluster(labelled, KEY, "x", "y", "cluster").write.parquet(f"{out_dir}/silhouette")
+    kmeans_elbow(spark, base_dir, seed=seed).write.parquet(f"{out_dir}/elbow")
     raw = shape_points(spark, base_dir, "blobs").select(KEY, "x", "y")
     return raw.join(labelled.select(KEY, "cluster", "d2"), KEY)
 

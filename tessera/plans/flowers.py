@@ -136,8 +136,8 @@ def pca_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> D
 
     out_dir = out_dir or run_dir(spark, "pca")
     rows, model = _pca(spark, base_dir, 2)
-    model.loadings(spark).write.mode("overwrite").parquet(f"{out_dir}/components")
-    model.variance(spark).write.mode("overwrite").parquet(f"{out_dir}/explained_variance")
+    model.loadings(spark).write.parquet(f"{out_dir}/components")
+    model.variance(spark).write.parquet(f"{out_dir}/explained_variance")
     return model.project(rows).select(KEY, LABEL, "pc1", "pc2")
 
 
@@ -277,9 +277,9 @@ def holdout_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = N
     }
     parts = []
     for name, p in preds.items():
-        p.write.mode("overwrite").parquet(f"{out_dir}/{name}/predictions")
+        p.write.parquet(f"{out_dir}/{name}/predictions")
         written = spark.read.parquet(f"{out_dir}/{name}/predictions")
-        confusion_matrix(written).write.mode("overwrite").parquet(f"{out_dir}/{name}/confusion")
+        confusion_matrix(written).write.parquet(f"{out_dir}/{name}/confusion")
         parts.append(accuracy(written).select(
             F.lit(name).alias("classifier"), F.lit(n_train).cast("long").alias("n_train"),
             F.lit(n_test).cast("long").alias("n_test"), "n_correct", "accuracy"))
@@ -292,7 +292,7 @@ def holdout_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def _random_holdout(spark: SparkSession, base_dir: str, out_dir: str, seed: int):
     rows = usable_flowers(spark, base_dir)
     split = train_test_split(rows, KEY, 0.8, seed).persist()
-    split.select(KEY, "is_train").write.mode("overwrite").parquet(f"{out_dir}/split")
+    split.select(KEY, "is_train").write.parquet(f"{out_dir}/split")
     written = spark.read.parquet(f"{out_dir}/split")
     rows = rows.join(written, KEY).persist()
     return rows.where(F.col("is_train")).drop("is_train"), rows.where(~F.col("is_train")).drop("is_train")
@@ -301,10 +301,10 @@ def _random_holdout(spark: SparkSession, base_dir: str, out_dir: str, seed: int)
 def _write_evaluation(spark: SparkSession, preds: DataFrame, out_dir: str) -> DataFrame:
     from tessera.operators.evaluate import accuracy, classification_report, confusion_matrix
 
-    preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    preds.write.parquet(f"{out_dir}/predictions")
     written = spark.read.parquet(f"{out_dir}/predictions")
-    confusion_matrix(written).write.mode("overwrite").parquet(f"{out_dir}/confusion")
-    accuracy(written).write.mode("overwrite").parquet(f"{out_dir}/accuracy")
+    confusion_matrix(written).write.parquet(f"{out_dir}/confusion")
+    accuracy(written).write.parquet(f"{out_dir}/accuracy")
     return classification_report(written)
 
 
@@ -337,7 +337,7 @@ def decision_tree_job(spark: SparkSession, base_dir: str, seed: int = 42, max_de
     out_dir = out_dir or run_dir(spark, "decision-tree")
     train, test = _random_holdout(spark, base_dir, out_dir, seed)
     model = _tree(spark, train, max_depth)
-    model.table(spark).write.mode("overwrite").parquet(f"{out_dir}/tree")
+    model.table(spark).write.parquet(f"{out_dir}/tree")
     return _write_evaluation(spark, model.predict(test).select(KEY, LABEL, "predicted"), out_dir)
 
 
@@ -353,6 +353,6 @@ def knn_job(spark: SparkSession, base_dir: str, seed: int = 42, k: int = 5, out_
     train, test = _random_holdout(spark, base_dir, out_dir, seed)
     nb = _neighbours(train, test, max(KNN_SWEEP + [k])).persist()
     sweep_accuracy(nb, test.select(F.col(KEY).alias("query_id"), LABEL), LABEL, KNN_SWEEP,
-                   train.count()).write.mode("overwrite").parquet(f"{out_dir}/k_sweep")
+                   train.count()).write.parquet(f"{out_dir}/k_sweep")
     voted = vote(nb.where(F.col("rank") <= k), LABEL).withColumnRenamed("query_id", KEY)
     return _write_evaluation(spark, test.select(KEY, LABEL).join(voted, KEY), out_dir)

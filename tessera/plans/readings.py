@@ -143,10 +143,10 @@ def load_readings(spark: SparkSession, readings: DataFrame, meta: DataFrame, out
     ``out_dir/quarantine`` (bad rows with their reason).
     """
     tagged = validate_readings(readings, meta).persist()
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    tagged.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/quarantine")
     current = current_points(tagged.where(F.col("reason").isNull()))
     (current.repartitionByRange(*POINT).sortWithinPartitions(*POINT)
-     .write.mode("overwrite").parquet(f"{out_dir}/current"))
+     .write.parquet(f"{out_dir}/current"))
     tagged.unpersist()
     return spark.read.parquet(f"{out_dir}/current")
 

@@ -81,8 +81,8 @@ def regression_job(spark: SparkSession, base_dir: str, degree: int = 1, out_dir:
     scored = reg.predict_residuals(rows, model.predict(), "y").persist()
     metrics = reg.regression_metrics(scored, "y").persist()
     rmse = metrics.first()["rmse"]
-    metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    metrics.write.parquet(f"{out_dir}/metrics")
     coefs = spark.createDataFrame([(p, c, model.n) for p, c in enumerate(model.coefs)],
                                   "power int, coefficient double, n_samples long")
-    coefs.write.mode("overwrite").parquet(f"{out_dir}/coefficients")
+    coefs.write.parquet(f"{out_dir}/coefficients")
     return reg.with_bands(scored, rmse).select(KEY, "x", "y", "y_pred", "residual", "y_lower", "y_upper")

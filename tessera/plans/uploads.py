@@ -44,11 +44,11 @@ def ingest_uploads(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataF
     headers, records = csv.parse_lines(lines, KEY)
     records = records.persist()
     (csv.cells_long(records, KEY).sortWithinPartitions(KEY, "line_no")
-     .write.mode("overwrite").parquet(f"{out_dir}/cells"))
+     .write.parquet(f"{out_dir}/cells"))
     kept = records.select(KEY).distinct()
     (headers.join(kept, KEY, "left_anti")
      .select(KEY, F.size("names").alias("n_columns"), F.lit("no_data").alias("reason"))
-     .write.mode("overwrite").parquet(f"{out_dir}/rejected"))
+     .write.parquet(f"{out_dir}/rejected"))
     records.unpersist()
     return spark.read.parquet(f"{out_dir}/cells")
 
@@ -170,11 +170,11 @@ def load_uploads(spark: SparkSession, uploads: DataFrame, lines: DataFrame, out_
     """
     headers, records = csv.parse_lines(lines, KEY)
     records = records.persist()
-    csv.cells_long(records, KEY).write.mode("overwrite").parquet(f"{out_dir}/cells")
+    csv.cells_long(records, KEY).write.parquet(f"{out_dir}/cells")
     cells = spark.read.parquet(f"{out_dir}/cells")
-    csv.column_kinds(csv.with_numbers(cells), KEY).write.mode("overwrite").parquet(f"{out_dir}/kinds")
+    csv.column_kinds(csv.with_numbers(cells), KEY).write.parquet(f"{out_dir}/kinds")
     kinds = spark.read.parquet(f"{out_dir}/kinds")
-    preview(records).write.mode("overwrite").parquet(f"{out_dir}/preview")
+    preview(records).write.parquet(f"{out_dir}/preview")
     n_records = records.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_records"))
     n_numeric = kinds.groupBy(KEY).agg(F.count_if(F.col("kind") == "numeric").alias("n_numeric_columns"))
     width = headers.select(KEY, F.size("names").alias("n_columns"))
@@ -228,8 +228,8 @@ def merge_catalog(spark: SparkSession, batch: DataFrame, previous_dir: str | Non
     current = rows.groupBy("file_name").agg(F.max("_v").alias("_v"), F.sum("n_versions").alias("n_versions"))
     (current.select("file_name", "_v.upload_id", "_v.uploaded_at", "_v.uploader",
                     F.col("n_versions").cast("long"))
-     .write.mode("overwrite").parquet(f"{out_dir}/current"))
-    seen_next.write.mode("overwrite").parquet(f"{out_dir}/seen")
+     .write.parquet(f"{out_dir}/current"))
+    seen_next.write.parquet(f"{out_dir}/seen")
     return spark.read.parquet(f"{out_dir}/current").select(*CATALOG_COLUMNS)
 
 

@@ -16,6 +16,8 @@ snapshot, and later reads merge that snapshot with the newer batches only.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +85,11 @@ class PointLog:
         self.manifest = f"{self.root}/manifest"
 
     def write_partition(self, df: DataFrame, path: str, batch_id: int) -> None:
-        """Replace the partition ``batch_id`` of the table at ``path`` with ``df``."""
+        """Write ``df`` as the partition ``batch_id`` of the table at ``path``.
+
+        Only that partition is replaced, and only the stream writes it: a batch replayed
+        after a restart rewrites its own earlier output and nothing else.
+        """
         (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
@@ -125,7 +131,7 @@ class PointLog:
     def compact(self) -> DataFrame:
         """Fold every logged batch into a new snapshot and return it.
 
-        The snapshot is written to a fresh folder named by the last batch it covers and
+        The snapshot is written to a new folder named by the last batch it covers and
         clustered by series and time (range partitioning splits a large series over
         several files); only then is it added to the manifest, so readers switch to it
         in one step and never see it half written. Later batches stay in the log.
@@ -136,9 +142,8 @@ class PointLog:
         if upto <= current:
             return self.spark.read.parquet(self._snapshot()[1]) if current >= 0 else self.points()
         merged = self.points()
-        target = f"{self.root}/snapshots/upto={upto}"
-        (merged.repartitionByRange(*POINT).sortWithinPartitions(*POINT)
-         .write.mode("overwrite").parquet(target))
+        target = f"{self.root}/snapshots/upto={upto}-{uuid.uuid4().hex[:12]}"
+        merged.repartitionByRange(*POINT).sortWithinPartitions(*POINT).write.parquet(target)
         (self.spark.createDataFrame([(upto, target)], "upto long, path string")
          .write.mode("append").parquet(self.manifest))
         return self.spark.read.parquet(target)

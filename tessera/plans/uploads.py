@@ -195,6 +195,35 @@ def upload_dataset(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return load_uploads(spark, uploads, lines, out_dir or run_dir(spark, "upload-dataset"))
 
 
+def rejected_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Uploads that yield no kept data record, and why.
+
+    reason is ``no_lines`` (nothing stored), ``no_header`` (lines but no line 0),
+    ``header_only`` (a header and no other line) or ``empty_records`` (every data line
+    is empty or all-empty). Output: upload_id, file_name, n_lines, n_columns, reason.
+    """
+    headers, records = csv.parse_lines(lines, KEY)
+    per_upload = lines.select(KEY, "line_no").distinct().groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("line_no") == 0).alias("_has_header"))
+    kept = records.select(KEY).distinct()
+    out = (uploads.select(KEY, "file_name").distinct().join(kept, KEY, "left_anti")
+           .join(per_upload, KEY, "left").join(headers.select(KEY, F.size("names").alias("n_columns")), KEY, "left"))
+    n_lines = F.coalesce(F.col("n_lines"), F.lit(0))
+    reason = (F.when(n_lines == 0, F.lit("no_lines"))
+              .when(F.col("_has_header") == 0, F.lit("no_header"))
+              .when(n_lines == 1, F.lit("header_only"))
+              .otherwise(F.lit("empty_records")))
+    return out.select(KEY, "file_name", n_lines.cast("long").alias("n_lines"),
+                      F.coalesce(F.col("n_columns"), F.lit(0)).cast("int").alias("n_columns"), reason.alias("reason"))
+
+
+def upload_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored upload that yields no data record, with the reason."""
+    uploads = read_table(spark, base_dir, "uploads", [KEY, "file_name"])
+    lines = read_table(spark, base_dir, "upload_lines", [KEY, "line_no", "line"])
+    return rejected_uploads(uploads, lines)
+
+
 # The file catalog ---------------------------------------------------------------------
 
 CATALOG_COLUMNS = ["file_name", KEY, "uploaded_at", "uploader", "n_versions"]

@@ -200,3 +200,33 @@ def test_catalog_merge_batches_and_rerun(spark):
         best[r.file_name] = (cur[0], n)
     got = {r.file_name: (r.upload_id, r.n_versions) for r in whole.collect()}
     assert got == {k: (v[0].upload_id, v[1]) for k, v in best.items()}
+
+
+def test_rejected_uploads(spark, odd_lines, expected):
+    headers, records = expected
+    base = data_dir("odd")
+    kept = {uid for uid, _ in records}
+    lines = {}
+    for uid, no, _ in odd_lines:
+        lines.setdefault(uid, set()).add(no)
+    ids = [r.upload_id for r in spark.read.parquet(f"{base}/uploads.parquet").select("upload_id").collect()]
+    want = {}
+    for uid in set(ids) - kept:
+        nos = lines.get(uid, set())
+        reason = ("no_lines" if not nos else "no_header" if 0 not in nos
+                  else "header_only" if len(nos) == 1 else "empty_records")
+        want[uid] = (len(nos), len(headers.get(uid, [])), reason)
+    got = {r.upload_id: (r.n_lines, r.n_columns, r.reason) for r in uploads.upload_rejects(spark, base).collect()}
+    assert got == want
+
+
+def test_rejected_uploads_reasons(spark):
+    # Uploads and lines made up for the test: one per reason, and one good upload.
+    ups = spark.createDataFrame([(1, "a.csv"), (2, "b.csv"), (3, "c.csv"), (4, "d.csv"), (5, "e.csv")],
+                                "upload_id long, file_name string")
+    lines = spark.createDataFrame([(2, 0, "x,y"), (3, 0, "x,y"), (3, 1, ""), (3, 2, " , "),
+                                   (4, 1, "1,2"), (5, 0, "x"), (5, 1, "7")],
+                                  "upload_id long, line_no long, line string")
+    got = {r.upload_id: (r.n_lines, r.n_columns, r.reason) for r in uploads.rejected_uploads(ups, lines).collect()}
+    assert got == {1: (0, 0, "no_lines"), 2: (1, 2, "header_only"), 3: (3, 2, "empty_records"),
+                   4: (1, 0, "no_header")}

@@ -26,6 +26,8 @@ CASES = [
     (samples.sample_powers, "sample_powers.sql", ["xy_samples"], 1, 6),
     (samples.line_residuals, "line_residuals.sql", ["xy_samples"], 1, 6),
     (samples.line_metrics, "line_metrics.sql", ["xy_samples"], 1, 6),
+    (samples.line_bands, "line_bands.sql", ["xy_samples"], 1, 6),
+    (samples.residual_qq, "line_residual_ranks.sql", ["xy_samples"], 1, 6),
     (clusters.assigned_blobs, "blob_assignment.sql", ["cluster_points"], 1, 9),
     (clusters.blob_inertia, "blob_inertia.sql", ["cluster_points"], 1, 6),
     (clusters.blob_cluster_sizes, "blob_cluster_sizes.sql", ["cluster_points"], 1, 6),

@@ -18,6 +18,7 @@ CASES = [
     (flowers.standardised_flowers, "flowers_standardised.sql", ["flowers"], 1, 9),
     (flowers.later_flowers_scaled, "later_flowers_scaled.sql", ["flowers"], 1, 9),
     (flowers.species_means, "species_means.sql", ["flowers"], 1, 9),
+    (flowers.flower_profile, "flower_profile.sql", ["flowers"], 5, 6),
     (flowers.measurement_covariance, "measurement_covariance.sql", ["flowers"], 2, 9),
     (flowers.species_entropy, "species_entropy.sql", ["flowers"], 1, 9),
     (flowers.nb_parameters, "nb_parameters.sql", ["flowers"], 2, 9),

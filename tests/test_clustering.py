@@ -84,3 +84,23 @@ def test_moons_leave_one_out_brute_force(spark):
     for c, flags in correct.items():
         assert got[c] == (len(flags), sum(flags))
     assert got[None] == (len(X), sum(sum(f) for f in correct.values()))
+
+
+def test_kmeans_jobs_properties(spark):
+    import tempfile
+
+    base = data_dir("sf0.01")
+    n = P.shape_points(spark, base, "blobs").count()
+    fit = P.kmeans_centroids(spark, base).collect()
+    assert sum(r["n_points"] for r in fit) == n and len(fit) == 4
+    elbow = sorted(P.kmeans_elbow(spark, base).collect(), key=lambda r: r["k"])
+    assert [r["k"] for r in elbow] == list(range(2, 9))
+    assert all(a["inertia"] >= b["inertia"] * 0.98 for a, b in zip(elbow, elbow[1:]))
+    assert all(-1 <= r["silhouette"] <= 1 and r["iterations"] <= 30 for r in elbow)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    points = P.kmeans_job(spark, base, out_dir=out)
+    assert points.count() == n
+    history = [r["inertia"] for r in sorted(spark.read.parquet(f"{out}/inertia").collect(), key=lambda r: r[0])]
+    assert all(a >= b - 1e-9 for a, b in zip(history, history[1:]))
+    sizes = spark.read.parquet(f"{out}/sizes").collect()
+    assert sum(r["n_points"] for r in sizes) == n

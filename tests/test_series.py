@@ -142,3 +142,18 @@ def test_approx_quantiles_within_rank_error(spark):
         assert q in vals
         rank = sum(1 for v in vals if v <= q)
         assert abs(rank - _m.ceil(p * n)) <= 0.01 * n + 1
+
+
+def test_series_analysis_agrees_with_the_parts(spark):
+    base = data_dir("sf0.01")
+    whole = {(r["series_id"], r["i"]): r for r in R.series_analysis(spark, base).collect()}
+    for r in R.series_moving_average(spark, base).collect():
+        assert whole[(r["series_id"], r["i"])]["moving_avg"] == pytest.approx(r["moving_avg"])
+    for r in R.series_detrended(spark, base).collect():
+        assert whole[(r["series_id"], r["i"])]["detrended"] == pytest.approx(r["detrended"], abs=1e-9)
+    flagged = {k for k, r in whole.items() if r["is_anomaly"]}
+    assert flagged == {(r["series_id"], r["i"]) for r in R.series_anomalies(spark, base).collect()}
+    acf = {(r["series_id"], r["lag"]): r["acf"] for r in R.series_autocorrelation(spark, base).collect()}
+    for r in whole.values():
+        for item in r["acf"]:
+            assert acf[(r["series_id"], item["lag"])] == pytest.approx(item["acf"])

@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.evaluate import accuracy, classification_report, confusion_matrix
+from tessera.operators.naive_bayes import fit_naive_bayes
+from tessera.operators.neighbors import knn_join, sweep_accuracy, vote
+from tessera.operators.pca import fit_pca
 from tessera.operators.prepare import complete_cases, fit_zscore, train_test_split
 from tessera.operators.profile import (column_means, correlation_matrix, covariance_matrix,
                                        describe_columns, label_entropy, to_long, top_values)
+from tessera.operators.tree import best_splits, fit_tree
+from tessera.session import run_dir
 from tessera.sources.tables import distinct_by_key, read_table
 
 FEATURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -106,8 +112,6 @@ def flower_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pca(spark: SparkSession, base_dir: str, n_components: int = 2):
-    from tessera.operators.pca import fit_pca
-
     rows = usable_flowers(spark, base_dir).persist()
     return rows, fit_pca(rows, FEATURES, n_components)
 
@@ -132,8 +136,6 @@ def flower_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pca_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole PCA: writes loadings and explained variance, returns projections with species."""
-    from tessera.session import run_dir
-
     out_dir = out_dir or run_dir(spark, "pca")
     rows, model = _pca(spark, base_dir, 2)
     model.loadings(spark).write.parquet(f"{out_dir}/components")
@@ -148,23 +150,17 @@ KNN_SWEEP = [1, 3, 5, 7, 9, 11]
 
 def nb_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian naive Bayes parameters per species and measurement."""
-    from tessera.operators.naive_bayes import fit_naive_bayes
-
     return fit_naive_bayes(usable_flowers(spark, base_dir), FEATURES, LABEL).parameters(spark)
 
 
 def nb_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of every species for every usable flower, the model fitted on all of them."""
-    from tessera.operators.naive_bayes import fit_naive_bayes
-
     rows = usable_flowers(spark, base_dir).persist()
     return fit_naive_bayes(rows, FEATURES, LABEL).probabilities(rows, [KEY])
 
 
 def nb_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Most probable species of every usable flower: flower_id, species, predicted."""
-    from tessera.operators.naive_bayes import fit_naive_bayes
-
     rows = usable_flowers(spark, base_dir).persist()
     model = fit_naive_bayes(rows, FEATURES, LABEL)
     return rows.select(KEY, LABEL, model.predict().alias("predicted"))
@@ -172,16 +168,12 @@ def nb_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def root_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best threshold test on all usable flowers as one node."""
-    from tessera.operators.tree import best_splits
-
     rows = usable_flowers(spark, base_dir).withColumn("_node", F.lit(1))
     classes = sorted(r[0] for r in rows.select(LABEL).distinct().collect())
     return best_splits(rows, "_node", FEATURES, LABEL, classes).drop("_node")
 
 
 def _tree(spark: SparkSession, rows: DataFrame, max_depth: int = 4):
-    from tessera.operators.tree import fit_tree
-
     return fit_tree(rows, FEATURES, LABEL, max_depth)
 
 
@@ -204,8 +196,6 @@ def _time_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _neighbours(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
-    from tessera.operators.neighbors import knn_join
-
     scaler = fit_zscore(train, FEATURES)
     return knn_join(scaler.transform(train), scaler.transform(test), FEATURES, k, KEY, KEY, carry=[LABEL])
 
@@ -218,8 +208,6 @@ def knn_neighbours(spark: SparkSession, base_dir: str, k: int = 11) -> DataFrame
 
 
 def _knn_predict(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
-    from tessera.operators.neighbors import vote
-
     voted = vote(_neighbours(train, test, k), LABEL).withColumnRenamed("query_id", KEY)
     return test.select(KEY, LABEL).join(voted, KEY)
 
@@ -232,28 +220,20 @@ def knn_predictions(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame
 
 def knn_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout accuracy of the vote for k = 1, 3, ..., 11 from one neighbour join."""
-    from tessera.operators.neighbors import sweep_accuracy
-
     train, test = _time_split(spark, base_dir)
     nb = _neighbours(train, test, max(KNN_SWEEP))
     return sweep_accuracy(nb, test.select(F.col(KEY).alias("query_id"), LABEL), LABEL, KNN_SWEEP, train.count())
 
 
 def knn_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.operators.evaluate import confusion_matrix
-
     return confusion_matrix(knn_predictions(spark, base_dir))
 
 
 def knn_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.operators.evaluate import classification_report
-
     return classification_report(knn_predictions(spark, base_dir))
 
 
 def knn_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.operators.evaluate import accuracy
-
     return accuracy(knn_predictions(spark, base_dir))
 
 
@@ -263,10 +243,6 @@ def holdout_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = N
     Writes each classifier's test predictions and confusion matrix below ``out_dir``.
     Output: classifier, n_train, n_test, n_correct, accuracy.
     """
-    from tessera.operators.evaluate import accuracy, confusion_matrix
-    from tessera.operators.naive_bayes import fit_naive_bayes
-    from tessera.session import run_dir
-
     out_dir = out_dir or run_dir(spark, "holdout")
     train, test = _time_split(spark, base_dir)
     n_train, n_test = train.count(), test.count()
@@ -299,8 +275,6 @@ def _random_holdout(spark: SparkSession, base_dir: str, out_dir: str, seed: int)
 
 
 def _write_evaluation(spark: SparkSession, preds: DataFrame, out_dir: str) -> DataFrame:
-    from tessera.operators.evaluate import accuracy, classification_report, confusion_matrix
-
     preds.write.parquet(f"{out_dir}/predictions")
     written = spark.read.parquet(f"{out_dir}/predictions")
     confusion_matrix(written).write.parquet(f"{out_dir}/confusion")
@@ -314,9 +288,6 @@ def naive_bayes_job(spark: SparkSession, base_dir: str, seed: int = 42, out_dir:
     Writes the split, test predictions, confusion matrix, accuracy, and split sizes.
     Fails with fewer than two species.
     """
-    from tessera.operators.naive_bayes import fit_naive_bayes
-    from tessera.session import run_dir
-
     out_dir = out_dir or run_dir(spark, "naive-bayes")
     train, test = _random_holdout(spark, base_dir, out_dir, seed)
     model = fit_naive_bayes(train, FEATURES, LABEL, min_classes=2)
@@ -332,8 +303,6 @@ def decision_tree_job(spark: SparkSession, base_dir: str, seed: int = 42, max_de
 
     Writes the split, the node table, test predictions, confusion matrix and accuracy.
     """
-    from tessera.session import run_dir
-
     out_dir = out_dir or run_dir(spark, "decision-tree")
     train, test = _random_holdout(spark, base_dir, out_dir, seed)
     model = _tree(spark, train, max_depth)
@@ -346,9 +315,6 @@ def knn_job(spark: SparkSession, base_dir: str, seed: int = 42, k: int = 5, out_
 
     Writes the split, test predictions, confusion matrix, accuracy and the k sweep.
     """
-    from tessera.operators.neighbors import sweep_accuracy, vote
-    from tessera.session import run_dir
-
     out_dir = out_dir or run_dir(spark, "knn")
     train, test = _random_holdout(spark, base_dir, out_dir, seed)
     nb = _neighbours(train, test, max(KNN_SWEEP + [k])).persist()

@@ -14,12 +14,16 @@ version from earlier batches its old one, so each batch yields exact changes:
 
 Each batch writes the full statistics of the series it touched to a log partition named
 by the batch id (replaced on replay); the latest row per series is the current result.
+``compact`` folds the log into a snapshot, after which batches read only the snapshot
+and the log written since.
 The work per batch follows the batch, not the table. Sums are kept shifted by the
 series' first value seen, which keeps the variance free of cancellation.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,6 +69,7 @@ class SeriesStatsLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.stats = f"{self.root}/stats"
+        self.manifest = f"{self.root}/stats_manifest"
         self.points = PointLog(spark, f"{self.root}/points")
 
     def _read(self, path: str, schema: str) -> DataFrame:
@@ -75,12 +80,36 @@ class SeriesStatsLog:
                 raise
             return self.spark.createDataFrame([], schema + ", batch_id long")
 
+    def _snapshot(self, before: int) -> tuple[int, str | None]:
+        """The newest statistics snapshot covering only batches before ``before``."""
+        row = (self._read(self.manifest, "upto long, path string").where(F.col("upto") < before)
+               .orderBy(F.col("upto").desc()).first())
+        return (int(row["upto"]), row["path"]) if row else (-1, None)
+
     def state_before(self, batch_id: int) -> DataFrame:
-        """The latest statistics row of every series from batches before ``batch_id``."""
-        rows = self._read(self.stats, STATE_SCHEMA).where(F.col("batch_id") < batch_id)
+        """The latest statistics row of every series from batches before ``batch_id``.
+
+        Starts from the newest snapshot older than ``batch_id`` and reads only the log
+        batches written after it.
+        """
+        upto, path = self._snapshot(batch_id)
+        rows = self._read(self.stats, STATE_SCHEMA).where(
+            (F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)).select(*STATE_COLUMNS, "batch_id")
+        if path:
+            rows = rows.unionByName(self.spark.read.parquet(path).select(*STATE_COLUMNS, "batch_id"))
         w = Window.partitionBy("series_id").orderBy(F.col("batch_id").desc())
         return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*STATE_COLUMNS)
 
+    def compact(self) -> None:
+        """Fold the statistics log and the point log into new snapshots listed in manifests."""
+        upto = self._read(self.stats, STATE_SCHEMA).agg(F.max("batch_id")).first()[0]
+        if upto is not None and int(upto) > self._snapshot(1 << 62)[0]:
+            target = f"{self.root}/stats_snapshots/upto={int(upto)}-{uuid.uuid4().hex[:12]}"
+            self.state_before(int(upto) + 1).withColumn("batch_id", F.lit(int(upto)).cast("long")).write.parquet(target)
+            (self.spark.createDataFrame([(int(upto), target)], "upto long, path string")
+             .write.mode("append").parquet(self.manifest))
+        self.points.compact()
+
     def write_batch(self, updated: DataFrame, batch_id: int) -> None:
         changes = point_changes(updated).persist()
         log_rows = changes.select(*POINT, F.col("new").alias("value"), F.col("new_at").alias("received_at"),

@@ -49,11 +49,13 @@ def test_stats_follow_corrections_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     log = S.SeriesStatsLog(spark, f"{root}/table")
     seen = []
-    for wave in WAVES:
+    for i, wave in enumerate(WAVES):
         _land(spark, f"{root}/landing", wave)
         seen += wave
         q = S.start_stats_stream(spark, P.read_arrivals(spark, f"{root}/landing", 1), log, f"{root}/ckpt")
         q.awaitTermination()
+        if i == 1:
+            log.compact()
         got = {r["series_id"]: r for r in log.current().collect()}
         for s, pts in _expected(seen).items():
             vals = [v for _, v in pts]

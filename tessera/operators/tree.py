@@ -110,7 +110,9 @@ def _quantile_candidates(long: DataFrame, node_col: str, classes: list[str], lab
     thresholds = (long.groupBy(node_col, "feature")
                   .agg(F.percentile_approx("value", probs, accuracy).alias("_q"))
                   .select(node_col, "feature", F.explode(F.array_distinct("_q")).alias("threshold")))
-    paired = long.join(thresholds, [node_col, "feature"]).where(F.col("value") <= F.col("threshold"))
+    # At most (open nodes x features x candidates) rows, bounded by the tree's depth, and
+    # joined on very few distinct keys: broadcast, so no feature lands in a single task.
+    paired = long.join(F.broadcast(thresholds), [node_col, "feature"]).where(F.col("value") <= F.col("threshold"))
     return paired.groupBy(node_col, "feature", "threshold").agg(
         *[F.count_if(F.col(label) == F.lit(c)).alias(f"l{j}") for j, c in enumerate(classes)])
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyarrow import fs
 
 
-def write_shared(folder: str, suffix: str, parts: list[bytes]) -> str:
+def write_shared(folder: str, suffix: str, parts: Iterable[bytes]) -> str:
     """Write a new file below ``folder`` (a path or URI) and return its URI.
 
     Every attempt writes a name of its own. A file counts only once its name is in the

@@ -117,11 +117,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     best = F.struct(-F.col("n_chars"), F.col("id").isNull(), "id", "row")
     groups = (named.groupBy("n_blocks", "name").agg(F.min(best).alias("best"), F.count("*").alias("group_size"))
+              .where("group_size > 1")
               .select("n_blocks", "name", "group_size", F.col("best.id").alias("keep_id"),
                       F.col("best.row").alias("keep_row")))
-    return (named.join(groups, ["n_blocks", "name"])
-            .select(F.col("id").alias(id_col), "keep_id", "group_size",
-                    (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"))
+    # Joined as a table of its own, so that Spark can split the rows of a large group.
+    found = named.join(groups.checkpoint(), ["n_blocks", "name"], "left")
+    alone = F.col("keep_row").isNull()
+    return found.select(
+        F.col("id").alias(id_col), F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
+        (alone | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256")
 
 
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

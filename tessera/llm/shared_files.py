@@ -17,7 +17,7 @@ def write_shared(folder: str, suffix: str, parts: Iterable[bytes]) -> str:
     uri = f"{folder}/{uuid.uuid4().hex}{suffix}"
     store, path = fs.FileSystem.from_uri(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)
-    with store.open_output_stream(path) as out:
+    with store.open_output_stream(path, compression=None) as out:
         for part in parts:
             out.write(part)
     return uri

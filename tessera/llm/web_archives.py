@@ -99,7 +99,7 @@ class Bundle:
 
     def frame(self, number: int) -> bytes:
         start, size = self.frames[number]
-        return zstandard.ZstdDecompressor().decompressobj().decompress(self.file.read_at(size, start))
+        return zstandard.ZstdDecompressor().decompress(self.file.read_at(size, start))
 
     def records(self) -> Iterator[dict[str, str | bytes]]:
         """Headers and block of every record, in order."""
@@ -112,7 +112,7 @@ class Bundle:
     def places(self) -> dict[str, tuple[int, int]]:
         """Frame and offset of each record id."""
         start, size = self.frames[-1]
-        lines = zstandard.ZstdDecompressor().decompressobj().decompress(self.file.read_at(size - 8, start + 8)).decode()
+        lines = zstandard.ZstdDecompressor().decompress(self.file.read_at(size - 8, start + 8)).decode()
         fields = (line.split(" ", 2) for line in lines.split("\n")[:-1])
         return {record_id: (int(frame), int(offset)) for frame, offset, record_id in fields}
 

@@ -46,7 +46,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, grade: Column, grades: int =
     x, y = sample_matrix(labelled_sample(docs, ratings, grade, grades, per_grade, id_col, text_col))
     if not len(y):
         return GradeModel(np.zeros(x.shape[1]), -np.log(np.arange(grades - 1, 0, -1) / np.arange(1, grades)))
-    return GradeModel(*fit_ordinal(x, y, grades, penalty=1e-2))
+    return GradeModel(*fit_ordinal(x, y, grades, penalty=1e-3))
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, wanted: int = WANTED_GRADE, id_col: str = "doc_id",

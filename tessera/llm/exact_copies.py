@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.rows import output_schema, text_chunks
@@ -87,6 +87,30 @@ def _merge_pairs(blocks: DataFrame) -> DataFrame:
     return blocks.select("row", "name")
 
 
+def mark_kept(rows: DataFrame, keys: list[str], best: Column) -> DataFrame:
+    """Add ``keep_id``, ``group_size`` and ``kept`` to rows (id, row, ...) that ``keys`` group.
+
+    Of each group the row with the smallest struct ``best`` stays, which ends in id and row.
+    """
+    groups = (rows.groupBy(*keys).agg(F.min(best).alias("best"), F.count("*").alias("size")).where("size > 1")
+              .select(*keys, "size", F.col("best.id").alias("best_id"), F.col("best.row").alias("best_row")))
+    # Joined as a table of its own, so that Spark can split the rows of a large group.
+    found = rows.join(groups.checkpoint(), keys, "left")
+    alone = F.col("best_row").isNull()
+    return (found.withColumn("keep_id", F.when(alone, F.col("id")).otherwise(F.col("best_id")))
+            .withColumn("group_size", F.coalesce("size", F.lit(1)).cast("bigint"))
+            .withColumn("kept", alone | (F.col("row") == F.col("best_row"))).drop("size", "best_id", "best_row"))
+
+
+def drop_unkept(docs: DataFrame, marked: DataFrame, id_col: str) -> DataFrame:
+    """Drop the documents of which ``marked`` (id, kept) keeps no row; other columns stay as they are.
+
+    Rows that share an id are one document and stay or go together; rows without an id stay.
+    """
+    gone = marked.groupBy(id_col).agg(F.max("kept").alias("kept")).where("not kept").select(id_col)
+    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are equal but for white space; a row per row of ``docs``.
 
@@ -116,27 +140,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     named = single.unionByName(longer)
 
     best = F.struct(-F.col("n_chars"), F.col("id").isNull(), "id", "row")
-    groups = (named.groupBy("n_blocks", "name").agg(F.min(best).alias("best"), F.count("*").alias("group_size"))
-              .where("group_size > 1")
-              .select("n_blocks", "name", "group_size", F.col("best.id").alias("keep_id"),
-                      F.col("best.row").alias("keep_row")))
-    # Joined as a table of its own, so that Spark can split the rows of a large group.
-    found = named.join(groups.checkpoint(), ["n_blocks", "name"], "left")
-    alone = F.col("keep_row").isNull()
-    return found.select(
-        F.col("id").alias(id_col), F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-        (alone | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256")
+    return mark_kept(named, ["n_blocks", "name"], best).select(
+        F.col("id").alias(id_col), "keep_id", "group_size", "kept", "text_sha256")
 
 
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop all but one of equal texts; the other columns stay as they are.
-
-    Rows that share an id are one document and stay or go together; rows without an id stay.
-    """
-    gone = (exact_copies(docs, id_col, text_col).groupBy(id_col).agg(F.max("kept").alias("kept"))
-            .where("not kept").select(id_col))
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    """Drop all but one of equal texts; see ``drop_unkept`` for repeated ids."""
+    return drop_unkept(docs, exact_copies(docs, id_col, text_col), id_col)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Documents whose signatures agree in a whole band share a bucket. In each bucket every document
 is compared with one of them, the centre, never all with all, and links are confirmed on the
-whole texts. Buckets that still hold several groups get other centres in further rounds, as
-long as rounds find links. Connected documents form a group.
+whole texts. Connected documents form a group. A bucket that still holds several groups gets
+other centres in further turns, until each of its documents is in one group with, or was
+compared with, every other.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from tessera.session import ensure_checkpoint_dir, run_dir
 from tessera.sources.tables import read_table
 
 LEAST_SIMILARITY = 0.8
-# Pairs whose signatures agree less are not compared in full: over five standard errors below.
-LEAST_AGREEMENT = 0.6
+# Pairs whose signatures agree less are not compared in full: four standard errors below 0.8.
+LEAST_AGREEMENT = 0.65
+SINGLE_TURNS = 4
 
 
 def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -79,6 +81,22 @@ def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return pairs.select("a", "b", f"{column}_a", f"{column}_b")
 
 
+def _centres(members: DataFrame, turn: int) -> DataFrame:
+    """The documents that all others of their bucket are compared with in this turn.
+
+    First one document of each bucket, the same for many buckets, links most of a large group.
+    Then others, as different as can be, give each document left several chances. What is still
+    outside the largest group of a bucket follows, four times as many in every turn.
+    """
+    order = F.xxhash64("row", F.when(F.lit(turn > 0), F.col("bucket")), F.lit(turn))
+    if turn < SINGLE_TURNS:
+        return (members.groupBy("bucket").agg(F.min(F.struct(order, "row", "root")).alias("c"))
+                .select("bucket", F.col("c.row").alias("a"), F.col("c.root").alias("root_a")))
+    chosen = F.pmod(order, F.col("others")) < 4 ** (turn - SINGLE_TURNS)
+    return members.where((F.col("root") != F.col("main")) & chosen).select(
+        "bucket", F.col("row").alias("a"), F.col("root").alias("root_a"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     least: float = LEAST_SIMILARITY) -> DataFrame:
     """Group documents that are linked by similarities of at least ``least``; a row per row of ``docs``.
@@ -106,23 +124,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = unique.select("row", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = members.join(shared, "bucket").select("bucket", "row", F.col("row").alias("root")).checkpoint()
-    links = None
+    # Most documents share no bucket; only the others' texts are moved in what follows.
+    suspects = rows.select("row", "signature", "text").join(members.select("row").distinct(), "row", "left_semi")
+    suspects.write.option("compression", "zstd").parquet(f"{folder}-suspects")
+    suspects = spark.read.parquet(f"{folder}-suspects")
+    roots = compared = None
     for turn in count():
-        # Centres differ from turn to turn, but tend to be the same in the buckets of one turn.
-        order = F.struct(F.xxhash64("row", F.lit(turn)), "row", "root")
-        centres = (members.groupBy("bucket").agg(F.min(order).alias("c"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-                   .where("lo != hi").select("bucket", F.col("c.row").alias("a"), F.col("c.root").alias("root_a")))
-        pairs = (members.join(centres.checkpoint(), "bucket").where("root != root_a")
-                 .select("a", F.col("row").alias("b")).distinct())
-        likely = _with_both(pairs, rows, "signature").mapInArrow(_agreeing, "a bigint, b bigint").checkpoint()
-        found = _with_both(likely, rows, "text").mapInArrow(_confirmed(least), "a bigint, b bigint").checkpoint()
-        if found.isEmpty():
+        mixed = (members.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
+                 .agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("n_main"))
+                 .where("n > n_main").select("bucket", "main", (F.col("n") - F.col("n_main")).alias("others"))
+                 .checkpoint())
+        if mixed.isEmpty():
             break
-        links = found if links is None else links.unionAll(found)
-        roots = components(links)
-        members = (members.drop("root").join(roots, "row", "left")
-                   .select("bucket", "row", F.coalesce("root", "row").alias("root")).checkpoint())
-    if links is not None:
+        members = members.select("bucket", "row", "root").join(mixed, "bucket")
+        centres = _centres(members, turn).checkpoint()
+        pairs = (members.join(centres, "bucket").where("root != root_a")
+                 .select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct())
+        likely = _with_both(pairs, suspects, "signature").mapInArrow(_agreeing, "a bigint, b bigint")
+        if compared is not None:  # two documents often meet in several buckets
+            likely = likely.join(compared, ["a", "b"], "left_anti")
+        likely = likely.checkpoint()
+        compared = likely if compared is None else compared.unionAll(likely)
+        found = _with_both(likely, suspects, "text").mapInArrow(_confirmed(least), "a bigint, b bigint").checkpoint()
+        # A centre has met all others of its bucket, so it's done there.
+        members = members.join(centres.select("bucket", F.col("a").alias("row")), ["bucket", "row"], "left_anti")
+        if not found.isEmpty():
+            known = found if roots is None else found.unionAll(roots.toDF("a", "b"))
+            roots = components(known)
+            members = (members.drop("root").join(roots, "row", "left")
+                       .select("bucket", "row", F.coalesce("root", "row").alias("root")))
+        members = members.select("bucket", "row", "root").checkpoint()
+    if roots is not None:
         named = (named.join(roots.withColumnRenamed("row", "first"), "first", "left")
                  .select("id", "row", F.coalesce("root", "first").alias("first")))
     return mark_kept(named, ["first"], F.struct(F.col("id").isNull(), "id", "row")).select(

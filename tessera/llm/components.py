@@ -19,17 +19,17 @@ def _linked_to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The least node of its component (``root``) for every other node of ``links`` (a, b).
 
-    Alternates two steps until nothing changes, a number of times that grows with the
+    Alternates two steps until all links lead to a root, a number of times that grows with the
     logarithm of the graph: larger neighbours move to a node's least neighbour, then smaller
     ones do. The edges never grow in number.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _linked_to_least(both, larger_only=True).where("a != b").distinct().checkpoint()
         edges = _linked_to_least(edges, larger_only=False).where("a != b").distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
+        # Done when every node has one link and none of those linked to has a link of its own.
+        linked = edges.select("a", F.lit(1).alias("own")).unionAll(edges.select(F.col("b").alias("a"), F.lit(0).alias("own")))
+        nodes = linked.groupBy("a").agg(F.sum("own").alias("links"), F.min("own").alias("least"))
+        if nodes.where("links > 1 or links = 1 and least = 0").isEmpty():
             return edges.select(F.col("a").alias("row"), F.col("b").alias("root"))
-        seen = now

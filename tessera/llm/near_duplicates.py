@@ -30,7 +30,7 @@ from tessera.sources.tables import read_table
 LEAST_SIMILARITY = 0.8
 # Pairs whose signatures agree less are not compared in full: four standard errors below 0.8.
 LEAST_AGREEMENT = 0.65
-SINGLE_TURNS = 4
+SINGLE_TURNS = 2
 
 
 def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -86,13 +86,13 @@ def _centres(members: DataFrame, turn: int) -> DataFrame:
 
     First one document of each bucket, the same for many buckets, links most of a large group.
     Then others, as different as can be, give each document left several chances. What is still
-    outside the largest group of a bucket follows, four times as many in every turn.
+    outside the largest group of a bucket follows, sixteen times as many in every turn.
     """
     order = F.xxhash64("row", F.when(F.lit(turn > 0), F.col("bucket")), F.lit(turn))
     if turn < SINGLE_TURNS:
         return (members.groupBy("bucket").agg(F.min(F.struct(order, "row", "root")).alias("c"))
                 .select("bucket", F.col("c.row").alias("a"), F.col("c.root").alias("root_a")))
-    chosen = F.pmod(order, F.col("others")) < 4 ** (turn - SINGLE_TURNS)
+    chosen = F.pmod(order, F.col("others")) < 16 ** (turn - SINGLE_TURNS)
     return members.where((F.col("root") != F.col("main")) & chosen).select(
         "bucket", F.col("row").alias("a"), F.col("root").alias("root_a"))
 

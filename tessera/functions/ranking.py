@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.times import seconds_between
+
 # Rows one task may rank on its own; larger groups are split into more buckets.
 ROWS_PER_BUCKET = 1_000_000
 
@@ -26,7 +28,7 @@ def order_key(df: DataFrame, name: str) -> Column:
     col = F.col(name)
     if isinstance(dtype, T.TimestampNTZType):
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", epoch, col).cast("double")
+        return seconds_between(epoch, col)
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(col).cast("double")
     if isinstance(dtype, T.DateType):
@@ -57,19 +59,18 @@ def _with_bucket(df: DataFrame, keys: list[str], rows_per_bucket: int,
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_k").alias("_min"), F.max("_k").alias("_max"))
               .withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_bucket))))
     large = counts.where(F.col("_nb") > 1).select(*keys)
-    tails = (df.join(large, keys, "left_semi").groupBy(*keys)
+    tails = (df.join(F.broadcast(large), keys, "left_semi").groupBy(*keys)
              .agg(F.percentile_approx("_k", [TAIL_SHARE, 1 - TAIL_SHARE], 10_000).alias("_q")))
-    stats = (counts.join(tails, keys, "left")
-             .withColumn("_lo", F.coalesce(F.col("_q")[0], F.col("_min")))
-             .withColumn("_hi", F.coalesce(F.col("_q")[1], F.col("_max")))
-             .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_nb"))
-             .select(*keys, "_lo", "_nb", "_w", F.col("_n").alias(keep_count or "_n")))
+    limits = (counts.join(tails, keys)
+              .select(*keys, "_nb", F.col("_q")[0].alias("_lo"),
+                      ((F.col("_q")[1] - F.col("_q")[0]) / F.col("_nb")).alias("_w")))
     bucket = F.when(
         F.col("_w") > 0,
         F.least(F.col("_nb") - 1, F.greatest(F.lit(0), F.floor((F.col("_k") - F.col("_lo")) / F.col("_w")))),
     ).otherwise(F.lit(0)).cast("long")
-    out = df.join(stats, keys).withColumn("_b", bucket).drop("_lo", "_nb", "_w")
-    return out if keep_count else out.drop("_n")
+    # Each group here has over rows_per_bucket rows, so the limits are few; others use bucket 0.
+    out = df.join(F.broadcast(limits), keys, "left").withColumn("_b", bucket).drop("_lo", "_nb", "_w")
+    return out.join(counts.select(*keys, F.col("_n").alias(keep_count)), keys) if keep_count else out
 
 
 def _bucket_offsets(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from tessera.functions.numeric import parse_number, trim_space
 # that no match is empty (an empty first cell would otherwise be skipped). The quoted
 # form is written as an unrolled loop with possessive repeats, which the JVM matches
 # without recursion, so cells of any length cannot overflow the stack.
-CELL_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+CELL_PATTERN = r',(\s*+"[^"]*+(?:""[^"]*+)*+"\s*+(?=,|\z)|[^,]*+)'
 
 # One carriage return at the very end of a line, and a byte-order mark before the header.
 TRAILING_CR = r"\r\z"
@@ -28,9 +28,10 @@ LEADING_BOM = "^\ufeff"
 
 
 def unquote(token: Column) -> Column:
-    """Strip the enclosing quotes of a quoted cell and undouble the quotes inside it."""
-    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
-    inner = F.substring(token, F.lit(2), F.length(token) - 2)
+    """Strip the enclosing quotes of a quoted cell, and the spaces around them, and undouble those inside."""
+    bare = trim_space(token)
+    quoted = bare.startswith('"') & bare.endswith('"') & (F.length(bare) >= 2)
+    inner = F.substring(bare, F.lit(2), F.length(bare) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
 
 

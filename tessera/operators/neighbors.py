@@ -42,7 +42,7 @@ def _cells(features: list[str], prefix: str, side: float, origin: list[float]):
 
 def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
              train_key: str, query_key: str, carry: list[str] = (), exclude_self: bool = False,
-             points_per_cell: float = 4.0, max_rounds: int = 64) -> DataFrame:
+             points_per_cell: float = 4.0) -> DataFrame:
     """The k nearest training rows of every query by Euclidean distance.
 
     Ties go to the smaller training key; with fewer than k training rows all are
@@ -92,7 +92,7 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
     offs = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
     done: list[DataFrame] = []
     pending = q
-    for _ in range(max_rounds):
+    while True:  # ends at the latest when one cell covers everything
         covers_all = side >= span
         tc = reduced.select("*", *_cells(features, "t_", side, lo))
         qc = (pending.select("*", *_cells(features, "q_", side, lo))

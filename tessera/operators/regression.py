@@ -119,6 +119,10 @@ def fit_polynomial(df: DataFrame, x: str, y: str, degree: int = 2) -> Polynomial
     gram = np.array([[zk[i + j] for j in range(degree + 1)] for i in range(degree + 1)]) / n
     rhs = np.array([float(m[f"zy{k}"]) for k in range(degree + 1)]) / n
     a, rank = _least_norm(gram, rhs)
+    if rank <= degree:  # not unique: the least norm is wanted in raw powers
+        powers = df.select(y, *[F.pow(F.col(x), F.lit(float(k))).alias(f"_p{k}") for k in range(1, degree + 1)])
+        line = fit_ols(powers, [f"_p{k}" for k in range(1, degree + 1)], y)
+        return PolynomialModel(x, (line.intercept, *line.coefs), n, rank)
     raw = np.zeros(degree + 1)
     for k in range(degree + 1):
         for j in range(k + 1):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.times import seconds_between
 from tessera.functions.moments import describe_values
 from tessera.functions.numeric import is_finite
 from tessera.operators import series as S
@@ -99,9 +100,9 @@ def late_arrivals(spark: SparkSession, base_dir: str, delay_seconds: int = LATE_
     corrections = rows - distinct points. Rows are first reduced per point, which
     spreads a hot series over the shuffle, then per series.
     """
-    raw = read_table(spark, base_dir, "readings", ["series_id", "ts", "received_at"])
-    rows = raw.dropDuplicates(["series_id", "ts", "received_at"])
-    lag = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) / 1e6
+    raw = read_table(spark, base_dir, "readings", ["series_id", "ts", "received_at", "value"])
+    rows = raw.distinct()
+    lag = seconds_between(F.col("ts"), F.col("received_at"))
     per_point = rows.groupBy(*POINT).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(lag > delay_seconds).alias("late"),
         F.max(lag).alias("max_lag"))

@@ -46,8 +46,9 @@ def ingest_uploads(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataF
     (csv.cells_long(records, KEY).sortWithinPartitions(KEY, "line_no")
      .write.parquet(f"{out_dir}/cells"))
     kept = records.select(KEY).distinct()
-    (headers.join(kept, KEY, "left_anti")
-     .select(KEY, F.size("names").alias("n_columns"), F.lit("no_data").alias("reason"))
+    # An upload without a header line has no columns, but is rejected like the others.
+    (lines.select(KEY).distinct().join(headers, KEY, "left").join(kept, KEY, "left_anti")
+     .select(KEY, F.coalesce(F.size("names"), F.lit(0)).alias("n_columns"), F.lit("no_data").alias("reason"))
      .write.parquet(f"{out_dir}/rejected"))
     records.unpersist()
     return spark.read.parquet(f"{out_dir}/cells")
@@ -129,8 +130,10 @@ def pair_correlations(records: DataFrame) -> DataFrame:
     counts = sums.where(F.col("col_a") == F.col("col_b")).select(KEY, F.col("col_a").alias("_c"),
                                                                   F.col("n_pairs").alias("_n"))
     ok = counts.where(F.col("_n") >= 2)
-    tri = (sums.join(ok.select(KEY, F.col("_c").alias("col_a")), [KEY, "col_a"], "left_semi")
-           .join(ok.select(KEY, F.col("_c").alias("col_b")), [KEY, "col_b"], "left_semi"))
+    # Columns that never hold numbers in one record are pairs too, with no joint records.
+    columns = ok.select(KEY, F.col("_c").alias("col_a"))
+    tri = (columns.join(columns.withColumnRenamed("col_a", "col_b"), KEY).where("col_a <= col_b")
+           .join(sums, [KEY, "col_a", "col_b"], "left").fillna(0, ["n_pairs"]))
     defined = (F.col("n_pairs") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     raw_r = F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))

@@ -105,7 +105,7 @@ def test_worked_example(spark):
 
 def test_late_arrivals_brute_force(spark):
     base = data_dir("sf0.001")
-    raw = pd.read_parquet(f"{base}/readings.parquet").drop_duplicates(["series_id", "ts", "received_at"])
+    raw = pd.read_parquet(f"{base}/readings.parquet").drop_duplicates(["series_id", "ts", "received_at", "value"])
     raw["lag"] = (raw["received_at"] - raw["ts"]).dt.total_seconds()
     got = {r["series_id"]: r for r in R.late_arrivals(spark, base).collect()}
     for sid, g in raw.groupby("series_id"):

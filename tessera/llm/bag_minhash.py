@@ -83,15 +83,20 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return earliest.reshape(-1, REGISTERS)
 
 
-def band_keys(earliest: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band of registers; equal bands of two documents have equal keys."""
-    bits = mixed(earliest.view(np.uint64)).reshape(len(earliest), BANDS, -1)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bits.shape[:2]) * ODD
-    for k in range(bits.shape[2]):
-        keys = mixed(keys * ODD + bits[:, :, k])
-    return keys.view(np.int64)
-
-
 def short_signature(earliest: np.ndarray) -> np.ndarray:
     """One byte per register, enough to estimate a similarity."""
     return (mixed(earliest.view(np.uint64)) & np.uint64(0xFF)).astype(np.uint8)
+
+
+def band_keys(short: np.ndarray) -> np.ndarray:
+    """The number of each band followed by the five bytes of its registers, as one integer."""
+    registers = short.reshape(len(short), BANDS, -1).astype(np.int64)
+    keys = np.broadcast_to(np.arange(BANDS), registers.shape[:2])
+    for k in range(registers.shape[2]):
+        keys = keys << 8 | registers[:, :, k]
+    return keys
+
+
+def bands_before(key: int) -> int:
+    """How many bands come before the one that ``key`` belongs to."""
+    return key >> 8 * (REGISTERS // BANDS)

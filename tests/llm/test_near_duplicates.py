@@ -58,6 +58,18 @@ def test_stored_documents(spark):
     assert {r.doc_id: r.keep_id for r in document_near_duplicates(spark, base).collect()} == plain_groups(texts)
 
 
+def test_large_buckets_in_blocks(spark):
+    """Blocks of a few rows give the same groups; many texts are made up to lie close to the limit."""
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = {i: " ".join(w if rng.random() > 0.03 * rng.random() else f"v{i}" for w in base) for i in range(150)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    expected = plain_groups(texts)
+    assert 1 < len(set(expected.values())) < 100
+    for block_rows in (8, 512):
+        assert {r.doc_id: r.keep_id for r in near_duplicates(docs, block_rows=block_rows).collect()} == expected
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i % 700}" for i in range(3000))  # made up, as are the others
     rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "A  B"), (None, "a b c"), (6, long), (7, long + " end"),

@@ -163,9 +163,20 @@ def fit_kmeans(df: DataFrame, features: list[str], key: str, k: int, max_iter: i
     return next(iter(fit_kmeans_many(df, features, key, [k], max_iter, seed).values()))
 
 
+def _cell(value: Column, middle: float, half: float, cells: int) -> Column:
+    """Number of the value's cell on one axis of a grid.
+
+    From ``middle - half`` to ``middle + half`` lie 2 * ``cells`` cells of equal width. Outside,
+    cells widen in proportion to the distance, so far values add few cells, however many there are.
+    """
+    u = (value - F.lit(middle)) / F.lit(half)
+    far = F.abs(u)
+    return F.floor(cells * F.when(far <= 1, u).otherwise(F.signum(u) * (1 + F.log(far))))
+
+
 def silhouette_by_cluster(points: DataFrame, key: str, x: str, y: str, cluster: str,
-                          resolution: int = 32, by: list[str] = (), query_resolution: int | None = None,
-                          max_cells: int = 200_000) -> DataFrame:
+                          resolution: int = 32, by: list[str] = (),
+                          query_resolution: int | None = None) -> DataFrame:
     """Mean silhouette per cluster and overall, for two-dimensional points.
 
     a(p) is the mean distance to the other points of p's cluster, b(p) the least mean
@@ -176,9 +187,10 @@ def silhouette_by_cluster(points: DataFrame, key: str, x: str, y: str, cluster:
     correction from the scatter. Points of the same cluster in the same finer query
     cell are scored once at their centroid and weighted by their number; the error of
     that is of second order in the query cell's side. The work is one pass over the
-    points plus (query cells x target cells), both bounded by the resolutions, not by
-    the number of points. The target table is broadcast after its size is checked
-    against ``max_cells`` (a coarser grid is used beyond it). With ``by`` keys (such as
+    points plus (query cells x target cells). Cells are equally wide where 99 % of the points
+    lie and widen with the distance outside, so the resolutions and the logarithm of the
+    farthest distance bound their number, not the number of points; that bound is what
+    allows to broadcast the target cells. With ``by`` keys (such as
     k of an elbow sweep) every clustering is scored in the same job.
     Output: by..., cluster (NULL for all points), n, mean_s.
     """
@@ -189,22 +201,18 @@ def silhouette_by_cluster(points: DataFrame, key: str, x: str, y: str, cluster:
     if ext["qx"] is None:
         schema = "".join(f"{b} int, " for b in by) + f"{cluster} int, n long, mean_s double"
         return points.sparkSession.createDataFrame([], schema)
-    span = max(ext["qx"][1] - ext["qx"][0], ext["qy"][1] - ext["qy"][0], 1e-12)
-    side = span / resolution
-    cells = (points.groupBy(*by, F.col(cluster).alias("_k"), F.floor(F.col(x) / side).alias("_gx"),
-                            F.floor(F.col(y) / side).alias("_gy"))
+    half = max(ext["qx"][1] - ext["qx"][0], ext["qy"][1] - ext["qy"][0], 1e-12) / 2
+    middle_x, middle_y = sum(ext["qx"]) / 2, sum(ext["qy"]) / 2
+    cells = (points.groupBy(*by, F.col(cluster).alias("_k"), _cell(F.col(x), middle_x, half, resolution // 2).alias("_gx"),
+                            _cell(F.col(y), middle_y, half, resolution // 2).alias("_gy"))
              .agg(F.count(F.lit(1)).alias("_n"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
                   F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"), F.covar_pop(x, y).alias("_cxy"))
-             .drop("_gx", "_gy").persist())
-    if cells.count() > max_cells and resolution > 8:
-        cells.unpersist()
-        return silhouette_by_cluster(points, key, x, y, cluster, resolution // 2, by, query_resolution // 2,
-                                     max_cells)
+             .drop("_gx", "_gy"))
     sizes = cells.groupBy(*by, "_k").agg(F.sum("_n").alias("_size"))
     targets = cells.join(sizes, [*by, "_k"])
-    qside = span / query_resolution
-    queries = (points.groupBy(*by, F.col(cluster).alias("_own"), F.floor(F.col(x) / qside).alias("_qx"),
-                              F.floor(F.col(y) / qside).alias("_qy"))
+    queries = (points.groupBy(*by, F.col(cluster).alias("_own"),
+                              _cell(F.col(x), middle_x, half, query_resolution // 2).alias("_qx"),
+                              _cell(F.col(y), middle_y, half, query_resolution // 2).alias("_qy"))
                .agg(F.count(F.lit(1)).alias("_m"), F.avg(x).alias("_px"), F.avg(y).alias("_py")))
     dx = F.col("_mx") - F.col("_px")
     dy = F.col("_my") - F.col("_py")

@@ -40,12 +40,8 @@ def test_assign_matches_numpy(spark):
         assert got[pid][0] == best and got[pid][1] == pytest.approx(row[best])
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_label_silhouette_close_to_all_pairs(spark, scale):
-    base = data_dir(scale)
-    pts = P.shape_points(spark, base, "blobs").select("x", "y", "label").toPandas()
-    X = pts[["x", "y"]].to_numpy()
-    lab = pts["label"].to_numpy()
+def all_pairs_silhouette(X, lab):
+    """Mean silhouette per label, and under None that of all points."""
     D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
     labels = np.unique(lab)
     s = np.zeros(len(X))
@@ -55,12 +51,30 @@ def test_label_silhouette_close_to_all_pairs(spark, scale):
         others = [D[i, lab == o].mean() for o in labels if o != lab[i]]
         b = min(others) if others else 0.0
         s[i] = (b - a) / max(a, b) if max(a, b) > 0 else 0.0
-    want = {int(o): s[lab == o].mean() for o in labels}
-    want[None] = s.mean()
+    return {int(o): s[lab == o].mean() for o in labels} | {None: s.mean()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_label_silhouette_close_to_all_pairs(spark, scale):
+    base = data_dir(scale)
+    pts = P.shape_points(spark, base, "blobs").select("x", "y", "label").toPandas()
     got = {r["label"]: (r["n"], r["mean_s"]) for r in P.blob_label_silhouette(spark, base).collect()}
-    for k, v in want.items():
+    for k, v in all_pairs_silhouette(pts[["x", "y"]].to_numpy(), pts["label"].to_numpy()).items():
         assert got[k][1] == pytest.approx(v, abs=0.01)
-    assert got[None][0] == len(X)
+    assert got[None][0] == len(pts)
+
+
+@pytest.mark.parametrize("share", [0.004, 0.05])
+def test_silhouette_with_many_far_outliers(spark, share):
+    rng = np.random.default_rng(8)
+    lab = rng.integers(0, 3, 3000)
+    X = np.array([[0, 0], [6, 1], [2, 7]])[lab] + rng.normal(size=(3000, 2))
+    far = rng.random(3000) < share
+    X[far] *= 10 ** rng.uniform(0, 4, (far.sum(), 1))
+    df = spark.createDataFrame([(i, *map(float, p), int(k)) for i, (p, k) in enumerate(zip(X, lab))],
+                               "id long, x double, y double, label int")
+    got = {r["label"]: r["mean_s"] for r in C.silhouette_by_cluster(df, "id", "x", "y", "label").collect()}
+    assert got == pytest.approx(all_pairs_silhouette(X, lab), abs=0.01)
 
 
 def test_moons_leave_one_out_brute_force(spark):

@@ -56,6 +56,17 @@ def _block(pos: str) -> Column:
     return F.floor(F.col(pos) / BLOCK).cast("long")
 
 
+def with_figures(indexed: DataFrame, figures: DataFrame, keys: list[str], pos: str, names: list[str]) -> DataFrame:
+    """Add the columns ``names`` of a series' row in ``figures`` to each of its values.
+
+    That row is repeated for every block of positions, as many as its length ``n`` needs, so
+    the values of a long series are joined in many tasks. Series without a row are left out.
+    """
+    per_block = figures.select(*keys, *names, F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("n") / BLOCK)))
+                               .alias("_blk"))
+    return indexed.withColumn("_blk", _block(pos)).join(per_block, [*keys, "_blk"]).drop("_blk")
+
+
 def running_sum(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
                 total: str | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over positions <= pos within each series.
@@ -86,9 +97,8 @@ def moving_average(indexed: DataFrame, stats: DataFrame, keys: list[str], pos: s
     values, fetched by two equi-joins on position.
     Output: keys, pos, value, moving_avg.
     """
-    s = stats.select(*keys, "n", "mean",
-                     F.greatest(F.lit(min_half_width), F.floor(F.col("n") / divisor)).cast("long").alias("w"))
-    base = indexed.join(s, list(keys)).withColumn("_d", F.col(value) - F.col("mean"))
+    width = F.greatest(F.lit(min_half_width), F.floor(F.col("n") / divisor)).cast("long")
+    base = with_figures(indexed, stats, keys, pos, ["n", "mean"]).withColumn("w", width).withColumn("_d", F.col(value) - F.col("mean"))
     pref = running_sum(base, keys, pos, "_d", "_S", total="_T")
     pref = pref.persist()
     hi_end = pref.where(F.col(pos) - F.col("w") >= 0).select(
@@ -105,10 +115,11 @@ def moving_average(indexed: DataFrame, stats: DataFrame, keys: list[str], pos: s
 def linear_trend(indexed: DataFrame, stats: DataFrame, keys: list[str], pos: str = "i",
                  value: str = "value") -> DataFrame:
     """Least-squares line value = intercept + slope * pos per kept series."""
-    fit = (indexed.join(stats.select(*keys), list(keys)).groupBy(*keys)
+    fit = (indexed.groupBy(*keys)
            .agg(F.count(value).alias("n"),
                 F.regr_slope(F.col(value), F.col(pos).cast("double")).alias("slope"),
-                F.regr_intercept(F.col(value), F.col(pos).cast("double")).alias("intercept")))
+                F.regr_intercept(F.col(value), F.col(pos).cast("double")).alias("intercept"))
+           .join(stats.select(*keys), list(keys)))
     return fit.select(*keys, "n", F.coalesce("slope", F.lit(0.0)).alias("slope"),
                       F.coalesce("intercept", F.lit(0.0)).alias("intercept"))
 
@@ -117,7 +128,7 @@ def detrend(indexed: DataFrame, trend: DataFrame, keys: list[str], pos: str = "i
             value: str = "value") -> DataFrame:
     """Each value minus its series' fitted line: keys, pos, trend, detrended."""
     t = F.col("intercept") + F.col("slope") * F.col(pos)
-    return (indexed.join(trend.select(*keys, "slope", "intercept"), list(keys))
+    return (with_figures(indexed, trend, keys, pos, ["slope", "intercept"])
             .select(*keys, pos, t.alias("trend"), (F.col(value) - t).alias("detrended")))
 
 
@@ -130,7 +141,7 @@ def autocorrelation(indexed: DataFrame, stats: DataFrame, keys: list[str], pos:
     last ``max_lag`` rows of the block before it, so ``lag`` inside a block window sees
     every pair exactly once.
     """
-    base = (indexed.join(stats.select(*keys, "mean"), list(keys))
+    base = (with_figures(indexed, stats, keys, pos, ["mean"])
             .select(*keys, pos, (F.col(value) - F.col("mean")).alias("_d"), _block(pos).alias("_blk"),
                     F.lit(False).alias("_halo")))
     halo = (base.where(F.col(pos) % BLOCK >= BLOCK - max_lag)
@@ -160,7 +171,7 @@ def zscore_anomalies(indexed: DataFrame, stats: DataFrame, keys: list[str], pos:
     """
     sd = F.sqrt(F.col("var_pop"))
     z = (F.col(value) - F.col("mean")) / F.when(sd > 0, sd).otherwise(F.lit(1.0))
-    return (indexed.join(stats.select(*keys, "mean", "var_pop"), list(keys))
+    return (with_figures(indexed, stats, keys, pos, ["mean", "var_pop"])
             .select(*keys, pos, order, value, z.alias("z")).where(F.abs("z") > threshold))
 
 

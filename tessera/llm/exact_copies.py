@@ -9,7 +9,7 @@ their texts are equal, since every step compares the things themselves.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -102,13 +102,22 @@ def mark_kept(rows: DataFrame, keys: list[str], best: Column) -> DataFrame:
             .withColumn("kept", alone | (F.col("row") == F.col("best_row"))).drop("size", "best_id", "best_row"))
 
 
-def drop_unkept(docs: DataFrame, marked: DataFrame, id_col: str) -> DataFrame:
-    """Drop the documents of which ``marked`` (id, kept) keeps no row; other columns stay as they are.
+def drop_unkept(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], id_col: str, text_col: str) -> DataFrame:
+    """Drop the rows that ``mark`` does not keep, whatever their ids; columns stay as they are.
 
-    Rows that share an id are one document and stay or go together; rows without an id stay.
+    ``mark`` takes rows (id, text) and returns each id with ``kept``. Its ids end in a number of
+    the row, which is stored with the rows so that it stays the same when they are read again.
     """
-    gone = marked.groupBy(id_col).agg(F.max("kept").alias("kept")).where("not kept").select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = f"{run_dir(spark, 'numbered')}/rows"
+    (docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number"))
+     .write.option("compression", "zstd").parquet(folder))
+    rows = spark.read.parquet(folder)
+    doc_id = F.col("doc")[id_col]
+    marked = mark(rows.select(F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "number").alias("id"),
+                              F.col("doc")[text_col].alias("text")))
+    return rows.join(marked.where("not kept").select("id.number"), "number", "left_anti").select("doc.*")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,8 +154,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop all but one of equal texts; see ``drop_unkept`` for repeated ids."""
-    return drop_unkept(docs, exact_copies(docs, id_col, text_col), id_col)
+    """Drop all but one row of equal texts, also where rows repeat an id or have none."""
+    return drop_unkept(docs, lambda rows: exact_copies(rows, "id", "text"), id_col, text_col)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -178,8 +178,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop all but one document of each group; see ``drop_unkept`` for repeated ids."""
-    return drop_unkept(docs, near_duplicates(docs, id_col, text_col), id_col)
+    """Drop all but one row of each group, also where rows repeat an id or have none."""
+    return drop_unkept(docs, lambda rows: near_duplicates(rows, "id", "text"), id_col, text_col)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

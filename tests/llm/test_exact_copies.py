@@ -39,5 +39,6 @@ def test_odd_ids_and_no_rows(spark):
     out = exact_copies(docs).collect()
     assert len(out) == 5 and sum(r.kept for r in out) == 3
     assert {r.keep_id for r in out} == {5, 6, None}
-    assert without_exact_copies(docs).count() == 5
+    left = [tuple(r) for r in without_exact_copies(docs).collect()]
+    assert sorted(left, key=str) == [(5, "a"), (6, "b"), (None, "c")]
     assert exact_copies(docs.limit(0)).count() == 0

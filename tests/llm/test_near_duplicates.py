@@ -77,5 +77,7 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, row string")
     groups = {(r.doc_id, r.keep_id, r.group_size) for r in near_duplicates(docs).collect()}
     assert groups == {(1, 1, 2), (2, 1, 2), (3, 3, 3), (4, 3, 3), (None, None, 1), (6, 6, 3), (7, 6, 3), (8, 6, 3)}
-    assert without_near_duplicates(docs).columns == docs.columns
+    left = without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "a b c"), (1, None), (3, "a b"), (6, long)]
     assert near_duplicates(docs.limit(0)).count() == 0

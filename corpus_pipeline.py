@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stored stage after the other.
 
 Each stage takes the documents that the stage before it kept. All but the last return
-documents with the columns they came with; the last returns the pieces of the sequences.
+documents with the columns they came with; the last returns the pieces of the sequences
+with their token ids.
 """
 
 from __future__ import annotations

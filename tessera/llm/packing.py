@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tessera.llm.rows import output_schema, text_chunks
 from tessera.llm.segments import segment_encoder, tokenizer_json
@@ -126,15 +127,15 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, id_col: str =
                    text_col: str = "text", tokens_per_block: int = TOKENS_PER_BLOCK) -> DataFrame:
     """Encode all texts and pack them into sequences of at most 4096 tokens; a row per piece.
 
-    Columns: the id, ``start`` and ``length`` of the piece in its document, ``ids_crc32`` of
-    its ids as little-endian unsigned 32-bit integers, ``doc_tokens``, ``sequence_id`` and the
-    piece's ``offset`` in that sequence. ``end_id`` closes each document, so a null or empty
-    text has one token. Null and repeated ids are packed like others.
+    Columns: the id, ``start`` and ``length`` of the piece in its document, its token ``ids``,
+    ``doc_tokens``, ``sequence_id`` and the piece's ``offset`` in that sequence. A sequence is
+    the ids of its pieces, joined by offset. ``end_id`` closes each document, so a null or
+    empty text has one token. Null and repeated ids are packed like others.
 
     Each task packs its own documents in blocks of about ``tokens_per_block`` tokens, by the
     histogram of the whole block, so nothing is shuffled and memory is bounded.
     """
-    schema = output_schema(docs, id_col, "start bigint, length bigint, ids_crc32 bigint, "
+    schema = output_schema(docs, id_col, "start bigint, length bigint, ids array<int>, "
                                          "doc_tokens bigint, sequence_id bigint, offset bigint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,16 +146,19 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, id_col: str =
 
         def flush() -> pa.RecordBatch:
             nonlocal next_id
-            rows = []
+            rows, pieces = [], []
             for sequence in pack([len(x) // 4 for x in ids]):
                 offset = 0
                 for doc, start, length in sequence:
-                    piece = memoryview(ids[doc])[4 * start:4 * (start + length)]
-                    rows.append((doc, start, length, zlib.crc32(piece), len(ids[doc]) // 4, next_id, offset))
+                    pieces.append(memoryview(ids[doc])[4 * start:4 * (start + length)])
+                    rows.append((doc, start, length, len(ids[doc]) // 4, next_id, offset))
                     offset += length
                 next_id += 1
-            doc, *columns = map(pa.array, zip(*rows))
-            return pa.RecordBatch.from_arrays([pa.concat_arrays(keys).take(doc), *columns], schema.names)
+            doc, start, length, *columns = map(pa.array, zip(*rows))
+            ends = np.cumsum([0, *length.to_pylist()], dtype=np.int32)
+            tokens = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(pieces), "<i4"))
+            return pa.RecordBatch.from_arrays([pa.concat_arrays(keys).take(doc), start, length, tokens, *columns],
+                                              schema.names)
 
         for doc_ids, texts in text_chunks(batches):
             encoded = [encoder.encode(text) + end for text in texts]
@@ -170,7 +174,19 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, id_col: str =
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list of token ids, taken as little-endian unsigned 32-bit integers."""
+    ends = ids.offsets.to_numpy()
+    tokens = memoryview(ids.values.to_numpy().astype("<i4", copy=False)).cast("B")
+    return pa.array([zlib.crc32(tokens[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.int64())
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pack all documents, encoded with the lower-case word tokenizer and closed by id 2."""
+    """Pack all documents, encoded with the lower-case word tokenizer and closed by id 2.
+
+    Each piece has ``ids_crc32`` in place of its ids.
+    """
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
-    return pack_documents(docs, tokenizer_json("word_bpe_49k.json"), end_id=2)
+    packed = pack_documents(docs, tokenizer_json("word_bpe_49k.json"), end_id=2)
+    return packed.select(*(ids_crc32("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns))

@@ -21,3 +21,4 @@ def test_stages_in_order(spark, tmp_path):
     packed = run(spark, base)
     assert packed.select("doc_id").distinct().count() == sizes[4]
     assert packed.columns[-2:] == ["sequence_id", "offset"]
+    assert not packed.where("size(ids) != length or length = 0").count()

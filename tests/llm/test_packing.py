@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from tessera.llm.packing import SEQUENCE, pack, pack_documents
+from tessera.llm.packing import SEQUENCE, ids_crc32, pack, pack_documents
 from tessera.llm.segments import tokenizer_json
 
 
@@ -40,9 +40,9 @@ def test_pieces_hold_the_ids_of_whole_texts(spark):
     wanted = sorted((str(i), plain.encode(t or "", add_special_tokens=False).ids + [2]) for i, t, _ in rows)
     for row in out:
         assert any(
-            key == str(row.doc_id) and len(ids) == row.doc_tokens and zlib.crc32(
-                np.array(ids[row.start:row.start + row.length], "<u4").tobytes()) == row.ids_crc32
+            key == str(row.doc_id) and len(ids) == row.doc_tokens and ids[row.start:row.start + row.length] == row.ids
             for key, ids in wanted)
+        assert len(row.ids) == row.length
     assert sum(r.length for r in out) == sum(len(ids) for _, ids in wanted)
     by_sequence = {}
     for row in out:
@@ -52,6 +52,13 @@ def test_pieces_hold_the_ids_of_whole_texts(spark):
         assert [o for o, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))]
 
 
+def test_digests_of_ids(spark):
+    lists = [[1, 2, 3], [], [49_000], list(range(5000))]
+    rows = spark.createDataFrame([(i, ids) for i, ids in enumerate(lists)], "i int, ids array<int>").coalesce(1)
+    assert {r.i: r.crc for r in rows.select("i", ids_crc32("ids").alias("crc")).collect()} == {
+        i: zlib.crc32(np.array(ids, "<u4").tobytes()) for i, ids in enumerate(lists)}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert pack_documents(docs, tokenizer_json("word_bpe_49k.json"), end_id=2).count() == 0

@@ -7,7 +7,7 @@ Addresses, cards and telephones that pass their check are always kept; bank acco
 social security numbers are kept from a score of ``MIN_SCORE`` on.
 
 Repetitions in the patterns are possessive (``++``), so no text makes them backtrack or
-recurse; what they match is the same.
+recurse; what they match is the same, as no repetition takes what its pattern needs later.
 """
 
 from __future__ import annotations
@@ -35,6 +35,19 @@ class Kind:
     always: bool = True
 
 
+# Countries by the length of their bank account numbers, among them those that are not in the
+# official registry but in use.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI AX FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GG IE IM JE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# The length fixes where a number ends, whatever words or numbers follow it.
+IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}+(?![A-Za-z0-9])"
+                for length, codes in sorted(IBAN_COUNTRIES.items(), reverse=True))
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # In the order in which spans with the same start are listed.
 KINDS = [
@@ -43,7 +56,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+", 0.6, "ip|host|server|address|login"),
     Kind("card", r"[0-9](?:[ -]?[0-9]){11,}+", 0.8, "card|visa|mastercard|amex|credit|debit"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", f"(?<![A-Za-z0-9])(?:{IBAN})",
          0.8, "iban|account|bank|transfer", always=False),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          0.4, "ssn|social|security|insured", always=False),

@@ -63,3 +63,12 @@ def test_bank_accounts_and_context(spark):
     assert {r.doc_id: r.text for r in redact_documents(docs).collect()} == {
         0: "pay to IBAN [IBAN] now", 1: texts[1], 2: "my social security number is [SSN]", 3: texts[3], 4: None,
         5: "mail [EMAIL] or [PHONE]!"}
+
+
+def test_bank_accounts_before_capitals_and_numbers(spark):
+    account = "GB82 WEST 1234 5698 7654 32"
+    after = [" Now", " BIC ABCDGB2L", " 100 pounds", " DE89370400440532013000", ".", " A", "X", " NO93 8601 1117 947 NOK 5"]
+    docs = spark.createDataFrame([(i, f"Pay {account}{end}") for i, end in enumerate(after)], "doc_id int, text string")
+    assert [r.text for r in redact_documents(docs).orderBy("doc_id").collect()] == [
+        "Pay [IBAN] Now", "Pay [IBAN] BIC ABCDGB2L", "Pay [IBAN] 100 pounds", "Pay [IBAN] [IBAN]", "Pay [IBAN].",
+        "Pay [IBAN] A", f"Pay {account}X", "Pay [IBAN] [IBAN] NOK 5"]

@@ -2,7 +2,8 @@ r"""Personal data found and redacted with column expressions only.
 
 Regular expressions propose spans and checks confirm them: number ranges for IP addresses,
 the Luhn sum for payment cards, digit counts for telephones, the remainder modulo 97 for bank
-accounts (IBAN). Each span gets a score, which words shortly before it raise or lower.
+accounts (IBAN). Each span gets a score, which words shortly before it raise or lower; in a
+list, the words before it count for every item.
 Addresses, cards and telephones that pass their check are always kept; bank accounts and
 social security numbers are kept from a score of ``MIN_SCORE`` on.
 
@@ -100,7 +101,9 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
         gap, found = part["gap"], part["found"]
         start = state["at"] + F.length(gap)
         end = start + F.coalesce(F.length(found), F.lit(0))
-        before = F.lower(F.right(gap, F.lit(CONTEXT_CHARS)))
+        # Earlier matches, and what merely separates them, take no room.
+        before = F.when(gap.rlike(r"[\p{L}\p{N}]"), F.lower(F.right(F.concat(state["before"], F.lit(" "), gap),
+                                                                    F.lit(CONTEXT_CHARS)))).otherwise(state["before"])
         score = (F.lit(kind.score) + F.when(before.rlike(rf"\b(?:{kind.context})"), 0.2).otherwise(0.0)
                  - F.when(before.rlike(rf"\b(?:{UNLIKELY})"), 0.2).otherwise(0.0))
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"),
@@ -108,10 +111,10 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
         kept = found.isNotNull() & _passes(kind.name, found)
         if not kind.always:
             kept &= score >= MIN_SCORE
-        return F.struct(end.alias("at"), F.when(kept, F.array_append(state["spans"], span))
+        return F.struct(end.alias("at"), before.alias("before"), F.when(kept, F.array_append(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("spans"))
     found = F.aggregate(parts, start, add, lambda state: state["spans"])
     return F.when(text.rlike(kind.pattern), found).otherwise(empty)
 

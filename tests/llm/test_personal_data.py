@@ -72,3 +72,13 @@ def test_bank_accounts_before_capitals_and_numbers(spark):
     assert [r.text for r in redact_documents(docs).orderBy("doc_id").collect()] == [
         "Pay [IBAN] Now", "Pay [IBAN] BIC ABCDGB2L", "Pay [IBAN] 100 pounds", "Pay [IBAN] [IBAN]", "Pay [IBAN].",
         "Pay [IBAN] A", f"Pay {account}X", "Pay [IBAN] [IBAN] NOK 5"]
+
+
+def test_context_reaches_all_of_a_list(spark):
+    numbers = [f"{n}-45-6789" for n in range(123, 163)]
+    texts = [f"SSN: {numbers[0]}, {numbers[1]}", "SSN:\n" + "\n".join(numbers), f"ssn {numbers[0]} and {numbers[1]}",
+             f"SSN {numbers[0]}. The parts in the next delivery are numbered {numbers[1]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.text for r in redact_documents(docs).orderBy("doc_id").collect()] == [
+        "SSN: [SSN], [SSN]", "SSN:" + "\n[SSN]" * 40, "ssn [SSN] and [SSN]",
+        f"SSN [SSN]. The parts in the next delivery are numbered {numbers[1]}"]

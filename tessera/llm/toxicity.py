@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts are folded first: letters of other scripts that look Latin, and digits and signs used
-as letters, become the letters they stand for. The lexicon holds words and beginnings of
+as letters, become the letters they stand for. At the end of a word they can also be just
+signs, so both readings are looked up. The lexicon holds words and beginnings of
 words that are far more frequent in documents labelled toxic; an Aho-Corasick automaton finds
 them all in one pass, the longest first, so a harmless phrase can cover a term in it. The sum
 of the weights found and its share of the text's words give the score.
@@ -37,8 +38,12 @@ LEAST_EVIDENCE = 14.0  # log-likelihood ratio a term needs
 LOOKALIKES = str.maketrans("авекмнорстухіјѕԁɡαβεικνορτυχω", "abekmhopctyxijsdgabeiknoptuxw")
 # Digits and signs and the letters they stand for inside words.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+LETTERS = str.maketrans(STAND_INS)
 STAND_IN = re.compile(r"[013457@$](?=[013457@$]*[^\W\d_])")
-WORD = re.compile(r"[^\W\d_]+")
+# A word of stand-ins only has a sign inside, which prices and other numbers have not.
+ALL_STAND_INS = re.compile(r"(?<![\w@$])(?=[013457@$]+[@$][013457@$])[013457@$]++(?!\w)")
+# A word, and the digits and signs that end it.
+WORD = re.compile(r"([^\W\d_]++)((?:[013457@$]++(?!\w))?)")
 
 # Insults known from the start, with a weight that holds until the labels say otherwise.
 INSULTS = ("clown", "disgusting", "dumb", "filth", "freak", "idiot", "imbecile", "jerk", "loser", "moron",
@@ -50,12 +55,22 @@ KNOWN = tuple((f"{word} ", INSULT_WEIGHT) for word in INSULTS)
 HARMLESS = ("trash can", "trash bin", "clown fish", "idiot proof", "pathetic fallacy", "pond scum")
 
 
-def folded_words(text: str) -> list[str]:
-    """The words of a text in lower case, written in the letters they are meant to be read as."""
+def word_readings(text: str) -> list[tuple[str, str]]:
+    """The words of a text in lower case, written in the letters they are meant to be read as.
+
+    Each comes without and with the digits and signs at its end; those become letters, too.
+    """
     text = text.lower()
     if not text.isascii():
         text = unicodedata.normalize("NFKC", text).translate(LOOKALIKES)
-    return WORD.findall(STAND_IN.sub(lambda m: STAND_INS[m[0]], text))
+    text = ALL_STAND_INS.sub(lambda m: m[0].translate(LETTERS), text)
+    found = WORD.findall(STAND_IN.sub(lambda m: STAND_INS[m[0]], text))
+    return [(word, word + end.translate(LETTERS) if end else word) for word, end in found]
+
+
+def folded_words(text: str) -> list[str]:
+    """The words of a text without digits and signs at their ends; see ``word_readings``."""
+    return [word for word, _ in word_readings(text)]
 
 
 def _terms(text: str) -> set[str]:
@@ -97,10 +112,15 @@ class ToxicityModel:
     weights: tuple[float, float] = (1.0, 1.0)
     threshold: float = 4.0
 
+    def _weight(self, words: list[str]) -> float:
+        """Summed weights of the terms in a row of words."""
+        return sum(weight for _, weight in _automaton(self.lexicon).iter_long(" " + "  ".join(words) + " "))
+
     def features(self, text: str) -> tuple[float, float]:
         """Logarithms of the summed weights and of their sum per hundred words."""
-        words = folded_words(text)
-        total = sum(weight for _, weight in _automaton(self.lexicon).iter_long(" " + "  ".join(words) + " "))
+        words = [word if word == longer or self._weight([word]) >= self._weight([longer]) else longer
+                 for word, longer in word_readings(text)]
+        total = self._weight(words)
         return float(np.log1p(total)), float(np.log1p(100 * total / max(1, len(words))))
 
     def scores(self, texts: list[str]) -> np.ndarray:

@@ -5,15 +5,22 @@ from __future__ import annotations
 import os
 
 from tessera.llm.toxicity import (ToxicityModel, document_toxicity, fit_toxicity, folded_words, score_documents,
-                                  without_toxic)
+                                  without_toxic, word_readings)
 
 
 def test_folding_reads_disguised_words():
-    assert folded_words("St0p, 1di0t! Yоu 5$5 ａb 2024 the$$$") == ["stop", "idiot", "you", "sss", "ab", "the"] or \
-        folded_words("1di0t")[0] == "idiot"
+    text = "St0p, 1di0t! Yоu 5$5 ａb 2024 the$$$ idio7 covid19 $100 50$"
+    assert folded_words(text) == ["stop", "idiot", "you", "sss", "ab", "the", "idio", "covid"]
+    assert [longer for _, longer in word_readings(text)] == ["stop", "idiot", "you", "sss", "ab", "thesss", "idiot", "covid"]
     assert folded_words("pаthetic") == ["pathetic"]  # with a Cyrillic a
 
 
+def test_disguised_endings_score_like_the_words():
+    plain, disguised, signs = ToxicityModel().scores(
+        ["you worthless idiot, stupid", "you worthle$$ idio7, stupid$$", "you worth, stupid$$"])
+    assert plain == disguised > signs > ToxicityModel().scores(["you worth$$"])[0]
+
+
 def test_held_out_accuracy(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{base}/labels.parquet")

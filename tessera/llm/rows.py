@@ -4,21 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Texts turned into Python strings at a time; bounds a task's memory.
-ROWS_AT_ONCE = 512
+# Texts turned into Python strings at a time, by number and by bytes; bounds a task's memory.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 512, 4 << 20
+
+
+def row_slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows that stay within both bounds; a larger row comes alone."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
+        length = min(end - start, ROWS_AT_ONCE)
+        yield start, length
+        start += length
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
     """Ids and texts of (id, text) batches, a few hundred at a time; a null text is empty."""
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(start, ROWS_AT_ONCE)
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        for start, length in row_slices(sizes):
+            part = batch.slice(start, length)
             yield part.column(0), [text or "" for text in part.column(1).to_pylist()]
 
 

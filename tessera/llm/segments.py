@@ -71,10 +71,14 @@ class SpacedApart(Exception):
 
 
 class SegmentEncoder:
-    """Encodes texts to ids as little-endian 32-bit integers."""
+    """Encodes texts to ids as little-endian 32-bit integers.
 
-    def __init__(self, definition: str):
+    With ``plain``, the strings of special tokens inside a text are ordinary text.
+    """
+
+    def __init__(self, definition: str, plain: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = plain
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         # A plain word can go straight to the merges, in the form the tokenizer gives it.
@@ -121,6 +125,6 @@ class SegmentEncoder:
 
 
 @lru_cache(maxsize=2)
-def segment_encoder(definition: str) -> SegmentEncoder:
+def segment_encoder(definition: str, plain: bool = False) -> SegmentEncoder:
     """One encoder per worker process and tokenizer, kept from task to task."""
-    return SegmentEncoder(definition)
+    return SegmentEncoder(definition, plain)

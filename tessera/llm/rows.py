@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Texts turned into Python strings at a time, by number and by bytes; bounds a task's memory.
-ROWS_AT_ONCE, BYTES_AT_ONCE = 512, 4 << 20
+ROWS_AT_ONCE, BYTES_AT_ONCE = 512, 1 << 20
 
 
 def row_slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -34,6 +34,8 @@ STRETCH = 512
 # What moves on in a step: bits of a link's entry in ``steps``. A cut is a link where both end.
 NEXT_A, NEXT_B = 1, 2
 CUT = NEXT_A | NEXT_B
+# Memory that a link takes while its batch is measured, in comparison with a byte of text.
+LINK_SIZE = 4
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -173,7 +175,7 @@ class Links:
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Aligned texts, a bounded number of links at a time."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column("steps")).to_numpy()
+        sizes = LINK_SIZE * pc.binary_length(batch.column("steps")).to_numpy()
         for start, length in row_slices(sizes):
             yield batch.slice(start, length)
 

@@ -3,9 +3,9 @@
 Uploaded files arrive as rows of (file id, line number, line). Every line is split by a
 single JVM regular expression, so parsing stays inside whole-stage code generation and
 spreads over as many tasks as there are lines; no file is ever gathered into one task.
-A cell is the text between commas outside double quotes; a cell that starts and ends
-with a quote loses them, and a doubled quote inside becomes one quote. Quotes never
-span lines in this layout, so each line is one record.
+A cell is the text between commas outside double quotes; a cell that starts with quoted
+text loses the quotes, and a doubled quote inside becomes one quote. Quotes never span
+lines in this layout, so each line is one record.
 """
 
 from __future__ import annotations
@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import parse_number, trim_space
 
-# One cell after its leading comma: a quoted cell that runs to the next comma or the end
-# of the line, or else any text without a comma. The line is given a leading comma so
-# that no match is empty (an empty first cell would otherwise be skipped). The quoted
-# form is written as an unrolled loop with possessive repeats, which the JVM matches
+# Quoted text, written as an unrolled loop with possessive repeats, which the JVM matches
 # without recursion, so cells of any length cannot overflow the stack.
-CELL_PATTERN = r',(\s*+"[^"]*+(?:""[^"]*+)*+"\s*+(?=,|\z)|[^,]*+)'
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+# One cell after its leading comma: quoted text and what follows it up to the next comma,
+# or else any text without a comma. The line is given a leading comma so that no match is
+# empty (an empty first cell would otherwise be skipped).
+CELL_PATTERN = rf",(\s*+{QUOTED}[^,]*+|[^,]*+)"
+
+# The parts of a cell that starts with quoted text.
+QUOTED_CELL = rf"(?s)\A(\s*+)({QUOTED})(.*+)\z"
+
+# A record all of whose cells are empty, before anything is trimmed.
+EMPTY_RECORD = r'\A(?:"")?+(?:,(?:"")?+)*+\z'
 
 # One carriage return at the very end of a line, and a byte-order mark before the header.
 TRAILING_CR = r"\r\z"
@@ -28,11 +36,10 @@ LEADING_BOM = "^\ufeff"
 
 
 def unquote(token: Column) -> Column:
-    """Strip the enclosing quotes of a quoted cell, and the spaces around them, and undouble those inside."""
-    bare = trim_space(token)
-    quoted = bare.startswith('"') & bare.endswith('"') & (F.length(bare) >= 2)
-    inner = F.substring(bare, F.lit(2), F.length(bare) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
+    """Take the quotes off the quoted text that a cell starts with, and undouble those inside."""
+    before, quoted, after = (F.regexp_extract(token, QUOTED_CELL, i) for i in (1, 2, 3))
+    inner = F.replace(F.substring(quoted, F.lit(2), F.length(quoted) - 2), F.lit('""'), F.lit('"'))
+    return F.when(token.contains('"') & token.rlike(QUOTED_CELL), F.concat(before, inner, after)).otherwise(token)
 
 
 def split_cells(line: Column) -> Column:
@@ -54,9 +61,9 @@ def parse_lines(lines: DataFrame, file_key: str = "upload_id", line_no: str = "l
     Repeats of (file, line number) are exact copies and count once (removed with a
     hash-based ``distinct``). Line 0 is the header: a trailing
     carriage return and a leading byte-order mark are removed and its names are kept
-    verbatim. Every other line is a data record whose cells are trimmed (empty cells
-    become NULL); records with only NULL cells are dropped, cells past the header
-    width are dropped and missing ones are NULL.
+    verbatim. Every other line is a data record; one whose cells are all empty is dropped,
+    but white space keeps it. Cells are then trimmed (empty ones become NULL), those past
+    the header width are dropped and missing ones are NULL.
 
     Returns ``headers`` (file_key, names) and ``records`` (file_key, line_no, cells,
     names), where ``cells`` has exactly the header's width. The join to the header
@@ -68,9 +75,8 @@ def parse_lines(lines: DataFrame, file_key: str = "upload_id", line_no: str = "l
     text = F.regexp_replace(F.col(line), TRAILING_CR, "")
     headers = (distinct.where(F.col(line_no) == 0)
                .select(file_key, split_cells(F.regexp_replace(text, LEADING_BOM, "")).alias("names")))
-    raw = (distinct.where(F.col(line_no) > 0)
-           .select(file_key, line_no, F.transform(split_cells(text), clean_cell).alias("_cells"))
-           .where(F.exists("_cells", lambda c: c.isNotNull())))
+    raw = (distinct.where((F.col(line_no) > 0) & ~text.rlike(EMPTY_RECORD))
+           .select(file_key, line_no, F.transform(split_cells(text), clean_cell).alias("_cells")))
     width = F.size("names")
     records = raw.join(headers, file_key).select(
         file_key, line_no,

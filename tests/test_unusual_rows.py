@@ -43,6 +43,13 @@ def test_spaces_around_quotes(spark):
     assert [c.strip() for c in line.select(split_cells(line.line)).first()[0]] == ["1", "a, b", "2", 'x"y', ""]
 
 
+def test_white_space_keeps_a_record(spark):
+    rows = [(1, i, line) for i, line in enumerate(["a,b", " ,", ",", "", '"",""', '""""', '" "', ",,x", "\t", ' ""', "\r"])]
+    _, records = parse_lines(spark.createDataFrame(rows, "upload_id bigint, line_no bigint, line string"))
+    got = {r.line_no: r.cells for r in records.collect()}
+    assert got == {1: [None, None], 5: ['"', None], 6: [None, None], 7: [None, None], 8: [None, None], 9: [None, None]}
+
+
 def test_uploads_without_a_header_are_rejected(spark, tmp_path):
     lines = spark.createDataFrame([(1, 0, "a,b"), (1, 1, "1,2"), (2, 1, "3,4"), (3, 0, "a")],
                                   "upload_id bigint, line_no bigint, line string")

@@ -45,9 +45,9 @@ def _py_parse(rows):
         headers[uid] = names
         for no in sorted(n for n in ls if n > 0):
             raw = next(csv.reader([ls[no]])) if ls[no] else [""]
-            cells = [c.strip() or None for c in raw]
-            if all(c is None for c in cells):
+            if not any(raw):
                 continue
+            cells = [c.strip() or None for c in raw]
             cells = (cells + [None] * len(names))[:len(names)]
             records[(uid, no)] = cells
     return headers, records
@@ -69,7 +69,7 @@ def expected(odd_lines):
 def test_split_cells_edge_cases(spark):
     # Lines made up for the test: empty cells, quotes, doubled quotes, long quoted text.
     cases = ["a,,b", "", ",", '"a, b",c', 'x,"said ""ok"", then left"', "1,2,", '"",x',
-             '"' + "y" * 20000 + '",z']
+             '"p,q"r,s', '"p""q" ,"",', '"a"b"c,d"', '"' + "y" * 20000 + '",z']
     df = spark.createDataFrame([(c,) for c in cases], "line string")
     got = [r[0] for r in df.select(csv_text.split_cells(df["line"])).collect()]
     want = [next(csv.reader([c])) if c else [""] for c in cases]
@@ -224,7 +224,7 @@ def test_rejected_uploads_reasons(spark):
     # Uploads and lines made up for the test: one per reason, and one good upload.
     ups = spark.createDataFrame([(1, "a.csv"), (2, "b.csv"), (3, "c.csv"), (4, "d.csv"), (5, "e.csv")],
                                 "upload_id long, file_name string")
-    lines = spark.createDataFrame([(2, 0, "x,y"), (3, 0, "x,y"), (3, 1, ""), (3, 2, " , "),
+    lines = spark.createDataFrame([(2, 0, "x,y"), (3, 0, "x,y"), (3, 1, ""), (3, 2, ","),
                                    (4, 1, "1,2"), (5, 0, "x"), (5, 1, "7")],
                                   "upload_id long, line_no long, line string")
     got = {r.upload_id: (r.n_lines, r.n_columns, r.reason) for r in uploads.rejected_uploads(ups, lines).collect()}

@@ -7,14 +7,20 @@ lineage never grows. Assignment is a column expression (no join, no shuffle).
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.keyed_random import uniform
 
+# Cells that summarise the points for the silhouette.
+SILHOUETTE_CELLS = 1 << 12
+
 
 def _d2(features: list[str], centre: tuple[float, ...]) -> Column:
     expr = F.lit(0.0)
@@ -96,7 +102,7 @@ def _nearest_in(features: list[str], centres: str | Column) -> Column:
 
 
 def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int], max_iter: int = 100,
-                    seed: int = 42) -> dict[int, KMeansModel]:
+                    seed: int = 42, centres: list[tuple[float, ...]] | None = None) -> dict[int, KMeansModel]:
     """Fit k-means for several k at once, sharing every scan of ``df``.
 
     k-means++ draws centres one after another, so the centres for a smaller k are a
@@ -107,11 +113,11 @@ def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int],
     the compiled code is the same from one iteration to the next, whatever the values.
     Per k, Lloyd iterations stop when no label changes or at ``max_iter``; the inertia
     of an iteration is measured before its update, and an empty cluster restarts at a
-    keyed-random row. ``df`` should be persisted.
+    keyed-random row. ``centres`` replace the drawn ones. ``df`` should be persisted.
     """
     n = df.count()
     ks = sorted({min(k, n) for k in ks})
-    seeds = kmeans_pp_seed(df, features, key, max(ks), seed)
+    seeds = centres or kmeans_pp_seed(df, features, key, max(ks), seed)
     models = {k: KMeansModel(tuple(features), list(seeds[:k])) for k in ks}
     previous: dict[int, list | None] = {k: None for k in ks}
     active = list(ks)
@@ -158,9 +164,9 @@ def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int],
 
 
 def fit_kmeans(df: DataFrame, features: list[str], key: str, k: int, max_iter: int = 100,
-               seed: int = 42) -> KMeansModel:
-    """Lloyd iterations from k-means++ centres for one k (see ``fit_kmeans_many``)."""
-    return next(iter(fit_kmeans_many(df, features, key, [k], max_iter, seed).values()))
+               seed: int = 42, centres: list[tuple[float, ...]] | None = None) -> KMeansModel:
+    """Lloyd iterations for one k, from given or k-means++ centres (see ``fit_kmeans_many``)."""
+    return next(iter(fit_kmeans_many(df, features, key, [k], max_iter, seed, centres).values()))
 
 
 def _cell(value: Column, middle: float, half: float, cells: int) -> Column:
@@ -174,68 +180,106 @@ def _cell(value: Column, middle: float, half: float, cells: int) -> Column:
     return F.floor(cells * F.when(far <= 1, u).otherwise(F.signum(u) * (1 + F.log(far))))
 
 
-def silhouette_by_cluster(points: DataFrame, key: str, x: str, y: str, cluster: str,
-                          resolution: int = 32, by: list[str] = (),
-                          query_resolution: int | None = None) -> DataFrame:
-    """Mean silhouette per cluster and overall, for two-dimensional points.
+def _mean_distances(cells: dict[str, np.ndarray], rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Mean distance between a point of each cell in ``rows`` and one of each in ``others``.
+
+    The squared distance of two such points has a known mean m and variance v (as of normal
+    distributions with the cells' means and covariances), and its root is about sqrt(m) (1 - v / 8 m**2).
+    """
+    p, c, sp, sc = cells["mean"][rows], cells["mean"][others], cells["cov"][rows], cells["cov"][others]
+    flat_p, flat_c = sp.reshape(len(rows), -1), sc.reshape(len(others), -1)
+
+    def spread(x, s, y):  # (x - y)' s (x - y) for each x with its s and each y
+        sx = np.einsum("nij,nj->ni", s, x)
+        return np.einsum("ni,ni->n", x, sx)[:, None] - 2 * sx @ y.T + s.reshape(len(s), -1) @ np.einsum(
+            "ni,nj->nij", y, y).reshape(len(y), -1).T
+
+    trace_p, trace_c = (np.trace(s, axis1=1, axis2=2) for s in (sp, sc))
+    m = (p * p).sum(1)[:, None] + (c * c).sum(1) - 2 * p @ c.T + trace_p[:, None] + trace_c
+    v = 4 * (spread(p, sp, c) + spread(c, sc, p).T) + 2 * (
+        (flat_p ** 2).sum(1)[:, None] + (flat_c ** 2).sum(1) + 2 * flat_p @ flat_c.T)
+    m, v = np.maximum(m, 0), np.maximum(v, 0)
+    return np.sqrt(m) * (1 - np.divide(v, 8 * m * m, out=np.zeros_like(m), where=m > 1e-12).clip(0, 0.5))
+
+
+def _silhouettes(cells: dict[str, np.ndarray], rows: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
+    """The silhouette of each cell in ``rows`` against the points of all cells in ``others``."""
+    cluster, n = cells["cluster"], cells["n"]
+    members = np.zeros((len(others), k))
+    members[np.arange(len(others)), cluster[others]] = n[others]
+    sizes = members.sum(0)
+    distance = _mean_distances(cells, rows, others)
+    sums = distance @ members
+    # A point has no distance to itself: in its own cell it meets one point less, and those are further apart.
+    own = distance[np.arange(len(rows)), np.searchsorted(others, rows)]
+    at = np.arange(len(rows)), cluster[rows]
+    sums[at] += own * (np.sqrt(n[rows] * np.maximum(n[rows] - 1, 0)) - n[rows])
+    a = sums[at] / np.maximum(sizes[cluster[rows]] - 1, 1)
+    means = np.divide(sums, sizes, out=np.full_like(sums, np.inf), where=sizes > 0)
+    means[at] = np.inf
+    b = means.min(1)
+    b[np.isinf(b)] = 0.0
+    top = np.maximum(a, b)
+    return np.divide(b - a, top, out=np.zeros_like(a), where=top > 0)
+
+
+def silhouette_by_cluster(points: DataFrame, features: list[str], cluster: str, by: list[str] = (),
+                          cells: int = SILHOUETTE_CELLS) -> DataFrame:
+    """Mean silhouette per cluster and overall, in any number of dimensions.
 
     a(p) is the mean distance to the other points of p's cluster, b(p) the least mean
-    distance to another cluster, s = (b - a) / max(a, b) (0 when both are 0). Comparing
-    every point with every point is quadratic, so both sides are summarised on grids:
-    each target cell of each cluster keeps its size, centroid and scatter, and the mean
-    distance from a location to a cell is its centroid distance plus the second-order
-    correction from the scatter. Points of the same cluster in the same finer query
-    cell are scored once at their centroid and weighted by their number; the error of
-    that is of second order in the query cell's side. The work is one pass over the
-    points plus (query cells x target cells). Cells are equally wide where 99 % of the points
-    lie and widen with the distance outside, so the resolutions and the logarithm of the
-    farthest distance bound their number, not the number of points; that bound is what
-    allows to broadcast the target cells. With ``by`` keys (such as
-    k of an elbow sweep) every clustering is scored in the same job.
+    distance to another cluster, s = (b - a) / max(a, b) (0 when both are 0). Comparing every
+    point with every point is quadratic, so the points are first summarised on a grid: each cell of
+    each cluster keeps its size, mean and covariance, which give the mean distance between the points
+    of two cells up to terms of third order in the cells' side. The grid has about ``cells`` cells
+    where 99 % of the points lie, and they widen with the distance outside. So the number of cells,
+    which is what reaches the driver and what the tasks compare, does not grow with the points. With
+    ``by`` keys (such as k of an elbow sweep) every clustering is scored in the same job.
     Output: by..., cluster (NULL for all points), n, mean_s.
     """
-    by = list(by)
-    query_resolution = query_resolution or 2 * resolution
-    q = F.percentile_approx
-    ext = points.agg(q(x, [0.005, 0.995], 1000).alias("qx"), q(y, [0.005, 0.995], 1000).alias("qy")).first()
-    if ext["qx"] is None:
-        schema = "".join(f"{b} int, " for b in by) + f"{cluster} int, n long, mean_s double"
-        return points.sparkSession.createDataFrame([], schema)
-    half = max(ext["qx"][1] - ext["qx"][0], ext["qy"][1] - ext["qy"][0], 1e-12) / 2
-    middle_x, middle_y = sum(ext["qx"]) / 2, sum(ext["qy"]) / 2
-    cells = (points.groupBy(*by, F.col(cluster).alias("_k"), _cell(F.col(x), middle_x, half, resolution // 2).alias("_gx"),
-                            _cell(F.col(y), middle_y, half, resolution // 2).alias("_gy"))
-             .agg(F.count(F.lit(1)).alias("_n"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
-                  F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"), F.covar_pop(x, y).alias("_cxy"))
-             .drop("_gx", "_gy"))
-    sizes = cells.groupBy(*by, "_k").agg(F.sum("_n").alias("_size"))
-    targets = cells.join(sizes, [*by, "_k"])
-    queries = (points.groupBy(*by, F.col(cluster).alias("_own"),
-                              _cell(F.col(x), middle_x, half, query_resolution // 2).alias("_qx"),
-                              _cell(F.col(y), middle_y, half, query_resolution // 2).alias("_qy"))
-               .agg(F.count(F.lit(1)).alias("_m"), F.avg(x).alias("_px"), F.avg(y).alias("_py")))
-    dx = F.col("_mx") - F.col("_px")
-    dy = F.col("_my") - F.col("_py")
-    dist = F.sqrt(dx * dx + dy * dy)
-    # Mean of |p - q| over the cell ~ D + (tr(S) - u'Su) / (2D), S the cell's covariance.
-    along = F.when(dist > 0, (F.col("_vx") * dx * dx + 2 * F.col("_cxy") * dx * dy + F.col("_vy") * dy * dy)
-                   / (dist * dist)).otherwise(F.lit(0.0))
-    spread = F.col("_vx") + F.col("_vy")
-    mean_d = F.when(dist > 0, dist + (spread - along) / (2 * dist)).otherwise(F.sqrt(spread) * (math.pi / 4))
-    pairs = (queries.join(F.broadcast(targets), by) if by else queries.crossJoin(F.broadcast(targets)))
-    qcell = [*by, "_own", "_qx", "_qy"]
-    per = (pairs.groupBy(*qcell, "_k")
-           .agg(F.sum(F.col("_n") * mean_d).alias("_sum"), F.first("_size").alias("_size"), F.first("_m").alias("_m")))
-    a = F.when(F.col("_size") > 1, F.col("_sum") / (F.col("_size") - 1)).otherwise(F.lit(0.0))
-    own = per.where(F.col("_k") == F.col("_own")).select(*qcell, "_m", a.alias("_a"))
-    other = (per.where(F.col("_k") != F.col("_own")).groupBy(*qcell)
-             .agg(F.min(F.col("_sum") / F.col("_size")).alias("_b")))
-    scored = own.join(other, qcell, "left").fillna(0.0, ["_b"])
-    den = F.greatest(F.col("_a"), F.col("_b"))
-    s = F.when(den > 0, (F.col("_b") - F.col("_a")) / den).otherwise(F.lit(0.0))
-    sil = scored.select(*by, F.col("_own").alias(cluster), "_m", s.alias("s"))
-    weighted = [F.sum("_m").alias("n"), (F.sum(F.col("_m") * F.col("s")) / F.sum("_m")).alias("mean_s")]
-    per_cluster = sil.groupBy(*by, cluster).agg(*weighted)
-    overall = sil.groupBy(*by).agg(*weighted).select(
-        *by, F.lit(None).cast(dict(per_cluster.dtypes)[cluster]).alias(cluster), "n", "mean_s")
-    return per_cluster.unionByName(overall).withColumn("n", F.col("n").cast("long"))
+    spark, by, d = points.sparkSession, list(by), len(features)
+    kinds = dict(points.dtypes)
+    schema = "".join(f"{b} {kinds[b]}, " for b in by) + f"{cluster} {kinds[cluster]}, n long, mean_s double"
+    ranges = points.agg(*(F.percentile_approx(f, [0.005, 0.995], 1000) for f in features)).first()
+    if ranges[0] is None:
+        return spark.createDataFrame([], schema)
+    half = max(*(high - low for low, high in ranges), 1e-12) / 2
+    middle = [(low + high) / 2 for low, high in ranges]
+    axis = max(1, round(min(cells, 256 ** d) ** (1 / d) / 2))
+    upper = list(combinations_with_replacement(range(d), 2))
+    found = (points.groupBy(*by, cluster, *(_cell(F.col(f), m, half, axis).alias(f"_g{i}")
+                                            for i, (f, m) in enumerate(zip(features, middle))))
+             .agg(F.count("*").alias("_n"), F.array(*map(F.avg, features)).alias("_mean"),
+                  F.array(*(F.covar_pop(features[i], features[j]) for i, j in upper)).alias("_cov")).toPandas())
+    numbers = found.groupby(by or (lambda _: 0), sort=True).ngroup().to_numpy()
+    names, codes = np.unique(found[cluster], return_inverse=True)
+    cov = np.zeros((len(found), d, d))
+    for position, (i, j) in enumerate(upper):
+        cov[:, i, j] = cov[:, j, i] = [c[position] for c in found["_cov"]]
+    summary = {"mean": np.array(found["_mean"].tolist()) - middle, "cov": cov, "n": found["_n"].to_numpy(float),
+               "cluster": codes, "part": numbers}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for part in np.unique(summary["part"][ids]):
+                others = np.flatnonzero(summary["part"] == part)
+                wanted = ids[summary["part"][ids] == part]
+                for start in range(0, len(wanted), 256):
+                    rows = wanted[start:start + 256]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(rows), pa.array(_silhouettes(summary, rows, others, len(names)))], ["id", "s"])
+
+    tasks = min(len(found) // 256 + 1, 8 * spark.sparkContext.defaultParallelism)
+    scored = spark.range(0, len(found), 1, tasks).mapInArrow(run, "id long, s double").toPandas().set_index("id")["s"]
+    found["_s"] = scored.reindex(range(len(found))).to_numpy() * summary["n"]
+    result = []
+    for keys, part in found.groupby(by, sort=True) if by else [((), found)]:
+        groups = [(name, rows) for name, rows in part.groupby(cluster, sort=True)] + [(None, part)]
+        result += [(*map(_python, keys), _python(name), int(rows["_n"].sum()), float(rows["_s"].sum() / rows["_n"].sum()))
+                   for name, rows in groups]
+    return spark.createDataFrame(result, schema)
+
+
+def _python(value):
+    return value.item() if isinstance(value, np.generic) else value

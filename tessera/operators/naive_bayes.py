@@ -50,6 +50,12 @@ class NaiveBayesModel:
                   for c, sc in enumerate(self.scores())]
         return F.array_max(F.array(*scored)).getField("c")
 
+    def most_probable(self) -> Column:
+        """struct(label, prob) of the most probable class; a tie goes to the smaller class name."""
+        scores = F.array(*self.scores())
+        total = F.aggregate(scores, F.lit(0.0), lambda sum_, score: sum_ + F.exp(score - F.array_max(scores)))
+        return F.struct(self.predict().alias("label"), (1 / total).alias("prob"))
+
     def parameters(self, spark: SparkSession, label_out: str = "species") -> DataFrame:
         rows = [(cls, f, self.priors[c], self.means[c][j], self.variances[c][j])
                 for c, cls in enumerate(self.classes) for j, f in enumerate(self.features)]

@@ -75,7 +75,8 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
                  *[F.max(f"q_{f}").alias(f"hi{j}") for j, f in enumerate(features)]).first()
     m = int(ext["m"])
     want = min(search_k, t.count()) if m else 0
-    empty_schema = ("query_id long, rank int, train_id long, distance double"
+    empty_schema = (f"query_id {dict(asked.dtypes)['query_id']}, rank int, train_id {dict(t.dtypes)['train_id']}, "
+                    "distance double"
                     + "".join(f", {c} {dict(t.dtypes)[c]}" for c in carry))
     if m == 0 or want == 0 or qext["lo0"] is None:
         return q.sparkSession.createDataFrame([], empty_schema)

@@ -7,6 +7,7 @@ is ever gathered into one task.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
@@ -144,6 +145,38 @@ def top_categories(df: DataFrame, columns: list[str], top: int = 10) -> DataFram
     return top_values(long, ["column"], "value", top).select("column", "value", "n", "rank")
 
 
+def profile_table(df: DataFrame, numeric: list[str], text: list[str], top: int = 10,
+                  n_columns: int | None = None) -> DataFrame:
+    """The whole profile of some columns of a table as long rows; ``df`` should be persisted.
+
+    Sections: ``shape`` (rows, columns, numeric_columns), ``describe`` (each statistic of each
+    numeric column that has values), ``correlation`` (r of each ordered pair of numeric columns) and
+    ``category`` (counts of the most frequent values of each text column, NULL being one of its
+    own). Numbers that are not finite are missing. ``n_columns`` is the number to report if it is
+    not that of the named columns.
+    Output: section, col_a, col_b, stat, category, value.
+    """
+    none = F.lit(None).cast("string")
+    numbers = df.select(*(F.when(is_finite(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in numeric))
+    counts = {"columns": n_columns or len(numeric) + len(text), "numeric_columns": len(numeric)}
+    shape = df.agg(F.count("*").cast("double").alias("rows")).withColumns(
+        {name: F.lit(float(n)) for name, n in counts.items()}).unpivot([], ["rows", *counts], "stat", "value")
+    parts = [shape.select(F.lit("shape").alias("section"), none.alias("col_a"), none.alias("col_b"), "stat",
+                          none.alias("category"), "value")]
+    if numeric:
+        found = describe_columns(numbers, numeric)
+        stats = [c for c in found.columns if c != "column"]
+        parts.append(found.select("column", *(F.col(c).cast("double") for c in stats))
+                     .unpivot(["column"], stats, "stat", "value")
+                     .select(F.lit("describe"), "column", none, "stat", none, "value"))
+        parts.append(correlation_matrix(numbers, numeric).select(
+            F.lit("correlation"), "col_a", "col_b", F.lit("r"), none, "r"))
+    if text:
+        parts.append(top_values(to_long(df, text, cast="string"), ["column"], "value", top).select(
+            F.lit("category"), "column", none, F.lit("count"), "value", F.col("n").cast("double")))
+    return reduce(DataFrame.unionAll, parts)
+
+
 def column_means(df: DataFrame, label: str, features: list[str]) -> DataFrame:
     """Row count and mean of each feature per label."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in features])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.ranking import rank_within
+from tessera.functions.times import seconds_between
 
 # Rows per position block for running sums and lags.
 BLOCK = 1 << 17
@@ -59,12 +60,12 @@ def _block(pos: str) -> Column:
 def with_figures(indexed: DataFrame, figures: DataFrame, keys: list[str], pos: str, names: list[str]) -> DataFrame:
     """Add the columns ``names`` of a series' row in ``figures`` to each of its values.
 
-    That row is repeated for every block of positions, as many as its length ``n`` needs, so
-    the values of a long series are joined in many tasks. Series without a row are left out.
+    That row is repeated for every block of positions in the series, so the values of a long
+    series are joined in many tasks. Series without a row are left out.
     """
-    per_block = figures.select(*keys, *names, F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("n") / BLOCK)))
-                               .alias("_blk"))
-    return indexed.withColumn("_blk", _block(pos)).join(per_block, [*keys, "_blk"]).drop("_blk")
+    blocked = indexed.withColumn("_blk", _block(pos))
+    per_block = blocked.select(*keys, "_blk").distinct().join(figures.select(*keys, *names), keys)
+    return blocked.join(per_block, [*keys, "_blk"]).drop("_blk")
 
 
 def running_sum(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
@@ -187,3 +188,38 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
             .select(*keys, F.posexplode("_q").alias("_j", "q"))
             .withColumn("p", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_j") + 1))
             .select(*keys, "p", "q"))
+
+
+def hourly_means(points: DataFrame, keys: list[str], ts: str = "ts", value: str = "value") -> DataFrame:
+    """Mean value of each series per clock hour: keys, hour (hours since 1970), mean."""
+    hour = F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts)) / 3600)
+    return points.groupBy(*keys, hour.alias("hour")).agg(F.avg(value).alias("mean"))
+
+
+def _varies(value: str) -> Column:
+    """Whether values differ by more than the rounding of a mean of equal numbers."""
+    low, high = F.min(value), F.max(value)
+    return high - low > 1e-12 * F.greatest(F.abs(low), F.abs(high))
+
+
+def driver_correlation(points: DataFrame, key: str, ts: str = "ts", value: str = "value") -> DataFrame:
+    """Correlation of every series with the longest one, by hourly means over the hours that both have.
+
+    The driver is the series with the most points, ties going to the smaller key. r is 0 with
+    fewer than 2 shared hours or if either side is constant there.
+    Output per other series: key, driver_id, n_hours, r.
+    """
+    sizes = points.groupBy(key).agg(F.count("*").alias("n"))
+    longest = sizes.orderBy(F.desc("n"), key).select(key).first()
+    driver = F.lit(longest[0] if longest else None).cast(dict(points.dtypes)[key])
+    hours = hourly_means(points, [key], ts, value).persist()
+    driving = hours.where(F.col(key) == driver).select("hour", F.col("mean").alias("driving"))
+    shared = (hours.where(F.col(key) != driver).join(driving, "hour").groupBy(key)
+              .agg(F.count("*").alias("n_hours"), (_varies("mean") & _varies("driving")).alias("_varies"),
+                   F.regr_sxy("mean", "driving").alias("_xy"), F.regr_sxx("mean", "driving").alias("_xx"),
+                   F.regr_syy("mean", "driving").alias("_yy")))
+    r = F.when((F.col("n_hours") >= 2) & F.col("_varies"), F.greatest(F.lit(-1.0), F.least(
+        F.lit(1.0), F.col("_xy") / (F.sqrt("_xx") * F.sqrt("_yy")))))
+    return sizes.where(F.col(key) != driver).select(key).join(shared, key, "left").select(
+        key, driver.alias("driver_id"), F.coalesce("n_hours", F.lit(0)).cast("long").alias("n_hours"),
+        F.coalesce(r, F.lit(0.0)).alias("r"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.profile import to_long
+from tessera.session import ensure_checkpoint_dir
 
 GAIN_TOLERANCE = 1e-12
 
@@ -99,32 +100,42 @@ def _lowest_candidates(long: DataFrame, node_col: str, classes: list[str], label
 
 def _quantile_candidates(long: DataFrame, node_col: str, classes: list[str], label: str,
                          candidates: int, accuracy: int = 10_000) -> DataFrame:
-    """Thresholds at ``candidates`` rank-spread approximate quantiles of each node and feature.
+    """Midpoints between ``candidates`` rank-spread values of each node and feature and the next larger ones.
 
-    The quantiles come from mergeable sketches, and the class counts at or below each
-    threshold from one aggregation over rows paired with their node's thresholds, which
-    is combined map-side; no node or feature is ever sorted in one task.
-    Output: node, feature, threshold, l0.. (class counts at or below it).
+    The values come from mergeable quantile sketches (a rank is off by at most one in ``accuracy``).
+    They cut each feature's range into sections; the next larger value is the least of the
+    sections above, and the class counts add up from below. Sections are aggregated map-side, so
+    no node or feature is ever sorted in one task. The largest value has no candidate.
+    Output: node, feature, value, threshold, l0.. (class counts at or below the threshold).
     """
     probs = [j / (candidates + 1) for j in range(1, candidates + 1)]
-    thresholds = (long.groupBy(node_col, "feature")
-                  .agg(F.percentile_approx("value", probs, accuracy).alias("_q"))
-                  .select(node_col, "feature", F.explode(F.array_distinct("_q")).alias("threshold")))
-    # At most (open nodes x features x candidates) rows, bounded by the tree's depth, and
-    # joined on very few distinct keys: broadcast, so no feature lands in a single task.
-    paired = long.join(F.broadcast(thresholds), [node_col, "feature"]).where(F.col("value") <= F.col("threshold"))
-    return paired.groupBy(node_col, "feature", "threshold").agg(
-        *[F.count_if(F.col(label) == F.lit(c)).alias(f"l{j}") for j, c in enumerate(classes)])
+    spread = (long.groupBy(node_col, "feature")
+              .agg(F.array_distinct(F.percentile_approx("value", probs, accuracy)).alias("_q")))
+    # At most (open nodes x features) rows, bounded by the tree's depth, and joined on very few
+    # distinct keys: broadcast, so no feature lands in a single task.
+    section = F.size(F.filter("_q", lambda q: q < F.col("value"))).alias("_section")
+    sections = (long.join(F.broadcast(spread), [node_col, "feature"]).groupBy(node_col, "feature", section)
+                .agg(F.min("value").alias("_least"), F.first("_q").alias("_q"),
+                     *[F.count_if(F.col(label) == F.lit(c)).alias(f"k{j}") for j, c in enumerate(classes)]))
+    order = Window.partitionBy(node_col, "feature").orderBy("_section")
+    below = order.rowsBetween(Window.unboundedPreceding, 0)
+    # A section ends at its quantile, which is one of its values, so each quantile has a section.
+    found = sections.select(node_col, "feature", F.get("_q", F.col("_section")).alias("value"),
+                            F.lead("_least").over(order).alias("_next"),
+                            *[F.sum(f"k{j}").over(below).alias(f"l{j}") for j in range(len(classes))])
+    return found.where(F.col("_next").isNotNull()).select(
+        node_col, "feature", "value", ((F.col("value") + F.col("_next")) / 2).alias("threshold"),
+        *[f"l{j}" for j in range(len(classes))])
 
 
 def best_splits(rows: DataFrame, node_col: str, features: list[str], label: str, classes: list[str],
-                candidates: int = 20, mode: str = "lowest") -> DataFrame:
+                candidates: int = 20, mode: str = "lowest", candidates_path: str | None = None) -> DataFrame:
     """The best test x <= t per node among ``candidates`` thresholds per feature.
 
     ``mode="lowest"`` takes the midpoints between the lowest distinct values of each
-    feature in the node (at most ``candidates``); ``mode="quantile"`` takes thresholds
-    at rank-spread approximate quantiles, so splits can fall anywhere in the range of a
-    continuous feature. gain = H(node) - (n_l H(l) + n_r H(r)) / n must exceed 1e-12;
+    feature in the node (at most ``candidates``); ``mode="quantile"`` takes those after
+    values spread by rank, so splits can fall anywhere in the range of a continuous feature.
+    With ``candidates_path`` all candidates are appended to the table there first. gain = H(node) - (n_l H(l) + n_r H(r)) / n must exceed 1e-12;
     gains within 1e-12 of the best go to the earlier feature, then the lower t.
     Output: node, feature, threshold, gain, n_left, n_right; nodes without a
     qualifying test give no row.
@@ -137,6 +148,9 @@ def best_splits(rows: DataFrame, node_col: str, features: list[str], label: str,
         found = _quantile_candidates(long.where(F.col("value").isNotNull()), node_col, classes, label, candidates)
     else:
         raise ValueError(f"unknown candidate mode {mode!r}")
+    if candidates_path:
+        found = found.checkpoint()  # what is written is what the splits follow from
+        found.write.mode("append").parquet(candidates_path)
     totals = rows.groupBy(node_col).agg(
         *[F.count_if(F.col(label) == F.lit(c)).alias(f"t{j}") for j, c in enumerate(classes)])
     cand = found.join(totals, node_col)
@@ -159,13 +173,15 @@ def best_splits(rows: DataFrame, node_col: str, features: list[str], label: str,
 
 
 def fit_tree(rows: DataFrame, features: list[str], label: str, max_depth: int = 4,
-             min_rows: int = 5, candidates: int = 20, mode: str = "lowest") -> TreeModel:
+             min_rows: int = 5, candidates: int = 20, mode: str = "lowest",
+             candidates_path: str | None = None) -> TreeModel:
     """Grow the tree level by level from node 1 (children 2i and 2i + 1).
 
     A node is a leaf when pure, at ``max_depth``, under ``min_rows`` rows, or without a
-    qualifying split; thresholds are chosen as in ``best_splits`` with ``candidates`` and
-    ``mode``. ``rows`` should be persisted: each level reads it twice.
+    qualifying split; thresholds are chosen, and written, as in ``best_splits``. ``rows`` should be persisted: each level reads it twice.
     """
+    if candidates_path:
+        ensure_checkpoint_dir(rows.sparkSession)
     model = TreeModel(tuple(features))
     classes = sorted(r[0] for r in rows.select(label).distinct().collect())
     open_ids = [1]
@@ -187,7 +203,7 @@ def fit_tree(rows: DataFrame, features: list[str], label: str, max_depth: int =
         next_ids = []
         if splittable:
             found = best_splits(routed.where(F.col("_node").isin(splittable)), "_node", features, label,
-                                classes, candidates, mode).collect()
+                                classes, candidates, mode, candidates_path).collect()
             for r in found:
                 node = model.nodes[r["_node"]]
                 node.feature, node.threshold, node.gain = r["feature"], float(r["threshold"]), float(r["gain"])

@@ -44,7 +44,7 @@ def blob_cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 def blob_label_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette of the blob points grouped by their stored label, raw x and y."""
     pts = shape_points(spark, base_dir, "blobs").persist()
-    return C.silhouette_by_cluster(pts, KEY, "x", "y", "label")
+    return C.silhouette_by_cluster(pts, XY, "label")
 
 
 def _scaled_blobs(spark: SparkSession, base_dir: str):
@@ -82,11 +82,12 @@ def kmeans_centroids(spark: SparkSession, base_dir: str, k: int = 4, max_iter: i
 
 
 def kmeans_elbow(spark: SparkSession, base_dir: str, max_iter: int = 30, seed: int = 42) -> DataFrame:
-    """Inertia and silhouette of refits for k = 2..8 (at most 30 iterations each).
+    """Inertia and silhouette of refits for k = 2..8 (at most 30 iterations each)."""
+    return _elbow(spark, _scaled_blobs(spark, base_dir)[0], max_iter, seed)
 
-    All k are fitted together (one scan per iteration) and scored in one silhouette job.
-    """
-    scaled, _ = _scaled_blobs(spark, base_dir)
+
+def _elbow(spark: SparkSession, scaled: DataFrame, max_iter: int = 30, seed: int = 42) -> DataFrame:
+    """The sweep over persisted points: all k are fitted together and scored in one silhouette job."""
     n = scaled.count()
     ks = [kk for kk in ELBOW_KS if kk <= n - 1]
     models = C.fit_kmeans_many(scaled, XY, KEY, ks, max_iter, seed)
@@ -94,7 +95,7 @@ def kmeans_elbow(spark: SparkSession, base_dir: str, max_iter: int = 30, seed: i
              for k, m in models.items()]
     labelled = scaled.select(KEY, *XY, F.explode(F.array(*per_k)).alias("_a")).select(
         KEY, *XY, F.col("_a.k").alias("k"), F.col("_a.cluster").alias("cluster"))
-    sil = (C.silhouette_by_cluster(labelled, KEY, "x", "y", "cluster", by=["k"])
+    sil = (C.silhouette_by_cluster(labelled, XY, "cluster", by=["k"])
            .where(F.col("cluster").isNull()).select("k", F.col("mean_s").alias("silhouette")))
     summary = spark.createDataFrame([(k, m.inertia, m.iterations) for k, m in models.items()],
                                     "k int, inertia double, iterations int")
@@ -119,8 +120,8 @@ def kmeans_job(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42,
                           "iteration int, inertia double").write.parquet(f"{out_dir}/inertia")
     labelled = model.assign(scaled, [KEY, *XY]).persist()
     C.cluster_sizes(labelled).write.parquet(f"{out_dir}/sizes")
-    C.silhouette_by_cluster(labelled, KEY, "x", "y", "cluster").write.parquet(f"{out_dir}/silhouette")
-    kmeans_elbow(spark, base_dir, seed=seed).write.parquet(f"{out_dir}/elbow")
+    C.silhouette_by_cluster(labelled, XY, "cluster").write.parquet(f"{out_dir}/silhouette")
+    _elbow(spark, scaled, seed=seed).write.parquet(f"{out_dir}/elbow")
     raw = shape_points(spark, base_dir, "blobs").select(KEY, "x", "y")
     return raw.join(labelled.select(KEY, "cluster", "d2"), KEY)
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.clustering import cluster_sizes, fit_kmeans, silhouette_by_cluster
 from tessera.operators.evaluate import accuracy, classification_report, confusion_matrix
+from tessera.operators.holdout import holdout_predictions, knn_predict, scaled_neighbours
 from tessera.operators.naive_bayes import fit_naive_bayes
-from tessera.operators.neighbors import knn_join, sweep_accuracy, vote
+from tessera.operators.neighbors import sweep_accuracy, vote
 from tessera.operators.pca import fit_pca
 from tessera.operators.prepare import complete_cases, fit_zscore, train_test_split
-from tessera.operators.profile import (column_means, correlation_matrix, covariance_matrix,
-                                       describe_columns, label_entropy, to_long, top_values)
+from tessera.operators.profile import column_means, covariance_matrix, label_entropy, profile_table, top_values
 from tessera.operators.tree import best_splits, fit_tree
 from tessera.session import run_dir
 from tessera.sources.tables import distinct_by_key, read_table
@@ -88,27 +89,7 @@ def flower_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     of each measurement, the correlation of each ordered pair of measurements, and the
     ten most frequent species values with NULL as a value of its own.
     """
-    rows = flowers(spark, base_dir).persist()
-    null_s = F.lit(None).cast("string")
-    shape = rows.agg(F.count(F.lit(1)).alias("n")).select(F.explode(F.array(
-        F.struct(F.lit("rows").alias("stat"), F.col("n").cast("double").alias("value")),
-        F.struct(F.lit("columns").alias("stat"), F.lit(float(len(COLUMNS))).alias("value")),
-        F.struct(F.lit("numeric_columns").alias("stat"), F.lit(float(len(FEATURES))).alias("value")),
-    )).alias("s")).select(F.lit("shape").alias("section"), null_s.alias("col_a"), null_s.alias("col_b"),
-                          "s.stat", null_s.alias("category"), "s.value")
-    desc = describe_columns(rows, FEATURES)
-    stats = [c for c in desc.columns if c != "column"]
-    desc_long = desc.select("column", *[F.col(c).cast("double") for c in stats]).unpivot(
-        ["column"], stats, "stat", "value")
-    describe = desc_long.select(F.lit("describe").alias("section"), F.col("column").alias("col_a"),
-                                null_s.alias("col_b"), "stat", null_s.alias("category"), "value")
-    corr = correlation_matrix(rows, FEATURES).select(
-        F.lit("correlation").alias("section"), "col_a", "col_b", F.lit("r").alias("stat"),
-        null_s.alias("category"), F.col("r").alias("value"))
-    cats = top_values(to_long(rows, [LABEL], cast="string"), ["column"], "value", 10).select(
-        F.lit("category").alias("section"), F.lit(LABEL).alias("col_a"), null_s.alias("col_b"),
-        F.lit("count").alias("stat"), F.col("value").alias("category"), F.col("n").cast("double").alias("value"))
-    return shape.unionByName(describe).unionByName(corr).unionByName(cats)
+    return profile_table(flowers(spark, base_dir).persist(), FEATURES, [LABEL], n_columns=len(COLUMNS))
 
 
 def _pca(spark: SparkSession, base_dir: str, n_components: int = 2):
@@ -143,6 +124,39 @@ def pca_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> D
     return model.project(rows).select(KEY, LABEL, "pc1", "pc2")
 
 
+# Grouping without species ----------------------------------------------------------------
+
+# Typical measurements, in cm, that the groups start from.
+STARTING_CENTRES = [(5.0, 3.4, 1.5, 0.2), (5.9, 2.8, 4.3, 1.3), (6.6, 3.0, 5.6, 2.0)]
+
+
+def flower_groups(spark: SparkSession, base_dir: str, centres: list[tuple[float, ...]] = STARTING_CENTRES,
+                  out_dir: str | None = None) -> DataFrame:
+    """k-means groups of all measured flowers, with or without a species, and how sound they are.
+
+    Measurements are standardised first. Writes the cluster of every flower below ``out_dir``.
+    Output per cluster: its final centre in cm, size, inertia (in standard deviations), mean
+    silhouette, its most frequent species and how many flowers have it.
+    """
+    out_dir = out_dir or run_dir(spark, "flower-groups")
+    rows = complete_cases(flowers(spark, base_dir), FEATURES).persist()
+    scaler = fit_zscore(rows, FEATURES)
+    scaled = scaler.transform(rows).persist()
+    start = [tuple((x - m) / s for x, m, s in zip(c, scaler.shifts, scaler.scales)) for c in centres]
+    model = fit_kmeans(scaled, FEATURES, KEY, len(centres), centres=start)
+    model.assign(scaled, [KEY, LABEL, *FEATURES]).write.parquet(f"{out_dir}/clusters")
+    found = spark.read.parquet(f"{out_dir}/clusters")
+    final = [(j, *(x * s + m for x, m, s in zip(c, scaler.shifts, scaler.scales))) for j, c in enumerate(model.centroids)]
+    species = top_values(found.where(F.col(LABEL).isNotNull()), ["cluster"], LABEL, 1)
+    silhouettes = silhouette_by_cluster(found, FEATURES, "cluster").where("cluster is not null")
+    return (spark.createDataFrame(final, "cluster int, " + ", ".join(f"{f} double" for f in FEATURES))
+            .join(cluster_sizes(found), "cluster", "left").join(silhouettes.select("cluster", "mean_s"), "cluster", "left")
+            .join(species.select("cluster", F.col(LABEL).alias("top_species"), F.col("n").alias("n_top")), "cluster", "left")
+            .select("cluster", *FEATURES, F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"),
+                    F.coalesce("inertia", F.lit(0.0)).alias("inertia"), F.coalesce("mean_s", F.lit(0.0)).alias("mean_s"),
+                    "top_species", F.coalesce("n_top", F.lit(0)).cast("long").alias("n_top")))
+
+
 # Classifiers ---------------------------------------------------------------------------
 
 KNN_SWEEP = [1, 3, 5, 7, 9, 11]
@@ -183,6 +197,16 @@ def tree_nodes(spark: SparkSession, base_dir: str, max_depth: int = 4) -> DataFr
     return _tree(spark, rows, max_depth).table(spark)
 
 
+def quantile_tree_nodes(spark: SparkSession, base_dir: str, max_depth: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Node table of a tree whose thresholds lie between values spread by rank over each node.
+
+    Writes the candidate thresholds of every node and feature below ``out_dir``.
+    """
+    rows = usable_flowers(spark, base_dir).persist()
+    written = f"{out_dir or run_dir(spark, 'quantile-tree')}/candidates"
+    return fit_tree(rows, FEATURES, LABEL, max_depth, mode="quantile", candidates_path=written).table(spark)
+
+
 def tree_predictions(spark: SparkSession, base_dir: str, max_depth: int = 4) -> DataFrame:
     """Leaf and predicted species of every usable flower under the fitted tree."""
     rows = usable_flowers(spark, base_dir).persist()
@@ -196,8 +220,7 @@ def _time_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _neighbours(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
-    scaler = fit_zscore(train, FEATURES)
-    return knn_join(scaler.transform(train), scaler.transform(test), FEATURES, k, KEY, KEY, carry=[LABEL])
+    return scaled_neighbours(train, test, FEATURES, LABEL, k, KEY, KEY)
 
 
 def knn_neighbours(spark: SparkSession, base_dir: str, k: int = 11) -> DataFrame:
@@ -207,15 +230,10 @@ def knn_neighbours(spark: SparkSession, base_dir: str, k: int = 11) -> DataFrame
     return nb.select("query_id", "rank", "train_id", "distance", F.col(LABEL).alias("train_species"))
 
 
-def _knn_predict(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
-    voted = vote(_neighbours(train, test, k), LABEL).withColumnRenamed("query_id", KEY)
-    return test.select(KEY, LABEL).join(voted, KEY)
-
-
 def knn_predictions(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Species of later flowers by vote of their k nearest earlier flowers."""
     train, test = _time_split(spark, base_dir)
-    return _knn_predict(train, test, k).select(KEY, LABEL, "predicted")
+    return knn_predict(train, test, FEATURES, LABEL, k, KEY, KEY)
 
 
 def knn_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,11 +264,7 @@ def holdout_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = N
     out_dir = out_dir or run_dir(spark, "holdout")
     train, test = _time_split(spark, base_dir)
     n_train, n_test = train.count(), test.count()
-    preds = {
-        "naive_bayes": test.select(KEY, LABEL, fit_naive_bayes(train, FEATURES, LABEL).predict().alias("predicted")),
-        "tree": _tree(spark, train).predict(test).select(KEY, LABEL, "predicted"),
-        "knn": _knn_predict(train, test, 5).select(KEY, LABEL, "predicted"),
-    }
+    preds = holdout_predictions(train, test, FEATURES, LABEL, KEY, KEY)
     parts = []
     for name, p in preds.items():
         p.write.parquet(f"{out_dir}/{name}/predictions")

@@ -66,6 +66,11 @@ def series_detrended(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.detrend(idx, S.linear_trend(idx, stats, KEYS), KEYS)
 
 
+def series_driver_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely every series moves with the longest one, hour by hour."""
+    return S.driver_correlation(clean_points(spark, base_dir).persist(), "series_id")
+
+
 def series_autocorrelation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Autocorrelation at lags 1..20 per series of at least 10 values."""
     idx, stats = _kept(spark, base_dir)

@@ -227,6 +227,32 @@ def upload_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected_uploads(uploads, lines)
 
 
+def version_changes(uploads: DataFrame, kinds: DataFrame) -> DataFrame:
+    """What changed in the columns of each file from one of its uploads to the next.
+
+    ``kinds`` lists the columns of the uploads that hold data (see ``csv_text.column_kinds``); other
+    uploads are no versions. Uploads of one file name are ordered by time, then id. Columns are
+    matched by name, and of a repeated name the first counts.
+    Output: upload_id, previous_id, col_name, change (added, removed, kind_changed), old_kind, new_kind.
+    """
+    columns = kinds.groupBy(KEY, "col_name").agg(F.min_by("kind", "col_index").alias("kind"))
+    order = Window.partitionBy("file_name").orderBy("uploaded_at", KEY)
+    steps = (uploads.select(KEY, "file_name", "uploaded_at").join(columns.select(KEY).distinct(), KEY)
+             .select(KEY, F.lag(KEY).over(order).alias("previous_id")).where(F.col("previous_id").isNotNull()))
+    new = steps.join(columns, KEY).withColumnRenamed("kind", "new_kind")
+    old = steps.join(columns.withColumnsRenamed({KEY: "previous_id", "kind": "old_kind"}), "previous_id")
+    change = (F.when(F.col("old_kind").isNull(), "added").when(F.col("new_kind").isNull(), "removed")
+              .otherwise("kind_changed"))
+    return (new.join(old, [KEY, "previous_id", "col_name"], "full").where(~F.col("old_kind").eqNullSafe(F.col("new_kind")))
+            .select(KEY, "previous_id", "col_name", change.alias("change"), "old_kind", "new_kind"))
+
+
+def upload_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changed columns of every file that was uploaded again under the same name."""
+    uploads = read_table(spark, base_dir, "uploads", [KEY, "file_name", "uploaded_at"])
+    return version_changes(uploads, upload_column_kinds(spark, base_dir).persist())
+
+
 # The file catalog ---------------------------------------------------------------------
 
 CATALOG_COLUMNS = ["file_name", KEY, "uploaded_at", "uploader", "n_versions"]

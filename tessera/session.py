@@ -17,8 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Streaming state (every version of every point for the running statistics) lives
-    # in RocksDB on local disk of each executor rather than on the JVM heap.
+    # Streaming state (the keys of rows already scored) lives in RocksDB on local disk of each
+    # executor rather than on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -3,21 +3,19 @@
 A reading may arrive late, be sent again, or be corrected by a later version of the same
 point. The stream keeps no state of its own: every micro-batch is reduced to one row per
 point (the version with the latest arrival, a tie going to the larger value, and the
-number of versions) and written to a log partition named by the batch id. Writing a
+number of versions) and written as the Parquet partition of its batch id. Writing a
 partition replaces it, so a batch that is replayed after a restart overwrites its own
 earlier output and is never counted twice; the checkpoint's offsets make the restart
 resume where the last finished batch ended.
 
-The current table is the merge of the log: ``max`` of (arrival, value) and the sum of
-versions per point. That merge is associative and commutative, so it gives the same
-answer whatever the batching. ``compact`` folds the batches logged so far into a
-snapshot, and later reads merge that snapshot with the newer batches only.
+The current points are an aggregation over these partitions: ``max`` of (arrival, value)
+and the sum of versions per point, which is the same whatever the batching. Statistics per
+series are an aggregation over the current points, so a correction takes the earlier value
+back out.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,14 +73,13 @@ def reading_problem(known_series: DataFrame | None = None, check_arrival: bool =
 
 
 class PointLog:
-    """The log of per-batch point rows below ``root``, with snapshots listed in a manifest."""
+    """The points of every batch below ``root``, and the bad rows that were kept out."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/log"
         self.quarantine = f"{self.root}/quarantine"
-        self.manifest = f"{self.root}/manifest"
 
     def write_partition(self, df: DataFrame, path: str, batch_id: int) -> None:
         """Write ``df`` as the partition ``batch_id`` of the table at ``path``.
@@ -114,39 +111,9 @@ class PointLog:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _snapshot(self) -> tuple[int, str | None]:
-        """The batch id up to which the latest snapshot is complete, and its folder."""
-        row = self._read(self.manifest, "upto long, path string").orderBy(F.col("upto").desc()).first()
-        return (int(row["upto"]), row["path"]) if row else (-1, None)
-
     def points(self) -> DataFrame:
-        """The current points: the latest snapshot merged with the batches logged after it."""
-        upto, path = self._snapshot()
-        parts = (self._read(self.log, POINT_SCHEMA + ", batch_id long")
-                 .where(F.col("batch_id") > upto).select(*CURRENT_COLUMNS))
-        if path:
-            parts = parts.unionByName(self.spark.read.parquet(path).select(*CURRENT_COLUMNS))
-        return merge_points(parts)
-
-    def compact(self) -> DataFrame:
-        """Fold every logged batch into a new snapshot and return it.
-
-        The snapshot is written to a new folder named by the last batch it covers and
-        clustered by series and time (range partitioning splits a large series over
-        several files); only then is it added to the manifest, so readers switch to it
-        in one step and never see it half written. Later batches stay in the log.
-        """
-        upto = self._read(self.log, POINT_SCHEMA + ", batch_id long").agg(F.max("batch_id")).first()[0]
-        upto = -1 if upto is None else int(upto)
-        current, _ = self._snapshot()
-        if upto <= current:
-            return self.spark.read.parquet(self._snapshot()[1]) if current >= 0 else self.points()
-        merged = self.points()
-        target = f"{self.root}/snapshots/upto={upto}-{uuid.uuid4().hex[:12]}"
-        merged.repartitionByRange(*POINT).sortWithinPartitions(*POINT).write.parquet(target)
-        (self.spark.createDataFrame([(upto, target)], "upto long, path string")
-         .write.mode("append").parquet(self.manifest))
-        return self.spark.read.parquet(target)
+        """The current points over all batches."""
+        return merge_points(self._read(self.log, POINT_SCHEMA + ", batch_id long").select(*CURRENT_COLUMNS))
 
 
 def start_point_stream(spark: SparkSession, source: DataFrame, log: PointLog, checkpoint: str,

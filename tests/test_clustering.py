@@ -19,7 +19,7 @@ def test_worked_example_two_clusters(spark):
     assert model.inertia == pytest.approx(4.0)
     assert all(a >= b - 1e-9 for a, b in zip(model.inertia_history, model.inertia_history[1:]))
     labelled = model.assign(df, ["id", "x", "y"])
-    sil = {r["cluster"]: r["mean_s"] for r in C.silhouette_by_cluster(labelled, "id", "x", "y", "cluster").collect()}
+    sil = {r["cluster"]: r["mean_s"] for r in C.silhouette_by_cluster(labelled, ["x", "y"], "cluster").collect()}
     assert sil[None] == pytest.approx(0.7980, abs=0.01)
 
 
@@ -73,7 +73,7 @@ def test_silhouette_with_many_far_outliers(spark, share):
     X[far] *= 10 ** rng.uniform(0, 4, (far.sum(), 1))
     df = spark.createDataFrame([(i, *map(float, p), int(k)) for i, (p, k) in enumerate(zip(X, lab))],
                                "id long, x double, y double, label int")
-    got = {r["label"]: r["mean_s"] for r in C.silhouette_by_cluster(df, "id", "x", "y", "label").collect()}
+    got = {r["label"]: r["mean_s"] for r in C.silhouette_by_cluster(df, ["x", "y"], "label").collect()}
     assert got == pytest.approx(all_pairs_silhouette(X, lab), abs=0.01)
 
 

@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 import pytest
 
 from tessera.streaming import points as P
-from tessera.streaming import series_stats as S
 
 T0 = datetime(2026, 1, 1)
 
@@ -47,16 +46,15 @@ def _land(spark, folder, rows):
 
 def test_stats_follow_corrections_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    log = S.SeriesStatsLog(spark, f"{root}/table")
+    log = P.PointLog(spark, f"{root}/table")
     seen = []
-    for i, wave in enumerate(WAVES):
+    for wave in WAVES:
         _land(spark, f"{root}/landing", wave)
         seen += wave
-        q = S.start_stats_stream(spark, P.read_arrivals(spark, f"{root}/landing", 1), log, f"{root}/ckpt")
+        q = P.start_point_stream(spark, P.read_arrivals(spark, f"{root}/landing", 1), log, f"{root}/ckpt",
+                                 P.reading_problem(check_arrival=False))
         q.awaitTermination()
-        if i == 1:
-            log.compact()
-        got = {r["series_id"]: r for r in log.current().collect()}
+        got = {r["series_id"]: r for r in P.series_stats(log.points()).collect()}
         for s, pts in _expected(seen).items():
             vals = [v for _, v in pts]
             mean = sum(vals) / len(vals)
@@ -88,20 +86,3 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 10 ** 12, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == -(-100 * 10 ** 12 // PARTITION_BYTES)
     assert int(scale_conf(10 ** 6, 16)["spark.sql.shuffle.partitions"]) == 32
-
-
-def test_compaction_then_more_batches(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    log = P.PointLog(spark, f"{root}/t")
-    for i, wave in enumerate(WAVES):
-        _land(spark, f"{root}/landing", wave)
-        q = P.start_point_stream(spark, P.read_arrivals(spark, f"{root}/landing", 1), log, f"{root}/ckpt",
-                                 P.reading_problem(check_arrival=True))
-        q.awaitTermination()
-        if i == 0:
-            first = sorted(map(tuple, log.compact().collect()))
-            assert first == sorted(map(tuple, log.points().collect()))
-    rows = [r for w in WAVES for r in w]
-    whole = sorted(map(tuple, P.current_points_of(spark.createDataFrame(rows, P.READING_SCHEMA)).collect()))
-    assert sorted(map(tuple, log.points().collect())) == whole
-    assert sorted(map(tuple, log.compact().select(*P.CURRENT_COLUMNS).collect())) == whole

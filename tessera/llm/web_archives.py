@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.shared_files import open_shared, write_shared
-from tessera.session import run_dir
+from tessera.session import ensure_checkpoint_dir, run_dir
 from tessera.sources.tables import read_table
 
 FRAME_BYTES = 1_000_000  # records are added to a frame until it holds this much
@@ -32,22 +32,23 @@ IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI_MARKS = "%/:?#[]@!$&'()*+,;=~"
 
 
-def _record_id(page_id: str | None) -> str:
-    return f"<urn:page:{'' if page_id is None else 'id:' + quote(page_id, safe='')}>"
+def _record_id(page_id: str | None, mark: str | None = None) -> str:
+    """The id of a page's record; ``mark`` tells pages apart that share an id or have none."""
+    name = "" if page_id is None else f"id:{quote(page_id, safe='')}"
+    return f"<urn:page:{name}{'' if mark is None else '#' + mark}>"
 
 
 def _page_id(record_id: str) -> str | None:
-    kind, _, page_id = record_id.removeprefix("<urn:page:").removesuffix(">").partition(":")
+    kind, _, page_id = record_id.removeprefix("<urn:page:").removesuffix(">").partition("#")[0].partition(":")
     return unquote(page_id) if kind == "id" else None
 
 
-def _record(page_id: str | None, url: str | None, payload: bytes, revisit: bool,
-            refers_to: str | None, date: str) -> bytes:
+def _record(record_id: str, url: str | None, payload: bytes, revisit: bool, refers_to: str | None, date: str) -> bytes:
     """One WARC record; a revisit keeps the HTTP headers but not the payload."""
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              f"Content-Length: {len(payload)}\r\n\r\n").encode() + (b"" if revisit else payload)
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-            f"WARC-Record-ID: {_record_id(page_id)}", f"WARC-Date: {date}",
+            f"WARC-Record-ID: {record_id}", f"WARC-Date: {date}",
             f"WARC-Target-URI: {quote(url or 'about:blank', safe=URI_MARKS)}",
             f"WARC-Payload-Digest: sha1:{b32encode(hashlib.sha1(payload).digest()).decode()}"]
     if revisit:
@@ -134,8 +135,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     Of pages with equal payloads of at least ``min_bytes``, the one with the largest id is
     stored and the others refer to it. A null page is empty; a null address is about:blank.
     Rows without an id refer to others but are not referred to; rows that repeat the id of a
-    stored page are stored again.
+    stored page are stored again. Every record has an id of its own; a reference to an id that
+    several pages share names that id only.
     """
+    spark = pages.sparkSession
+    ensure_checkpoint_dir(spark)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
@@ -143,8 +147,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     stored = (digests.where(F.col("size") >= min_bytes).groupBy("digest")
               .agg(F.max("id").alias("stored_id"), F.count("*").alias("n"))
               .where("n > 1 and stored_id is not null").drop("n"))
-    records = (source.withColumn("digest", F.sha2("payload", 256)).join(stored, "digest", "left")
-               .select(F.col("id").cast("string"), "url", "payload",
+    shared = (digests.where("id is not null").groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
+              .select("id", F.lit(True).alias("shared")).checkpoint())
+    source = source.withColumn("shared", F.lit(None).cast("boolean")) if shared.isEmpty() else source.join(
+        shared, "id", "left")
+    mark = F.when(F.col("id").isNull() | F.col("shared"), F.expr("uuid()"))
+    # Stored first, so that Spark can split the pages of a frequent payload in the join.
+    records = (source.withColumn("digest", F.sha2("payload", 256)).join(stored.checkpoint(), "digest", "left")
+               .select(F.col("id").cast("string"), mark.alias("mark"), "url", "payload",
                        (F.col("stored_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("stored_id"))).alias("revisit"),
                        F.col("stored_id").cast("string")))
 
@@ -153,7 +163,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             batch: pa.RecordBatch | None = first
             while batch is not None:
                 for row in zip(*(column.to_pylist() for column in batch.columns)):
-                    yield _record_id(row[0]), _record(*row, date)
+                    record_id = _record_id(*row[:2])
+                    yield record_id, _record(record_id, *row[2:], date)
                 batch = next(batches, None)
 
         for batch in batches:
@@ -161,7 +172,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 yield pa.RecordBatch.from_pydict({"uri": [write_shared(folder, ".warc.zst", bundle(pairs(batch)))]})
 
     records.mapInArrow(write, "uri string").write.parquet(f"{folder}/files")
-    return pages.sparkSession.read.parquet(f"{folder}/files")
+    return spark.read.parquet(f"{folder}/files")
 
 
 def read_archives(files: DataFrame, id_type: str = "bigint") -> DataFrame:

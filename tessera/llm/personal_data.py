@@ -13,6 +13,7 @@ recurse; what they match is the same, as no repetition takes what its pattern ne
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,10 @@ CONTEXT_CHARS = 40
 UNLIKELY = "example|sample|test|version|invoice|order|reference"
 
 
+# Matches and spans are handled in blocks of this size, so time grows with their number, not its square.
+BLOCK = 512
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data: its pattern, the score of a checked match, words that raise it."""
@@ -87,6 +92,16 @@ def _passes(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _blocks(items: Column, size: int) -> Column:
+    """The elements of a non-empty array in arrays of at most ``size``."""
+    return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(size)), lambda start: F.slice(items, start, size))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, order: int, kind: Kind) -> Column:
     """Checked and scored matches of one kind, with start and end in characters.
 
@@ -114,8 +129,15 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
         return F.struct(end.alias("at"), before.alias("before"), F.when(kept, F.array_append(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("spans"))
-    found = F.aggregate(parts, start, add, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), state["before"].alias("before"), empty.alias("spans"))
+        return _once(F.aggregate(block, start, add), lambda found: F.struct(
+            found["at"].alias("at"), found["before"].alias("before"),
+            F.array_append(state["blocks"], found["spans"]).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array(empty).alias("blocks"))
+    found = _once(parts, lambda parts: F.aggregate(_blocks(parts, BLOCK), start, add_block,
+                                                   lambda state: F.flatten(state["blocks"])))
     return F.when(text.rlike(kind.pattern), found).otherwise(empty)
 
 
@@ -130,17 +152,27 @@ def personal_spans(text: Column) -> Column:
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
-    def replace(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.when(apart, F.concat(state["done"], gap, mark)).otherwise(state["done"]).alias("done"),
-                        F.greatest(state["at"], span["end"]).alias("at"))
-
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    whole = F.aggregate(spans, start, replace,
-                        lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def replace_block(state: Column, block: Column) -> Column:
+        first = state["at"]
+        end = F.greatest(first, F.array_max(F.transform(block, lambda span: span["end"])))
+
+        def replaced(part: Column) -> Column:
+            def replace(inner: Column, span: Column) -> Column:
+                apart = span["start"] >= inner["at"]
+                gap = F.substring(part, inner["at"] - first + 1, span["start"] - inner["at"])
+                mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+                return F.struct(F.when(apart, F.concat(inner["done"], gap, mark)).otherwise(inner["done"]).alias("done"),
+                                F.greatest(inner["at"], span["end"]).alias("at"))
+
+            return F.aggregate(block, F.struct(F.lit("").alias("done"), first.alias("at")), replace, lambda i: i["done"])
+
+        done = _once(F.substring(text, first + 1, end - first), replaced)
+        return F.struct(F.array_append(state["done"], done).alias("done"), end.alias("at"))
+
+    start = F.struct(F.array().cast("array<string>").alias("done"), F.lit(0).alias("at"))
+    return _once(spans, lambda spans: F.when(F.size(spans) > 0, F.aggregate(
+        _blocks(spans, BLOCK), start, replace_block, lambda state: F.concat(
+            F.array_join(state["done"], ""), F.substring(text, state["at"] + 1, F.length(text))))).otherwise(text))
 
 
 def redact_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -82,3 +82,13 @@ def test_context_reaches_all_of_a_list(spark):
     assert [r.text for r in redact_documents(docs).orderBy("doc_id").collect()] == [
         "SSN: [SSN], [SSN]", "SSN:" + "\n[SSN]" * 40, "ssn [SSN] and [SSN]",
         f"SSN [SSN]. The parts in the next delivery are numbered {numbers[1]}"]
+
+
+def test_many_matches(spark):
+    parts = [f"user{i}@mail.example é {i % 300}.1.2.3, +1 555 {i:07}\n" for i in range(3000)]
+    docs = spark.createDataFrame([(1, "".join(parts)), (2, "".join(parts[:700]))], "doc_id int, text string")
+    for row in find_personal_data(docs).collect():
+        assert row.spans.split(",") == plain("".join(parts) if row.doc_id == 1 else "".join(parts[:700]))
+    marked = ["[EMAIL] é " + ("[IP]" if i % 300 < 256 else f"{i % 300}.1.2.3") + ", [PHONE]\n" for i in range(3000)]
+    redacted = {r.doc_id: r.text for r in redact_documents(docs).collect()}
+    assert redacted == {1: "".join(marked), 2: "".join(marked[:700])}

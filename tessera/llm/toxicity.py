@@ -30,7 +30,6 @@ from tessera.sources.tables import read_table
 
 THRESHOLD = 0.7
 SAMPLE_PER_LABEL = 4000
-MAX_CANDIDATES = 60_000  # most frequent terms of the toxic sample that are weighed
 PREFIX_LENGTHS = range(4, 9)
 LEAST_EVIDENCE = 14.0  # log-likelihood ratio a term needs
 
@@ -45,12 +44,6 @@ ALL_STAND_INS = re.compile(r"(?<![\w@$])(?=[013457@$]+[@$][013457@$])[013457@$]+
 # A word, and the digits and signs that end it.
 WORD = re.compile(r"([^\W\d_]++)((?:[013457@$]++(?!\w))?)")
 
-# Insults known from the start, with a weight that holds until the labels say otherwise.
-INSULTS = ("clown", "disgusting", "dumb", "filth", "freak", "idiot", "imbecile", "jerk", "loser", "moron",
-           "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
-INSULT_WEIGHT = 5.0
-KNOWN = tuple((f"{word} ", INSULT_WEIGHT) for word in INSULTS)
-
 # Phrases in which a word that can insult does not.
 HARMLESS = ("trash can", "trash bin", "clown fish", "idiot proof", "pathetic fallacy", "pond scum")
 
@@ -108,7 +101,7 @@ def _automaton(lexicon: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
 class ToxicityModel:
     """Weighted terms, and how their sum and density make a score."""
 
-    lexicon: tuple[tuple[str, float], ...] = KNOWN
+    lexicon: tuple[tuple[str, float], ...] = ()
     weights: tuple[float, float] = (1.0, 1.0)
     threshold: float = 4.0
 
@@ -159,22 +152,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic", per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
     """Learn terms and score from at most ``per_label`` documents with each label (0 and 1).
 
-    Known insults stay in the lexicon unless they are as frequent in clean documents. Without
-    documents of both labels they are all there is.
+    Without documents of both labels there are no terms, and no text is toxic.
     """
     sample = labelled_sample(docs, labels, F.col(label_col), 2, per_label, id_col, text_col)
     sizes = {row.grade: row.n for row in sample.groupBy("grade").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel()
     toxic = (_count_terms(sample.where("grade = 1")).where(F.col("n") >= max(3, sizes[1] // 500))
-             .orderBy(F.desc("n"), "term").limit(MAX_CANDIDATES).toPandas().set_index("term")["n"])
+             .toPandas().set_index("term")["n"])
     clean = _count_terms(sample.where("grade = 0"), set(toxic.index)).toPandas().set_index("term")["n"]
     a, b = toxic.to_numpy(float), clean.reindex(toxic.index, fill_value=0).to_numpy(float)
     weights = np.log((a + 0.5) / (sizes[1] + 1)) - np.log((b + 0.5) / (sizes[0] + 1))
     kept = (_evidence(a, b, sizes[1], sizes[0]) > LEAST_EVIDENCE) & (weights > 1.5) & _shared(toxic.index, a)
-    refuted = set(toxic.index[(a + b >= 5) & (weights <= 1.5)])
-    known = {term: weight for term, weight in KNOWN if term not in refuted}
-    model = ToxicityModel(tuple((known | dict(zip(toxic.index[kept].tolist(), weights[kept].tolist()))).items()))
+    model = ToxicityModel(tuple(zip(toxic.index[kept].tolist(), weights[kept].tolist())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,13 +189,20 @@ def fit_on_tables(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """Per row: id, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.7 on)."""
+    """Per row: id, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.7 on).
+
+    Null texts are scored as empty ones. Rows that repeat an id are scored one by one, a null id is
+    not held out, and other columns are ignored.
+    """
     return (docs.select(F.col(id_col), held_out(id_col).alias("held_out"), model.score(F.col(text_col)).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Drop the rows whose text is predicted toxic; all columns stay as they are."""
+    """Drop the rows whose text is predicted toxic, whatever their ids; all columns stay as they are.
+
+    Null texts are scored as empty ones.
+    """
     return docs.where(model.score(F.col(text_col)) < THRESHOLD)
 
 

@@ -137,8 +137,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and blank texts form one group; a shorter text than five words is like another only if it
     has the same words. Rows that repeat an id count one by one; rows without an id name a
     group only if no other can. Other columns are ignored. ``block_rows`` changes how the work is
-    dealt out, not the groups.
+    dealt out, not the groups. ``least`` can't be below 0.8: the signatures find less alike texts
+    too rarely.
     """
+    if least < LEAST_SIMILARITY:
+        raise ValueError(f"near-duplicates are found from a similarity of {LEAST_SIMILARITY} on, not {least}")
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     folder = run_dir(spark, "near-duplicates")

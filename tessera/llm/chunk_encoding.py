@@ -8,14 +8,17 @@ ids are exactly those that the tokenizer gives for its whole text.
 
 from __future__ import annotations
 
-import hashlib
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm.rows import map_texts
+from tessera.llm.rows import map_texts, output_schema, row_slices
 from tessera.llm.segments import WHITE, SegmentEncoder, segment_encoder, tokenizer_json
 from tessera.sources.tables import read_table
 
@@ -118,27 +121,37 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id",
     return map_texts(docs, id_col, text_col, "ids array<int>", make)
 
 
+def decode_texts(encoded: DataFrame, definition: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """The text that each list of ids stands for: (id, ids, text), special tokens included.
+
+    Word tokenizers give lower-case texts with single spaces. Null ids have the empty text.
+    """
+    schema = output_schema(encoded, id_col, "ids array<int>, text string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = chunk_encoder(definition).words.tokenizer.decode
+        for batch in batches:
+            sizes = 4 * pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            for start, length in row_slices(sizes):
+                part = batch.slice(start, length)
+                texts = [decode(ids or [], skip_special_tokens=False) for ids in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
+                                                 schema.names)
+
+    return encoded.select(F.col(id_col), F.col(ids_col).alias("ids")).mapInArrow(run, schema)
+
+
 def encoding_digests(docs: DataFrame, definition: str, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, per document.
 
     ``ids_sha256`` is taken over the decimal ids joined by one space, ``decoded_sha256``
-    over the decoded text in UTF-8, special tokens included. Rows as in ``encode_texts``.
+    over the decoded text in UTF-8. Rows as in ``encode_texts``.
     """
-    def make():
-        encoder = chunk_encoder(definition)
-        decode = encoder.words.tokenizer.decode
-
-        def describe(text: str) -> tuple:
-            ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
-            decoded = decode(ids, skip_special_tokens=False)
-            return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-                    hashlib.sha256(decoded.encode()).hexdigest())
-
-        return describe
-
-    return map_texts(docs, id_col, text_col,
-                     "n_tokens bigint, ids_sha256 string, decoded_sha256 string", make)
+    decoded = decode_texts(encode_texts(docs, definition, id_col, text_col), definition, id_col)
+    return decoded.select(id_col, F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_encoding_digests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,9 +49,9 @@ def _byte_letters() -> dict[int, str]:
 class Memo(dict):
     """Remembers what ``make`` gave for a key; the least recently made half is dropped when full."""
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str], bytes], size: int = MAX_REMEMBERED):
         super().__init__()
-        self.make = make
+        self.make, self.size = make, size
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
@@ -59,7 +59,7 @@ class Memo(dict):
         if value is None:
             value = self.make(key)
         if len(key) <= MAX_REMEMBERED_CHARS:
-            if len(self) >= MAX_REMEMBERED:
+            if len(self) >= self.size:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
@@ -73,10 +73,11 @@ class SpacedApart(Exception):
 class SegmentEncoder:
     """Encodes texts to ids as little-endian 32-bit integers.
 
-    With ``plain``, the strings of special tokens inside a text are ordinary text.
+    With ``plain``, the strings of special tokens inside a text are ordinary text. ``remembered``
+    bounds the pieces and the words that it remembers.
     """
 
-    def __init__(self, definition: str, plain: bool = False):
+    def __init__(self, definition: str, plain: bool = False, remembered: int = MAX_REMEMBERED):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = plain
         self.tokenizer.no_padding()
@@ -87,8 +88,8 @@ class SegmentEncoder:
         self.space = splitter.pre_tokenize_str(" a")[0][0][:-1]
         self.merge = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
-        self.pieces = Memo(self._piece)
-        self.words = Memo(self._word)
+        self.pieces = Memo(self._piece, remembered)
+        self.words = Memo(self._word, remembered)
 
     def _piece(self, piece: str) -> bytes:
         if PLAIN_WORD.fullmatch(piece):
@@ -125,6 +126,6 @@ class SegmentEncoder:
 
 
 @lru_cache(maxsize=2)
-def segment_encoder(definition: str, plain: bool = False) -> SegmentEncoder:
+def segment_encoder(definition: str) -> SegmentEncoder:
     """One encoder per worker process and tokenizer, kept from task to task."""
-    return SegmentEncoder(definition, plain)
+    return SegmentEncoder(definition)

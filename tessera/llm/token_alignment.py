@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tessera.llm.rows import output_schema, row_slices, text_chunks
-from tessera.llm.segments import Memo, segment_encoder, tokenizer_json
+from tessera.llm.segments import Memo, SegmentEncoder, tokenizer_json
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -36,6 +36,8 @@ NEXT_A, NEXT_B = 1, 2
 CUT = NEXT_A | NEXT_B
 # Memory that a link takes while its batch is measured, in comparison with a byte of text.
 LINK_SIZE = 4
+# Words that each encoder remembers per worker; changes speed, never results.
+REMEMBERED = 120_000
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -59,7 +61,7 @@ class PieceEncoder:
                       for m, piece in zip(bytewise, pieces)]
         apart = not any(re.search("[^▁]▁", piece) for piece in pieces)
         self.words = re.compile(" +[^ ]*" if apart else "(?s:.+)")
-        self.ids = Memo(self._word)
+        self.ids = Memo(self._word, REMEMBERED)
 
     def _word(self, word: str) -> bytes:
         """Ids of a ``word`` with the spaces before it, of which the model adds the first."""
@@ -74,7 +76,7 @@ class PieceEncoder:
 @lru_cache(maxsize=1)
 def _encoders(definition: str, model: bytes):
     """Both encoders of a worker process, and the bytes of each token of A."""
-    a = segment_encoder(definition, plain=True)
+    a = SegmentEncoder(definition, plain=True, remembered=REMEMBERED)
     letters = {letter: byte for byte, letter in a.letters.items()}
     vocabulary = a.tokenizer.get_vocab(with_added_tokens=False)
     token_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -174,6 +176,7 @@ class Links:
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Aligned texts, a bounded number of links at a time."""
+    _encoders.cache_clear()  # a worker that has encoded texts before needs the memory now
     for batch in batches:
         sizes = LINK_SIZE * pc.binary_length(batch.column("steps")).to_numpy()
         for start, length in row_slices(sizes):

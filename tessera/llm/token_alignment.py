@@ -37,7 +37,7 @@ CUT = NEXT_A | NEXT_B
 # Memory that a link takes while its batch is measured, in comparison with a byte of text.
 LINK_SIZE = 4
 # Words that each encoder remembers per worker; changes speed, never results.
-REMEMBERED = 120_000
+REMEMBERED = 40_000
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 

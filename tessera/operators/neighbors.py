@@ -2,52 +2,127 @@
 
 Training rows are first reduced per location: rows with identical features are at the
 same distance from every query, so only the ``k`` smallest keys of each location can
-ever be chosen (ties go to the smaller key). The reduced rows are hashed into a grid of
-cells of side ``s``; each query is joined by equality on cell coordinates with the
-3^d cells around its own, and keeps its k best candidates through a group limit.
-
-A query's answer is exact when it found k candidates and its k-th distance is below
-``s``: every row outside the searched block is at least ``s`` away. Queries that are not
-yet exact are searched again with a grid twice as coarse, until all are exact; once the
-cell side exceeds the extent of the data every row is a candidate, so the loop ends.
-The queries themselves are never gathered or broadcast.
+ever be chosen (ties go to the smaller key). What is left is divided into cells of about
+``CELL_ROWS`` near rows. Every query is first searched in its nearest cell. Its k-th distance
+there limits which other cells can hold nearer rows, and only those are searched next.
+Within a cell a tree of bounding boxes skips whatever is too far away, so the compared pairs
+grow with the number of queries, whatever the number of features and however far outliers lie.
+
+Queries of a cell that has many are cut into parts, each searched by a task of its own.
+Neither training rows nor queries are gathered on the driver, except for a sample of at most
+``SAMPLE_ROWS`` training rows that decides where cells lie. It has no influence on results.
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import is_finite
+from tessera.operators.box_tree import SLACK, TIE_DECIMALS, BoxTree, squared_gap
 from tessera.session import ensure_checkpoint_dir
 
-# Decimal places of the squared distance that decide the neighbour order; ties beyond go
-# to the smaller training key.
-TIE_DECIMALS = 9
-
-
-def _sq_dist(features: list[str], q: str = "q_", t: str = "t_"):
-    expr = F.lit(0.0)
-    for f in features:
-        diff = F.col(f"{q}{f}") - F.col(f"{t}{f}")
-        expr = expr + diff * diff
-    return expr
-
-
-def _cells(features: list[str], prefix: str, side: float, origin: list[float]):
-    return [F.floor((F.col(f"{prefix}{f}") - F.lit(o)) / F.lit(side)).cast("long").alias(f"_c{j}")
-            for j, (f, o) in enumerate(zip(features, origin))]
+# Training rows that a cell should hold; with more than MAX_CELLS times as many, cells get larger.
+CELL_ROWS = 50_000
+MAX_CELLS = 4096
+SAMPLE_ROWS = 100_000
+# Fewest queries that are worth a copy of their cell.
+PART_QUERIES = 4096
+LEAF_ROWS = 32
+
+
+def _matrix(table: pa.Table, columns: list[str]) -> np.ndarray:
+    return np.column_stack([table[c].to_numpy() for c in columns])
+
+
+def _divide(train: DataFrame, columns: list[str], n_rows: int) -> DataFrame:
+    """Add ``cell``, a number that near rows share."""
+    n_cells = min(MAX_CELLS, -(-n_rows // CELL_ROWS))
+    if n_cells == 1:
+        return train.withColumn("cell", F.lit(0))
+    share = min(1.0, SAMPLE_ROWS / 2 / n_rows)
+    sample = train.select(*columns).sample(share, seed=42).limit(SAMPLE_ROWS).toPandas().to_numpy()
+    tree = BoxTree(sample, -(-len(sample) // n_cells))
+
+    @F.pandas_udf("int")
+    def cell(points: pd.DataFrame) -> pd.Series:
+        values = points.to_numpy()
+        return pd.Series(np.concatenate([tree.leaf_of(values[i:i + LEAF_ROWS * 128])
+                                         for i in range(0, len(values), LEAF_ROWS * 128)]))
+
+    return train.withColumn("cell", cell(F.struct(*columns)))
+
+
+def _cells_to_search(boxes: pd.DataFrame, d: int, nearest: bool) -> Column:
+    """The cell nearest to ``point``, or the other ones that come within ``reach`` of it."""
+    low, high = boxes.iloc[:, 1:d + 1].to_numpy(), boxes.iloc[:, d + 1:2 * d + 1].to_numpy()
+    numbers = boxes["cell"].to_numpy()
+
+    @F.pandas_udf("array<int>")
+    def cells(points: pd.DataFrame, reach: pd.Series) -> pd.Series:
+        found = []
+        for point, limit in zip(points.to_numpy(), reach.to_numpy()):
+            gap = squared_gap(point, low, high)
+            home = gap.argmin()
+            if nearest:
+                found.append(numbers[[home]])
+            else:
+                near = gap <= limit * (1 + SLACK) + SLACK
+                near[home] = False
+                found.append(numbers[near])
+        return pd.Series(found)
+
+    return cells
+
+
+def _search(train: DataFrame, queries: DataFrame, t_cols: list[str], q_cols: list[str], k: int,
+            carry: list[str], sizes: dict[int, int]) -> DataFrame:
+    """The k nearest rows of each query (features, reach, cell) among those of its cell."""
+    counts = {r["cell"]: r["count"] for r in queries.groupBy("cell").count().collect()}  # at most MAX_CELLS
+    # A cell is copied for each part of its queries, so parts grow with the cell.
+    parts = [(c, -(-n // max(PART_QUERIES, sizes[c] // 4))) for c, n in counts.items()]
+    # A table for each side, as a co-group can't tell apart columns that both sides share.
+    q_parts, t_parts = (train.sparkSession.createDataFrame(parts, "cell int, parts int") for _ in range(2))
+    asked = queries.join(q_parts, "cell").withColumn("part", F.pmod(F.xxhash64(*q_cols), F.col("parts")).cast("int"))
+    copies = train.join(t_parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    types = dict(train.dtypes)
+    schema = ", ".join([*(f"{c} double" for c in q_cols), "_d2 double", f"train_id {types['train_id']}",
+                        *(f"`{c}` {types[c]}" for c in carry)])
+
+    def nearest(rows: pa.Table, points: pa.Table) -> pa.Table:
+        kept = rows.select(["train_id", *carry])
+        if not len(rows) or not len(points):
+            return pa.table({**{c: pa.array([], pa.float64()) for c in [*q_cols, "_d2"]},
+                             **{c: kept[c].slice(0, 0) for c in kept.column_names}})
+        key = pa.table({"id": rows["train_id"]})
+        while any(pa.types.is_struct(f.type) for f in key.schema):
+            key = key.flatten()
+        key = key.rename_columns([str(i) for i in range(key.num_columns)])
+        by_id = pc.sort_indices(key, [(c, "ascending") for c in key.column_names], null_placement="at_start")
+        places = _matrix(points, q_cols)
+        tree = BoxTree(_matrix(rows, t_cols)[by_id.to_numpy()], max(LEAF_ROWS, k))
+        dist, index = tree.nearest(places, k, points["reach"].to_numpy())
+        query, rank = np.nonzero(np.isfinite(dist))
+        chosen = kept.take(by_id.take(pa.array(index[query, rank])))
+        return pa.table({**{c: places[query, i] for i, c in enumerate(q_cols)}, "_d2": dist[query, rank],
+                         **{c: chosen[c] for c in chosen.column_names}})
+
+    return (copies.groupBy("cell", "part").cogroup(asked.groupBy("cell", "part"))
+            .applyInArrow(nearest, schema))
 
 
 def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
-             train_key: str, query_key: str, carry: list[str] = (), exclude_self: bool = False,
-             points_per_cell: float = 4.0) -> DataFrame:
+             train_key: str, query_key: str, carry: list[str] = (), exclude_self: bool = False) -> DataFrame:
     """The k nearest training rows of every query by Euclidean distance.
 
     Ties go to the smaller training key; with fewer than k training rows all are
     returned. With ``exclude_self`` a query never matches the training row of the same
-    key. ``carry`` columns of the training rows (labels) come along.
+    key. ``carry`` columns of the training rows (labels) come along. Rows on either side with
+    a feature that is missing or not finite are left out.
 
     Queries at the same location have the same neighbours, so the search runs once per
     distinct query location and the answers are joined back to the queries (a location
@@ -55,72 +130,45 @@ def knn_join(train: DataFrame, queries: DataFrame, features: list[str], k: int,
     ``exclude_self`` each location fetches k + 1 neighbours and every query drops its own.
     Output: query_id, rank (1..k), train_id, distance, carry...
     """
-    d = len(features)
+    carry = list(carry)
     search_k = k + 1 if exclude_self else k
-    t = train.select(F.col(train_key).alias("train_id"), *[F.col(f).alias(f"t_{f}") for f in features],
-                     *[F.col(c).alias(c) for c in carry])
-    loc = Window.partitionBy(*[f"t_{f}" for f in features]).orderBy("train_id")
-    reduced = t.withColumn("_lr", F.row_number().over(loc)).where(F.col("_lr") <= search_k).drop("_lr").persist()
-    qcols = [f"q_{f}" for f in features]
-    asked = queries.select(F.col(query_key).alias("query_id"), *[F.col(f).alias(f"q_{f}") for f in features])
-    q = asked.select(*qcols).distinct().withColumn("_qk", F.struct(*qcols)).persist()
-    ensure_checkpoint_dir(q.sparkSession)
-
-    ext = reduced.agg(F.count(F.lit(1)).alias("m"),
-                      *[F.min(f"t_{f}").alias(f"lo{j}") for j, f in enumerate(features)],
-                      *[F.max(f"t_{f}").alias(f"hi{j}") for j, f in enumerate(features)],
-                      *[F.percentile_approx(f"t_{f}", [0.01, 0.99], 1000).alias(f"r{j}")
-                        for j, f in enumerate(features)]).first()
-    qext = q.agg(*[F.min(f"q_{f}").alias(f"lo{j}") for j, f in enumerate(features)],
-                 *[F.max(f"q_{f}").alias(f"hi{j}") for j, f in enumerate(features)]).first()
-    m = int(ext["m"])
-    want = min(search_k, t.count()) if m else 0
-    empty_schema = (f"query_id {dict(asked.dtypes)['query_id']}, rank int, train_id {dict(t.dtypes)['train_id']}, "
-                    "distance double"
-                    + "".join(f", {c} {dict(t.dtypes)[c]}" for c in carry))
-    if m == 0 or want == 0 or qext["lo0"] is None:
-        return q.sparkSession.createDataFrame([], empty_schema)
-    lo = [min(ext[f"lo{j}"], qext[f"lo{j}"]) for j in range(d)]
-    hi = [max(ext[f"hi{j}"], qext[f"hi{j}"]) for j in range(d)]
-    span = max(max(h - l for h, l in zip(hi, lo)), 1e-12)
-    # Cell side from the robust extent, so that a few far outliers do not coarsen it.
-    volume = 1.0
-    for j in range(d):
-        volume *= max(ext[f"r{j}"][1] - ext[f"r{j}"][0], span * 1e-3)
-    side = max((volume * points_per_cell / m) ** (1.0 / d), span * 1e-6)
-
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
-    offs = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
-    done: list[DataFrame] = []
-    pending = q
-    while True:  # ends at the latest when one cell covers everything
-        covers_all = side >= span
-        tc = reduced.select("*", *_cells(features, "t_", side, lo))
-        qc = (pending.select("*", *_cells(features, "q_", side, lo))
-              .select("*", F.explode(offs).alias("_o"))
-              .select("_qk", *qcols, *[(F.col(f"_c{j}") + F.element_at("_o", j + 1)).alias(f"_c{j}")
-                                       for j in range(d)]))
-        pairs = qc.join(tc, [f"_c{j}" for j in range(d)])
-        pairs = pairs.select("_qk", "train_id", _sq_dist(features).alias("_d2"), *carry)
-        # Distances that are equal in exact arithmetic can differ in their last bits, so
-        # neighbours are ordered by the squared distance rounded to TIE_DECIMALS places.
-        w = Window.partitionBy("_qk").orderBy(F.round("_d2", TIE_DECIMALS), "train_id")
-        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= search_k)
-        top = top.withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy("_qk"))) \
-                 .withColumn("_kth", F.max("_d2").over(Window.partitionBy("_qk"))).persist()
-        exact_q = (F.col("_found") >= want) & ((F.col("_kth") < side * side) | F.lit(covers_all))
-        ok = top.where(exact_q).drop("_found", "_kth")
-        done.append(ok)
-        solved = ok.select("_qk").distinct()
-        # Checkpointing cuts the lineage, which would otherwise nest every earlier round.
-        pending = pending.join(solved, "_qk", "left_anti").checkpoint()
-        if covers_all or pending.isEmpty():
-            break
-        side *= 2.0
-    found = done[0]
-    for part in done[1:]:
-        found = found.unionByName(part)
-    joined = asked.select("query_id", F.struct(*qcols).alias("_qk")).join(found, "_qk")
+    t_cols, q_cols = ([f"{side}{i}" for i in range(len(features))] for side in ("_t", "_q"))
+
+    def places(df: DataFrame, key: str, out: str, columns: list[str], extra: list[str]) -> DataFrame:
+        # Adding zero turns -0.0 into 0.0, so that both are one location.
+        df = df.select(F.col(key).alias(out), *extra,
+                       *((F.col(f).cast("double") + F.lit(0.0)).alias(c) for f, c in zip(features, columns)))
+        for c in columns:
+            df = df.where(is_finite(F.col(c)))
+        return df
+
+    ensure_checkpoint_dir(train.sparkSession)
+    same_place = Window.partitionBy(*t_cols).orderBy("train_id")
+    rows = (places(train, train_key, "train_id", t_cols, carry)
+            .withColumn("_n", F.row_number().over(same_place)).where(F.col("_n") <= search_k).drop("_n").persist())
+    asked = places(queries, query_key, "query_id", q_cols, [])
+    points = asked.select(*q_cols).distinct().withColumn("reach", F.lit(float("inf")))
+
+    divided = _divide(rows, t_cols, max(1, rows.count()))
+    boxes = divided.groupBy("cell").agg(*(F.min(c) for c in t_cols), *(F.max(c) for c in t_cols),
+                                        F.count("*").alias("n")).toPandas()  # at most MAX_CELLS rows
+    sizes = dict(zip(boxes["cell"].tolist(), boxes["n"].tolist()))
+    order = [F.round("_d2", TIE_DECIMALS), F.col("train_id")]
+    best = Window.partitionBy(*q_cols).orderBy(*order)
+    if len(boxes) < 2:
+        found = _search(divided, points.withColumn("cell", F.lit(0)), t_cols, q_cols, search_k, carry, sizes or {0: 0})
+    else:
+        def routed(df: DataFrame, nearest: bool) -> DataFrame:
+            cells = _cells_to_search(boxes, len(features), nearest)
+            return df.withColumn("cell", F.explode(cells(F.struct(*q_cols), "reach"))).checkpoint()
+
+        first = _search(divided, routed(points, True), t_cols, q_cols, search_k, carry, sizes).checkpoint()
+        reach = first.groupBy(*q_cols).agg(F.when(F.count("*") >= search_k, F.max("_d2"))
+                                           .otherwise(float("inf")).alias("reach"))
+        found = first.unionByName(_search(divided, routed(reach, False), t_cols, q_cols, search_k, carry, sizes))
+    found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= search_k).checkpoint()
+    rows.unpersist()
+    joined = asked.join(found, q_cols)
     if exclude_self:
         joined = joined.where(F.col("train_id") != F.col("query_id"))
         joined = (joined.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("rank")))

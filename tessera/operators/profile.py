@@ -201,11 +201,14 @@ def histogram(df: DataFrame, keys: list[str], value: str, bins: int = 22) -> Dat
 
     width = (max - min) / bins, or 1 when that is 0; a value x falls in bin
     min(bins - 1, floor((x - min) / width)). Spark's ``width_bucket`` would put the
-    maximum in an extra bin, so the bin is computed directly.
+    maximum in an extra bin, so the bin is computed directly. The limits of the groups are
+    kept first: Spark then knows their size and, if it is small, sends them to the values
+    instead of shuffling those.
     """
     stats = (df.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
              .withColumn("_w", F.when(F.col("_hi") > F.col("_lo"),
-                                      (F.col("_hi") - F.col("_lo")) / bins).otherwise(F.lit(1.0))))
+                                      (F.col("_hi") - F.col("_lo")) / bins).otherwise(F.lit(1.0)))).persist()
+    stats.count()
     binned = (df.join(stats.select(*keys, "_lo", "_w"), list(keys))
               .select(*keys, F.least(F.lit(bins - 1), F.floor((F.col(value) - F.col("_lo")) / F.col("_w")))
                       .cast("int").alias("bin")))

@@ -130,20 +130,41 @@ def fit_polynomial(df: DataFrame, x: str, y: str, degree: int = 2) -> Polynomial
     return PolynomialModel(x, tuple(float(c) for c in raw), n, rank)
 
 
+def fit_curves(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
+    """Least-squares c0 + c1 x + c2 x^2 of every group with at least 3 different x: keys, c0, c1, c2.
+
+    x is standardised and its square made uncorrelated with it, so each coefficient is a ratio of
+    two averages, whatever the scale of x. ``df`` is read three times and should be persisted.
+    """
+    stats = df.groupBy(*keys).agg(F.avg(x).alias("_m"), F.stddev_pop(x).alias("_s"), F.avg(y).alias("_my"),
+                                  F.min(x).alias("_lo"), F.max(x).alias("_hi")).where("_lo < _hi and _s > 0")
+    u, dy = (F.col(x) - F.col("_m")) / F.col("_s"), F.col(y) - F.col("_my")
+    between = F.count_if((F.col(x) > F.col("_lo")) & (F.col(x) < F.col("_hi")))
+    line = (df.join(stats, keys).groupBy(*keys, "_m", "_s", "_my")
+            .agg(F.avg(u * dy).alias("_b1"), F.avg(u * u * u).alias("_a"), between.alias("_n")).where("_n > 0"))
+    bend = u * u - F.col("_a") * u - 1
+    curve = (df.join(line, keys).groupBy(*keys, "_m", "_s", "_my", "_b1", "_a")
+             .agg((F.avg(bend * dy) / F.avg(bend * bend)).alias("_b2")))
+    slope, c2 = (F.col("_b1") - F.col("_a") * F.col("_b2")) / F.col("_s"), F.col("_b2") / F.col("_s") / F.col("_s")
+    m = F.col("_m")
+    return curve.select(*keys, (F.col("_my") - F.col("_b2") - slope * m + c2 * m * m).alias("c0"),
+                        (slope - 2 * c2 * m).alias("c1"), c2.alias("c2"))
+
+
 def predict_residuals(df: DataFrame, prediction: Column, y: str, pred: str = "y_pred",
                       resid: str = "residual") -> DataFrame:
     """Add the fitted value and the residual y - fitted."""
     return df.withColumn(pred, prediction).withColumn(resid, F.col(y) - F.col(pred))
 
 
-def regression_metrics(scored: DataFrame, y: str, resid: str = "residual") -> DataFrame:
-    """n, r2 (0 when y is constant), rmse and mae from one aggregation."""
-    agg = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(resid) * F.col(resid)).alias("ss_res"),
+def regression_metrics(scored: DataFrame, y: str, resid: str = "residual", by: list[str] = ()) -> DataFrame:
+    """n, r2 (0 when y is constant), rmse and mae from one aggregation, for each group of ``by``."""
+    agg = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(resid) * F.col(resid)).alias("ss_res"),
                      F.avg(F.abs(resid)).alias("mae"), F.var_pop(y).alias("var_y"))
     n = F.col("n")
     ss_tot = F.col("var_y") * n
     r2 = F.when(ss_tot > 0, 1 - F.col("ss_res") / ss_tot).otherwise(F.lit(0.0))
-    return agg.select(n.cast("long").alias("n"), r2.alias("r2"),
+    return agg.select(*by, n.cast("long").alias("n"), r2.alias("r2"),
                       F.sqrt(F.col("ss_res") / n).alias("rmse"), F.col("mae"))
 
 

@@ -176,6 +176,26 @@ def zscore_anomalies(indexed: DataFrame, stats: DataFrame, keys: list[str], pos:
             .select(*keys, pos, order, value, z.alias("z")).where(F.abs("z") > threshold))
 
 
+def analyse(indexed: DataFrame, stats: DataFrame, keys: list[str], order: str = "ts") -> DataFrame:
+    """The whole analysis of every series in ``stats`` as one row per value.
+
+    Output: keys, i, order, value, moving_avg, trend, detrended, z, is_anomaly, plus the series'
+    n, mean, slope, intercept and its autocorrelations as an array of (lag, acf) structs.
+    """
+    ma = moving_average(indexed, stats, keys).select(*keys, "i", "moving_avg")
+    trend = linear_trend(indexed, stats, keys)
+    acf = (autocorrelation(indexed, stats, keys).groupBy(*keys)
+           .agg(F.sort_array(F.collect_list(F.struct("lag", "acf"))).alias("acf")))
+    sd = F.sqrt(F.col("var_pop"))
+    z = (F.col("value") - F.col("mean")) / F.when(sd > 0, sd).otherwise(F.lit(1.0))
+    t = F.col("intercept") + F.col("slope") * F.col("i")
+    per_series = stats.join(trend.select(*keys, "slope", "intercept"), keys).join(acf, keys, "left")
+    figures = [c for c in per_series.columns if c not in keys]
+    return (with_figures(indexed, per_series, keys, "i", figures).join(ma, [*keys, "i"])
+            .select(*keys, "i", order, "value", "moving_avg", t.alias("trend"), (F.col("value") - t).alias("detrended"),
+                    z.alias("z"), (F.abs(z) > 2.5).alias("is_anomaly"), "n", "mean", "slope", "intercept", "acf"))
+
+
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
                      accuracy: int = 10_000) -> DataFrame:
     """Approximate percentiles per group from a mergeable sketch: keys, p, q.

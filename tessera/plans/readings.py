@@ -172,15 +172,4 @@ def series_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     of (lag, acf) structs.
     """
     idx, stats = _kept(spark, base_dir)
-    ma = S.moving_average(idx, stats, KEYS).select(*KEYS, "i", "moving_avg")
-    trend = S.linear_trend(idx, stats, KEYS)
-    acf = (S.autocorrelation(idx, stats, KEYS).groupBy(*KEYS)
-           .agg(F.sort_array(F.collect_list(F.struct("lag", "acf"))).alias("acf")))
-    sd = F.sqrt(F.col("var_pop"))
-    z = (F.col("value") - F.col("mean")) / F.when(sd > 0, sd).otherwise(F.lit(1.0))
-    t = F.col("intercept") + F.col("slope") * F.col("i")
-    per_series = stats.join(trend.select(*KEYS, "slope", "intercept"), KEYS).join(acf, KEYS, "left")
-    figures = [c for c in per_series.columns if c not in KEYS]
-    return (S.with_figures(idx, per_series, KEYS, "i", figures).join(ma, [*KEYS, "i"])
-            .select(*KEYS, "i", "ts", "value", "moving_avg", t.alias("trend"), (F.col("value") - t).alias("detrended"),
-                    z.alias("z"), (F.abs(z) > 2.5).alias("is_anomaly"), "n", "mean", "slope", "intercept", "acf"))
+    return S.analyse(idx, stats, KEYS)

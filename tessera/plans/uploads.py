@@ -8,12 +8,14 @@ partial aggregations rather than handled by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.moments import describe_values
+from tessera.functions.numeric import is_finite, parse_number
 from tessera.operators import csv_text as csv
 from tessera.operators.profile import histogram, top_values
+from tessera.operators.regression import fit_curves, regression_metrics
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -300,3 +302,39 @@ def upload_catalog_merge(spark: SparkSession, base_dir: str, out_dir: str | None
     uploads = read_table(spark, base_dir, "uploads", [KEY, "file_name", "uploaded_at", "uploader"])
     merge_catalog(spark, uploads, None, f"{out_dir}/v1")
     return merge_catalog(spark, uploads, f"{out_dir}/v1", f"{out_dir}/v2")
+
+
+def upload_regressions(spark: SparkSession, base_dir: str, x: str = "temperature", y: str = "demand",
+                       out_dir: str | None = None) -> DataFrame:
+    """The curve y = c0 + c1 x + c2 x^2 of every uploaded file that has both columns.
+
+    Of a repeated column name the first counts. Records where both cells are numbers are fitted,
+    in files with at least 3 different x. Below ``out_dir``, ``fitted`` holds the fitted value,
+    residual and band of each such record, and ``left_out`` the other uploads and the reason.
+    Output: upload_id, file_name, n, c0, c1, c2, r2, rmse, mae.
+    """
+    out_dir = out_dir or run_dir(spark, "upload-regressions")
+    uploads = read_table(spark, base_dir, "uploads", [KEY, "file_name"])
+    headers, records = parsed_uploads(spark, base_dir)
+
+    def number(name: str) -> Column:
+        return parse_number(F.get("cells", F.array_position("names", name) - 1), trimmed=True).alias(name)
+
+    has_both = F.array_contains("names", x) & F.array_contains("names", y)
+    pairs = (records.where(has_both).select(KEY, "line_no", number(x), number(y))
+             .where(is_finite(F.col(x)) & is_finite(F.col(y))).join(uploads, KEY, "left_semi").persist())
+    curves = fit_curves(pairs, [KEY], x, y).checkpoint()
+    value = F.col("c0") + F.col("c1") * F.col(x) + F.col("c2") * F.col(x) * F.col(x)
+    scored = (pairs.join(curves, KEY).withColumn("y_pred", value).withColumn("residual", F.col(y) - F.col("y_pred"))
+              .select(KEY, "line_no", x, y, "y_pred", "residual"))
+    metrics = regression_metrics(scored, y, by=[KEY]).checkpoint()
+    half = F.lit(1.96) * F.col("rmse")
+    (scored.join(metrics.select(KEY, "rmse"), KEY)
+     .select(*scored.columns, (F.col("y_pred") - half).alias("y_lower"), (F.col("y_pred") + half).alias("y_upper"))
+     .write.parquet(f"{out_dir}/fitted"))
+    pairs.unpersist()
+    reason = (F.when(F.col("names").isNull(), "no_header").when(~has_both, "no_column")
+              .otherwise("fewer_than_3_x"))
+    (uploads.join(headers, KEY, "left").join(curves, KEY, "left_anti").select(KEY, "file_name", reason.alias("reason"))
+     .write.parquet(f"{out_dir}/left_out"))
+    return uploads.join(curves, KEY).join(metrics, KEY).select(KEY, "file_name", "n", "c0", "c1", "c2", "r2", "rmse", "mae")

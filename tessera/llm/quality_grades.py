@@ -19,6 +19,7 @@ from tessera.llm.text_features import WORD, hashed_grams, linear_score, sample_m
 from tessera.sources.tables import read_table
 
 GRADES = 3
+RATED_GRADES = 5
 WANTED_GRADE = 1
 LEAST_PROBABILITY = 0.5
 SAMPLE_PER_GRADE = 1000
@@ -72,3 +73,14 @@ def document_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
     return grade_documents(docs, fit_grades(docs, read_table(spark, base_dir, "labels"), grade))
+
+
+def documents_by_rated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grade every document from 0 to 4, as people graded other texts; ungraded texts are not used.
+
+    A document is kept if it likely deserves a 2 or more.
+    """
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    rated = read_table(spark, base_dir, "graded_texts", ["text_id", "text", "grade"]).distinct()
+    model = fit_grades(rated, rated.select("text_id", "grade"), F.col("grade"), RATED_GRADES, id_col="text_id")
+    return grade_documents(docs, model, wanted=2)

@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm.quality_grades import document_grades, fit_grades, grade_documents
@@ -65,3 +66,14 @@ def test_without_labels_or_documents(spark):
     model = fit_grades(docs, labels, F.col("quality"))
     assert [round(r.expected_grade, 6) for r in grade_documents(docs, model).collect()] == [1.0, 1.0]
     assert grade_documents(docs.limit(0), model).count() == 0
+
+
+def test_grades_of_rated_texts_that_were_not_fitted(spark):
+    rated = spark.read.parquet(os.environ["TEST_DATA_DIR"] + "/sf0.1/graded_texts.parquet").distinct()
+    model = fit_grades(rated, rated.where("text_id % 2 = 0"), F.col("grade"), grades=5, id_col="text_id")
+    rows = (grade_documents(rated.where("text_id % 2 = 1"), model, wanted=2, id_col="text_id")
+            .join(rated.where("grade is not null").select("text_id", "grade"), "text_id").collect())
+    mean = [np.mean([r.expected_grade for r in rows if r.grade == g]) for g in range(5)]
+    assert mean == sorted(mean) and mean[4] - mean[0] > 1
+    good = np.array([r.grade >= 2 for r in rows])
+    assert np.mean(good == [r.kept for r in rows]) > good.mean() + 0.1  # keeping everything is right for the good ones

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.partitions import gather
 from tessera.functions.ranking import rank_within
 from tessera.functions.times import seconds_between
 
@@ -21,17 +22,18 @@ MAX_LAG = 20
 
 
 def latest_version(df: DataFrame, point: list[str], arrival: str, value: str,
-                   versions: str | None = None) -> DataFrame:
+                   versions: str | None = None, in_order: bool = False) -> DataFrame:
     """For each point keep the value that arrived last; a tie in arrival goes to the larger value.
 
-    Rows are shuffled once by the point key; inside each partition the largest value per
+    Rows are shuffled once by the point key, into partitions of a bounded number of rows (ranges
+    of points if ``in_order``); inside each partition the largest value per
     (point, arrival) is taken first, which leaves one row per arrival, so ``max_by`` on
     the arrival time then picks the latest without ties. Both steps are hash
     aggregations over fixed-width buffers (a ``max`` of a struct would fall back to a
     sort-based aggregation). With ``versions`` the number of input rows of each point
     is kept under that name. Output: point..., value, arrival[, versions].
     """
-    by_arrival = (df.repartition(*point).groupBy(*point, arrival)
+    by_arrival = (gather(df, point, in_order).groupBy(*point, arrival)
                   .agg(F.max(value).alias(value), F.count(F.lit(1)).alias("_rows")))
     counts = [F.sum("_rows").cast("long").alias(versions)] if versions else []
     return by_arrival.groupBy(*point).agg(F.max_by(value, arrival).alias(value),

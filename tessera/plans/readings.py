@@ -131,13 +131,13 @@ def validate_readings(readings: DataFrame, meta: DataFrame) -> DataFrame:
     return tagged.withColumn("reason", reason).drop("_known")
 
 
-def current_points(good: DataFrame) -> DataFrame:
+def current_points(good: DataFrame, in_order: bool = False) -> DataFrame:
     """The latest good version of every point and the number of good versions.
 
     Versions with equal arrival go to the larger value; exact copies are counted in
     n_versions but cannot change the choice.
     """
-    return S.latest_version(good, POINT, "received_at", "value", versions="n_versions").select(
+    return S.latest_version(good, POINT, "received_at", "value", versions="n_versions", in_order=in_order).select(
         *POINT, "value", "received_at", "n_versions")
 
 
@@ -150,9 +150,8 @@ def load_readings(spark: SparkSession, readings: DataFrame, meta: DataFrame, out
     """
     tagged = validate_readings(readings, meta).persist()
     tagged.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/quarantine")
-    current = current_points(tagged.where(F.col("reason").isNull()))
-    (current.repartitionByRange(*POINT).sortWithinPartitions(*POINT)
-     .write.parquet(f"{out_dir}/current"))
+    current = current_points(tagged.where(F.col("reason").isNull()), in_order=True)
+    current.sortWithinPartitions(*POINT).write.parquet(f"{out_dir}/current")
     tagged.unpersist()
     return spark.read.parquet(f"{out_dir}/current")
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.numeric import is_finite
+from tessera.functions.partitions import gather
 from tessera.operators.series import latest_version
 
 POINT = ["series_id", "ts"]
@@ -37,7 +38,7 @@ def reduce_points(rows: DataFrame) -> DataFrame:
 
 def merge_points(parts: DataFrame) -> DataFrame:
     """Fold partial point rows (from any number of batches) into the current points."""
-    by_arrival = (parts.repartition(*POINT).groupBy(*POINT, "received_at")
+    by_arrival = (gather(parts, POINT).groupBy(*POINT, "received_at")
                   .agg(F.max("value").alias("value"), F.sum("n_versions").alias("_rows")))
     return (by_arrival.groupBy(*POINT)
             .agg(F.max_by("value", "received_at").alias("value"), F.max("received_at").alias("received_at"),

@@ -1,8 +1,8 @@
 """k-means with k-means++ seeding, cluster summaries and the silhouette.
 
-The features are persisted once; every Lloyd iteration is one grouped aggregation over
-them with the current centroids as literals, so only k rows reach the driver and the
-lineage never grows. Assignment is a column expression (no join, no shuffle).
+The features are persisted once; every Lloyd iteration is one pass over them, in which each
+task sums up its clusters in NumPy, so only k rows reach the driver and the lineage never
+grows. Assignment is a column expression (no join, no shuffle).
 """
 
 from __future__ import annotations
@@ -101,16 +101,71 @@ def _nearest_in(features: list[str], centres: str | Column) -> Column:
     return F.array_min(F.transform(centres, lambda c, j: F.struct(d2(c).alias("d2"), j.alias("cluster"))))
 
 
+def _nearest_centre(points: np.ndarray, centres: list[tuple[float, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster and squared distance of the nearest centre for points in columns; as ``_nearest_in``."""
+    cluster, best = np.zeros(points.shape[1], np.int64), None
+    for j, centre in enumerate(centres):
+        d2 = sum((column - c) ** 2 for column, c in zip(points, centre))
+        if best is None:
+            best = d2
+        else:
+            nearer = (d2 < best) | (np.isnan(best) > np.isnan(d2))
+            cluster[nearer], best = j, np.where(nearer, d2, best)
+    return cluster, best
+
+
+def assign_many(df: DataFrame, features: list[str], centroids: dict[int, list[tuple[float, ...]]]) -> DataFrame:
+    """Every point once for each k, with its cluster among that k's centroids: k, features..., cluster."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            for k, centres in centroids.items():
+                cluster = _nearest_centre(x, centres)[0].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cluster), k, np.int32)), *batch.columns,
+                                                  pa.array(cluster)], ["k", *features, "cluster"])
+
+    fields = "".join(f"`{f}` double, " for f in features)
+    return df.select(*(F.col(f).cast("double") for f in features)).mapInArrow(run, f"k int, {fields}cluster int")
+
+
+def _cluster_sums(points: DataFrame, fits: dict[int, tuple[list, list | None]]) -> DataFrame:
+    """Sums of every cluster for several k at once, from one pass over ``points`` (features only).
+
+    ``fits`` holds the centroids of each k and those of the iteration before, if any. Output: k,
+    cluster, n, sse (squared distances), moved (points that changed cluster), sums (per feature).
+    """
+    d = len(points.columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {k: np.zeros((3 + d, k)) for k in fits}
+        for batch in batches:
+            x = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            for k, (centres, before) in fits.items():
+                cluster, d2 = _nearest_centre(x, centres)
+                moved = np.ones(len(d2)) if before is None else cluster != _nearest_centre(x, before)[0]
+                for total, values in zip(totals[k], (None, d2, moved, *x)):
+                    total += np.bincount(cluster, values, minlength=k)
+        rows = [(k, j, int(total[0]), total[1], int(total[2]), total[3:].tolist())
+                for k, part in totals.items() for j, total in enumerate(part.T) if total[0]]
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.float64(),
+                                                             pa.int64(), pa.list_(pa.float64())))],
+                ["k", "cluster", "n", "sse", "moved", "sums"])
+
+    per_task = points.mapInArrow(run, "k int, cluster int, n long, sse double, moved long, sums array<double>")
+    return per_task.groupBy("k", "cluster").agg(
+        *(F.sum(c).alias(c) for c in ("n", "sse", "moved")),
+        F.array(*(F.sum(F.col("sums")[i]) for i in range(d))).alias("sums"))
+
+
 def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int], max_iter: int = 100,
                     seed: int = 42, centres: list[tuple[float, ...]] | None = None) -> dict[int, KMeansModel]:
     """Fit k-means for several k at once, sharing every scan of ``df``.
 
     k-means++ draws centres one after another, so the centres for a smaller k are a
-    prefix of those for the largest k: one seeding serves all. Each iteration is one
-    aggregation grouped by (k, cluster): each row is paired with one entry per k still
-    running, holding its current and previous centroids as array constants. Spark folds
-    those into literal arrays that generated code refers to rather than spells out, so
-    the compiled code is the same from one iteration to the next, whatever the values.
+    prefix of those for the largest k: one seeding serves all. Each iteration is one pass
+    over the points, in which every task sums up the clusters of each k still running.
     Per k, Lloyd iterations stop when no label changes or at ``max_iter``; the inertia
     of an iteration is measured before its update, and an empty cluster restarts at a
     keyed-random row. ``centres`` replace the drawn ones. ``df`` should be persisted.
@@ -121,24 +176,11 @@ def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int],
     models = {k: KMeansModel(tuple(features), list(seeds[:k])) for k in ks}
     previous: dict[int, list | None] = {k: None for k in ks}
     active = list(ks)
-    points = df.select(*features)
-    now = _nearest_in(features, "_cents")
-    before = F.when(F.size("_prev") > 0, _nearest_in(features, "_prev").getField("cluster")).otherwise(F.lit(-1))
+    points = df.select(*(F.col(f).cast("double") for f in features))
     for it in range(max_iter):
         if not active:
             break
-        per_k = [F.struct(F.lit(k).alias("k"),
-                          F.lit([list(map(float, c)) for c in models[k].centroids]).alias("_cents"),
-                          F.lit([list(map(float, c)) for c in (previous[k] or [])])
-                          .cast("array<array<double>>").alias("_prev"))
-                 for k in active]
-        rows = (points.select(*features, F.explode(F.array(*per_k)).alias("_c"))
-                .select("_c.k", *features, "_c._cents", "_c._prev")
-                .select("k", *features, now.alias("_m"), before.alias("_before"))
-                .groupBy("k", F.col("_m.cluster").alias("cluster"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("_m.d2").alias("sse"),
-                     F.count_if(F.col("_m.cluster") != F.col("_before")).alias("moved"),
-                     *[F.avg(f).alias(f) for f in features])).collect()
+        rows = _cluster_sums(points, {k: (models[k].centroids, previous[k]) for k in active}).collect()
         still = []
         for k in active:
             stats = [r for r in rows if r["k"] == k]
@@ -148,7 +190,7 @@ def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int],
             model.sizes = {int(r["cluster"]): int(r["n"]) for r in stats}
             if previous[k] is not None and sum(r["moved"] for r in stats) == 0:
                 continue
-            by_cluster = {int(r["cluster"]): tuple(float(r[f]) for f in features) for r in stats}
+            by_cluster = {int(r["cluster"]): tuple(v / r["n"] for v in r["sums"]) for r in stats}
             updated = []
             for j in range(k):
                 if j in by_cluster:

@@ -91,10 +91,7 @@ def _elbow(spark: SparkSession, scaled: DataFrame, max_iter: int = 30, seed: int
     n = scaled.count()
     ks = [kk for kk in ELBOW_KS if kk <= n - 1]
     models = C.fit_kmeans_many(scaled, XY, KEY, ks, max_iter, seed)
-    per_k = [F.struct(F.lit(k).alias("k"), C.nearest(XY, m.centroids).getField("cluster").alias("cluster"))
-             for k, m in models.items()]
-    labelled = scaled.select(KEY, *XY, F.explode(F.array(*per_k)).alias("_a")).select(
-        KEY, *XY, F.col("_a.k").alias("k"), F.col("_a.cluster").alias("cluster"))
+    labelled = C.assign_many(scaled, XY, {k: m.centroids for k, m in models.items()})
     sil = (C.silhouette_by_cluster(labelled, XY, "cluster", by=["k"])
            .where(F.col("cluster").isNull()).select("k", F.col("mean_s").alias("silhouette")))
     summary = spark.createDataFrame([(k, m.inertia, m.iterations) for k, m in models.items()],

@@ -118,3 +118,16 @@ def test_kmeans_jobs_properties(spark):
     assert all(a >= b - 1e-9 for a, b in zip(history, history[1:]))
     sizes = spark.read.parquet(f"{out}/sizes").collect()
     assert sum(r["n_points"] for r in sizes) == n
+
+
+def test_cluster_sums_match_numpy(spark):
+    x = np.random.default_rng(1).normal(size=(500, 2))
+    centres, before = [(0.0, 0.0), (1.0, 1.0), (-1.0, 0.5)], [(0.2, 0.0), (1.0, -1.0), (-1.0, 0.5)]
+    near, old = (((x[:, None] - np.array(c)) ** 2).sum(-1) for c in (centres, before))
+    points = spark.createDataFrame(x.tolist(), "x double, y double")
+    got = {r["cluster"]: r for r in C._cluster_sums(points, {3: (centres, before)}).collect()}
+    for j in range(3):
+        own = near.argmin(1) == j
+        assert got[j]["n"] == own.sum() and got[j]["moved"] == (own & (old.argmin(1) != j)).sum()
+        assert got[j]["sse"] == pytest.approx(near[own].min(1).sum())
+        assert got[j]["sums"] == pytest.approx(x[own].sum(0).tolist())

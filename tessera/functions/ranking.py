@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.partitions import gather
 from tessera.functions.times import seconds_between
 
 # Rows one task may rank on its own; larger groups are split into more buckets.
@@ -82,10 +83,11 @@ def _bucket_offsets(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def rank_within(df: DataFrame, keys: list[str], order_col: str, tiebreak: list[str] = (),
                 out: str = "pos", rows_per_bucket: int = ROWS_PER_BUCKET,
-                count_col: str | None = None) -> DataFrame:
+                count_col: str | None = None, part_col: str | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row in its group by (order_col, *tiebreak).
 
-    With ``count_col`` the group's row count is kept under that name as well.
+    With ``count_col`` the group's row count is kept under that name as well. With ``part_col``
+    the number of the row's bucket is kept, and the rows are partitioned by group and bucket.
 
     ``order_col`` must be numeric or a time and non-NULL. The input is read three times
     (group sizes, bucket sizes, ranking), so persist it first when it is costly.
@@ -95,8 +97,12 @@ def rank_within(df: DataFrame, keys: list[str], order_col: str, tiebreak: list[s
     d = _with_bucket(d, gkeys, rows_per_bucket, keep_count=count_col)
     offsets = _bucket_offsets(d, gkeys).select(*gkeys, "_b", "_off")
     w = Window.partitionBy(*gkeys, "_b").orderBy(F.col("_k"), *[F.col(c) for c in tiebreak])
+    if part_col:
+        d = gather(d, [*gkeys, "_b"])
     ranked = (d.join(offsets, [*gkeys, "_b"])
               .withColumn(out, (F.row_number().over(w) - 1 + F.col("_off")).cast("long")))
+    if part_col:
+        ranked = ranked.withColumnRenamed("_b", part_col)
     drop = ["_k", "_b", "_off"] + ([] if keys else [_ONE_GROUP])
     return ranked.drop(*drop)
 

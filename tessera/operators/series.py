@@ -2,9 +2,10 @@
 
 Every operator takes a long table of (keys..., position, value) and handles any number
 of series in one job. Nothing sorts a whole series inside one task: positions come from
-``rank_within``, running sums and lags are computed inside fixed-size position blocks
-(lags see the last rows of the previous block through a small halo), and per-series
-totals are partial-then-final aggregates.
+``rank_within``, which also divides long series into parts. A series that is one part, as most
+are, is smoothed and compared with itself where it lies, without another shuffle. For longer ones
+running sums and lags are computed inside fixed-size position blocks (lags see the last rows of
+the previous block through a small halo). Per-series totals are partial-then-final aggregates.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from tessera.functions.times import seconds_between
 # Rows per position block for running sums and lags.
 BLOCK = 1 << 17
 MAX_LAG = 20
+# Column that numbers the parts of a series; ``index_series`` partitions its rows by series and part.
+PART = "_part"
+# A moving average's half-width in the units that its windows are ordered by; wider than any half-width.
+WIDTH_UNITS = 1 << 31
 
 
 def latest_version(df: DataFrame, point: list[str], arrival: str, value: str,
@@ -42,8 +47,9 @@ def latest_version(df: DataFrame, point: list[str], arrival: str, value: str,
 
 def index_series(df: DataFrame, keys: list[str], order: str, value: str = "value",
                  pos: str = "i") -> DataFrame:
-    """Number each series' rows 0..n-1 in ``order``: keys, pos, order, value."""
-    return rank_within(df.select(*keys, order, value), keys, order, out=pos).select(*keys, pos, order, value)
+    """Number each series' rows 0..n-1 in ``order``: keys, pos, order, value and ``PART``."""
+    return rank_within(df.select(*keys, order, value), keys, order, out=pos, part_col=PART).select(
+        *keys, pos, order, value, PART)
 
 
 def series_stats(indexed: DataFrame, keys: list[str], value: str = "value",
@@ -59,15 +65,17 @@ def _block(pos: str) -> Column:
     return F.floor(F.col(pos) / BLOCK).cast("long")
 
 
-def with_figures(indexed: DataFrame, figures: DataFrame, keys: list[str], pos: str, names: list[str]) -> DataFrame:
-    """Add the columns ``names`` of a series' row in ``figures`` to each of its values.
+def with_figures(indexed: DataFrame, figures: DataFrame, keys: list[str], pos: str, names: list[str],
+                 rows: str | None = None) -> DataFrame:
+    """Add the columns ``names`` of a series' row in ``figures`` to each of its values, and ``PART``.
 
-    That row is repeated for every block of positions in the series, so the values of a long
-    series are joined in many tasks. Series without a row are left out.
+    That row is repeated for every part of the series, so the values of a long series are joined in
+    many tasks. Series without a row are left out. With ``rows`` the size of the part is added.
     """
-    blocked = indexed.withColumn("_blk", _block(pos))
-    per_block = blocked.select(*keys, "_blk").distinct().join(figures.select(*keys, *names), keys)
-    return blocked.join(per_block, [*keys, "_blk"]).drop("_blk")
+    parted = indexed if PART in indexed.columns else indexed.withColumn(PART, _block(pos))
+    sizes = parted.groupBy(*keys, PART).agg(F.count(F.lit(1)).alias(rows or "_rows"))
+    per_part = sizes.join(figures.select(*keys, *names), keys)
+    return parted.join(per_part.select(*keys, PART, *names, *([rows] if rows else [])), [*keys, PART])
 
 
 def running_sum(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
@@ -91,28 +99,51 @@ def running_sum(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
             .drop("_blk", "_boff"))
 
 
-def moving_average(indexed: DataFrame, stats: DataFrame, keys: list[str], pos: str = "i",
-                   value: str = "value", min_half_width: int = 3, divisor: int = 20) -> DataFrame:
-    """Centred moving average with half-width w = max(min_half_width, n div divisor).
+def _smoothed(indexed: DataFrame, stats: DataFrame, keys: list[str], pos: str, value: str,
+              min_half_width: int = 3, divisor: int = 20) -> tuple[DataFrame, DataFrame]:
+    """The values with their ``moving_avg``: of series that are one part, and of longer ones.
 
-    The window shrinks at both ends. Because w grows with the series, a sliding frame
-    would cost O(n w); instead the mean is a difference of running sums of mean-centred
-    values, fetched by two equi-joins on position.
-    Output: keys, pos, value, moving_avg.
+    Because the half-width w grows with the series, a sliding sum would cost O(n w); instead the
+    mean is a difference of running sums of mean-centred values at both ends of the window. In a
+    series of one part, ``_x`` orders the values so that those w positions apart differ by exactly
+    WIDTH_UNITS, so a frame of one row finds each end. Elsewhere the ends are joined by position.
     """
     width = F.greatest(F.lit(min_half_width), F.floor(F.col("n") / divisor)).cast("long")
-    base = with_figures(indexed, stats, keys, pos, ["n", "mean"]).withColumn("w", width).withColumn("_d", F.col(value) - F.col("mean"))
-    pref = running_sum(base, keys, pos, "_d", "_S", total="_T")
-    pref = pref.persist()
+    base = (with_figures(indexed, stats, keys, pos, ["n", "mean"], rows="_rows")
+            .withColumn("w", width).withColumn("_d", F.col(value) - F.col("mean")))
+    hi, lo = F.least(F.col("n") - 1, F.col(pos) + F.col("w")), F.greatest(F.lit(0), F.col(pos) - F.col("w"))
+    extra = ["n", "mean", "_rows", "w", "_d"]
+
+    part = Window.partitionBy(*keys, PART)
+    by_x = part.orderBy("_x")
+    short = (base.where("_rows = n").withColumn("_x", F.expr(f"`{pos}` * {WIDTH_UNITS}L div w"))
+             .withColumn("_S", F.sum("_d").over(by_x.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_before", F.lag("_S", 1, 0.0).over(by_x))
+             .withColumn("_S_hi", F.first("_S").over(by_x.rangeBetween(WIDTH_UNITS, WIDTH_UNITS)))
+             .withColumn("_S_lo", F.first("_before").over(by_x.rangeBetween(-WIDTH_UNITS, -WIDTH_UNITS)))
+             .withColumn("_T", F.last("_S").over(by_x.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+
+    pref = running_sum(base.where("_rows != n"), keys, pos, "_d", "_S", total="_T").persist()
     hi_end = pref.where(F.col(pos) - F.col("w") >= 0).select(
         *keys, (F.col(pos) - F.col("w")).alias(pos), F.col("_S").alias("_S_hi"))
     lo_end = pref.where(F.col(pos) + F.col("w") + 1 <= F.col("n") - 1).select(
         *keys, (F.col(pos) + F.col("w") + 1).alias(pos), F.col("_S").alias("_S_lo"))
-    joined = pref.join(hi_end, [*keys, pos], "left").join(lo_end, [*keys, pos], "left")
-    hi = F.least(F.col("n") - 1, F.col(pos) + F.col("w"))
-    lo = F.greatest(F.lit(0), F.col(pos) - F.col("w"))
+    long = pref.join(hi_end, [*keys, pos], "left").join(lo_end, [*keys, pos], "left")
+
     total = F.coalesce(F.col("_S_hi"), F.col("_T")) - F.coalesce(F.col("_S_lo"), F.lit(0.0))
-    return joined.select(*keys, pos, value, (F.col("mean") + total / (hi - lo + 1)).alias("moving_avg"))
+    return tuple(df.withColumn("moving_avg", F.col("mean") + total / (hi - lo + 1))
+                 .drop(*extra, "_x", "_S", "_before", "_S_hi", "_S_lo", "_T") for df in (short, long))
+
+
+def moving_average(indexed: DataFrame, stats: DataFrame, keys: list[str], pos: str = "i",
+                   value: str = "value", min_half_width: int = 3, divisor: int = 20) -> DataFrame:
+    """Centred moving average with half-width w = max(min_half_width, n div divisor).
+
+    The window shrinks at both ends. Output: keys, pos, value, moving_avg.
+    """
+    short, long = (df.select(*keys, pos, value, "moving_avg")
+                   for df in _smoothed(indexed, stats, keys, pos, value, min_half_width, divisor))
+    return short.unionByName(long)
 
 
 def linear_trend(indexed: DataFrame, stats: DataFrame, keys: list[str], pos: str = "i",
@@ -140,22 +171,24 @@ def autocorrelation(indexed: DataFrame, stats: DataFrame, keys: list[str], pos:
     """ACF at lags 1..min(max_lag, n div 4 - 1) per kept series: keys, lag, acf.
 
     acf(L) = [sum_{i >= L} (x_i - m)(x_{i-L} - m) / (n - L)] / v with the series' mean m
-    and population variance v; 0 when v = 0. Each block of positions also receives the
-    last ``max_lag`` rows of the block before it, so ``lag`` inside a block window sees
+    and population variance v; 0 when v = 0. In series of several parts each block of positions
+    also receives the last ``max_lag`` rows of the block before it, so ``lag`` inside a block window sees
     every pair exactly once.
     """
-    base = (with_figures(indexed, stats, keys, pos, ["mean"])
-            .select(*keys, pos, (F.col(value) - F.col("mean")).alias("_d"), _block(pos).alias("_blk"),
-                    F.lit(False).alias("_halo")))
-    halo = (base.where(F.col(pos) % BLOCK >= BLOCK - max_lag)
-            .withColumn("_blk", F.col("_blk") + 1).withColumn("_halo", F.lit(True)))
-    both = base.unionByName(halo)
-    w = Window.partitionBy(*keys, "_blk").orderBy(pos)
-    prods = [F.sum(F.when(~F.col("_halo"), F.col("_d") * F.col(f"_l{L}"))).alias(f"s{L}")
-             for L in range(1, max_lag + 1)]
-    lagged = both.select(*keys, "_halo", "_d", *[F.lag("_d", L).over(w).alias(f"_l{L}")
-                                                 for L in range(1, max_lag + 1)])
-    sums = lagged.groupBy(*keys).agg(*prods)
+    base = (with_figures(indexed, stats, keys, pos, ["n", "mean"], rows="_rows")
+            .select(*keys, PART, pos, "_rows", "n", (F.col(value) - F.col("mean")).alias("_d"), F.lit(False).alias("_halo")))
+    blocks = base.where("_rows != n").withColumn(PART, _block(pos))
+    halo = (blocks.where(F.col(pos) % BLOCK >= BLOCK - max_lag)
+            .withColumn(PART, F.col(PART) + 1).withColumn("_halo", F.lit(True)))
+    w = Window.partitionBy(*keys, PART).orderBy(pos)
+    lags = range(1, max_lag + 1)
+
+    def products(df: DataFrame) -> DataFrame:
+        lagged = df.select(*keys, "_halo", "_d", *[F.lag("_d", L).over(w).alias(f"_l{L}") for L in lags])
+        return lagged.groupBy(*keys).agg(*[F.sum(F.when(~F.col("_halo"), F.col("_d") * F.col(f"_l{L}"))).alias(f"s{L}")
+                                           for L in lags])
+
+    sums = products(base.where("_rows = n")).unionByName(products(blocks.unionByName(halo)))
     long = sums.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(L).alias("lag"), F.coalesce(F.col(f"s{L}"), F.lit(0.0)).alias("s"))
         for L in range(1, max_lag + 1)])).alias("_p")).select(*keys, "_p.lag", "_p.s")
@@ -184,7 +217,6 @@ def analyse(indexed: DataFrame, stats: DataFrame, keys: list[str], order: str =
     Output: keys, i, order, value, moving_avg, trend, detrended, z, is_anomaly, plus the series'
     n, mean, slope, intercept and its autocorrelations as an array of (lag, acf) structs.
     """
-    ma = moving_average(indexed, stats, keys).select(*keys, "i", "moving_avg")
     trend = linear_trend(indexed, stats, keys)
     acf = (autocorrelation(indexed, stats, keys).groupBy(*keys)
            .agg(F.sort_array(F.collect_list(F.struct("lag", "acf"))).alias("acf")))
@@ -193,9 +225,12 @@ def analyse(indexed: DataFrame, stats: DataFrame, keys: list[str], order: str =
     t = F.col("intercept") + F.col("slope") * F.col("i")
     per_series = stats.join(trend.select(*keys, "slope", "intercept"), keys).join(acf, keys, "left")
     figures = [c for c in per_series.columns if c not in keys]
-    return (with_figures(indexed, per_series, keys, "i", figures).join(ma, [*keys, "i"])
-            .select(*keys, "i", order, "value", "moving_avg", t.alias("trend"), (F.col("value") - t).alias("detrended"),
-                    z.alias("z"), (F.abs(z) > 2.5).alias("is_anomaly"), "n", "mean", "slope", "intercept", "acf"))
+    short, long = (
+        with_figures(smoothed, per_series, keys, "i", figures)
+        .select(*keys, "i", order, "value", "moving_avg", t.alias("trend"), (F.col("value") - t).alias("detrended"),
+                z.alias("z"), (F.abs(z) > 2.5).alias("is_anomaly"), "n", "mean", "slope", "intercept", "acf")
+        for smoothed in _smoothed(indexed, stats, keys, "i", "value"))
+    return short.unionByName(long)
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],

@@ -30,12 +30,16 @@ def clean_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def indexed_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every clean value with its position in its series: series_id, i, ts, value.
+    """Every clean value with its position and part in its series: series_id, i, ts, value, ``PART``.
 
-    Persisted, since every series job reads it several times.
+    Persisted, since every series job reads it several times, and computed here: only then does
+    Spark know how the stored rows are partitioned, which saves those jobs a shuffle each.
     """
     points = clean_points(spark, base_dir).select(*POINT, "value").persist()
-    return S.index_series(points, KEYS, "ts").persist()
+    indexed = S.index_series(points, KEYS, "ts").persist()
+    indexed.count()
+    points.unpersist()
+    return indexed
 
 
 def _kept(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +49,7 @@ def _kept(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def series_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indexed_series(spark, base_dir)
+    return indexed_series(spark, base_dir).drop(S.PART)
 
 
 def series_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:

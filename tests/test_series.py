@@ -157,3 +157,12 @@ def test_series_analysis_agrees_with_the_parts(spark):
     for r in whole.values():
         for item in r["acf"]:
             assert acf[(r["series_id"], item["lag"])] == pytest.approx(item["acf"])
+
+
+def test_smoothing_shuffles_no_values_of_short_series(spark):
+    indexed = R.indexed_series(spark, data_dir("sf0.001"))
+    stats = S.series_stats(indexed, ["series_id"]).persist()
+    stats.count()
+    short, _ = S._smoothed(indexed, stats, ["series_id"], "i", "value")
+    plan = short._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert "Window" in plan and "Exchange hashpartitioning" not in plan.split("Join")[0]

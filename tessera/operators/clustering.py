@@ -7,7 +7,7 @@ grows. Assignment is a column expression (no join, no shuffle).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
 
@@ -53,24 +53,53 @@ def total_inertia(assigned: DataFrame) -> DataFrame:
     return assigned.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("d2"), F.lit(0.0)).alias("inertia"))
 
 
+def _in_few_tasks(df: DataFrame) -> DataFrame:
+    """``df`` in at most two tasks per core.
+
+    A fit passes over its points dozens of times, and with many small partitions most of that time
+    would go into starting tasks. Tasks read their points in batches, so long ones need no more memory.
+    """
+    return df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
+def _least_draw(centres: list[tuple[float, ...]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of (draw u, features...) to the row with the least -ln(u) / d2, if d2 > 0 for any."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least, point = np.inf, None
+        for batch in batches:
+            u, *x = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            if not len(u):
+                continue
+            d2 = _nearest_centre(np.array(x), centres)[1]
+            score = np.divide(-np.log(u), d2, out=np.full(len(u), np.inf), where=d2 > 0)
+            at = score.argmin()
+            if score[at] < least:
+                least, point = score[at], [float(column[at]) for column in x]
+        if point:
+            yield pa.RecordBatch.from_arrays([pa.array([least]), pa.array([point])], ["score", "point"])
+
+    return run
+
+
 def kmeans_pp_seed(df: DataFrame, features: list[str], key: str, k: int, seed: int = 42) -> list[tuple]:
     """k-means++ centres: a uniform first row, then rows drawn with weight d2.
 
     Weighted sampling without collecting: the row minimising -ln(u) / d2 is a draw in
-    proportion to d2 (Efraimidis and Spirakis, 2006), so each centre is one ``min_by``
-    aggregate. When every row already coincides with a centre, a centre is repeated.
+    proportion to d2 (Efraimidis and Spirakis, 2006), so each centre is the least of the
+    rows that every task found. When every row already coincides with a centre, a centre is repeated.
     """
+    df = _in_few_tasks(df)
     point = F.struct(*[F.col(f) for f in features])
     first = df.agg(F.min_by(point, uniform(seed, "kpp0", F.col(key))).alias("c")).first()["c"]
     if first is None:
         raise ValueError("no rows to seed from")
     centres = [tuple(float(v) for v in first)]
+    columns = [F.col(f).cast("double") for f in features]
     for step in range(1, k):
-        d2 = _nearest_in(features, F.lit([list(c) for c in centres])).getField("d2")
-        u = uniform(seed, f"kpp{step}", F.col(key))
-        pick = (df.withColumn("_d2", d2).where(F.col("_d2") > 0)
-                .agg(F.min_by(point, -F.log(u) / F.col("_d2")).alias("c")).first()["c"])
-        centres.append(tuple(float(v) for v in pick) if pick is not None else centres[-1])
+        drawn = df.select(uniform(seed, f"kpp{step}", F.col(key)).alias("u"), *columns).mapInArrow(
+            _least_draw(centres), "score double, point array<double>")
+        pick = drawn.agg(F.min_by("point", "score").alias("c")).first()["c"]
+        centres.append(tuple(pick) if pick is not None else centres[-1])
     return centres
 
 
@@ -90,19 +119,8 @@ class KMeansModel:
         return assign(df, list(self.features), self.centroids, keep)
 
 
-def _nearest_in(features: list[str], centres: str | Column) -> Column:
-    """struct(d2, cluster) of the nearest centre in array ``centres``; ties to the lowest index."""
-    def d2(c: Column) -> Column:
-        total = None
-        for i, f in enumerate(features):
-            diff = F.col(f) - c[i]
-            total = diff * diff if total is None else total + diff * diff
-        return total
-    return F.array_min(F.transform(centres, lambda c, j: F.struct(d2(c).alias("d2"), j.alias("cluster"))))
-
-
 def _nearest_centre(points: np.ndarray, centres: list[tuple[float, ...]]) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster and squared distance of the nearest centre for points in columns; as ``_nearest_in``."""
+    """Cluster and squared distance of the nearest centre for points in columns; ties to the lowest index."""
     cluster, best = np.zeros(points.shape[1], np.int64), None
     for j, centre in enumerate(centres):
         d2 = sum((column - c) ** 2 for column, c in zip(points, centre))
@@ -170,6 +188,7 @@ def fit_kmeans_many(df: DataFrame, features: list[str], key: str, ks: list[int],
     of an iteration is measured before its update, and an empty cluster restarts at a
     keyed-random row. ``centres`` replace the drawn ones. ``df`` should be persisted.
     """
+    df = _in_few_tasks(df)
     n = df.count()
     ks = sorted({min(k, n) for k in ks})
     seeds = centres or kmeans_pp_seed(df, features, key, max(ks), seed)

@@ -131,3 +131,30 @@ def test_cluster_sums_match_numpy(spark):
         assert got[j]["n"] == own.sum() and got[j]["moved"] == (own & (old.argmin(1) != j)).sum()
         assert got[j]["sse"] == pytest.approx(near[own].min(1).sum())
         assert got[j]["sums"] == pytest.approx(x[own].sum(0).tolist())
+
+
+def test_fit_runs_few_tasks_over_many_small_partitions(spark):
+    context = spark.sparkContext
+    df = (spark.range(900).selectExpr("id", "double(id % 30) x", "double(id % 7) y").repartition(300).persist())
+    df.count()
+    context.setJobGroup("fit", "k-means over many partitions")
+    try:
+        C.fit_kmeans(df, ["x", "y"], "id", 3, 5)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("fit") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= 2 * context.defaultParallelism
+
+
+def test_seeds_are_weighted_draws(spark):
+    points = [(i, float(i % 13), float(i % 5)) for i in range(200)]
+    df = spark.createDataFrame(points, "id long, x double, y double")
+    seeds = C.kmeans_pp_seed(df, ["x", "y"], "id", 4, 7)
+    for step in range(1, 4):
+        draws = df.select("x", "y", C.uniform(7, f"kpp{step}", "id").alias("u")).toPandas().to_numpy()
+        d2 = ((draws[:, None, :2] - np.array(seeds[:step])) ** 2).sum(-1).min(1)
+        score = np.where(d2 > 0, -np.log(draws[:, 2]) / np.where(d2 > 0, d2, 1), np.inf)
+        assert seeds[step] == tuple(draws[score.argmin(), :2])
+    same = spark.createDataFrame([(1, 2.0, 3.0), (2, 2.0, 3.0)], "id long, x double, y double")
+    assert C.kmeans_pp_seed(same, ["x", "y"], "id", 2) == [(2.0, 3.0)] * 2

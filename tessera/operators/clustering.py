@@ -143,7 +143,8 @@ def assign_many(df: DataFrame, features: list[str], centroids: dict[int, list[tu
                                                   pa.array(cluster)], ["k", *features, "cluster"])
 
     fields = "".join(f"`{f}` double, " for f in features)
-    return df.select(*(F.col(f).cast("double") for f in features)).mapInArrow(run, f"k int, {fields}cluster int")
+    points = _in_few_tasks(df).select(*(F.col(f).cast("double") for f in features))
+    return points.mapInArrow(run, f"k int, {fields}cluster int")
 
 
 def _cluster_sums(points: DataFrame, fits: dict[int, tuple[list, list | None]]) -> DataFrame:

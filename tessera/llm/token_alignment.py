@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tessera.llm.rows import output_schema, row_slices, text_chunks
 from tessera.llm.segments import Memo, SegmentEncoder, tokenizer_json
-from tessera.session import run_dir
+from tessera.session import arrow_batch_bytes, run_dir
 from tessera.sources.tables import read_table
 
 # Long texts are merged in stretches of this many A tokens, so no text holds up the others.
@@ -38,6 +38,8 @@ CUT = NEXT_A | NEXT_B
 LINK_SIZE = 4
 # Words that each encoder remembers per worker; changes speed, never results.
 REMEMBERED = 40_000
+# Bytes of texts or tokens that Spark hands a worker at a time; they come on top of both tokenizers.
+BATCH_BYTES = 4 << 20
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -177,6 +179,7 @@ class Links:
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Aligned texts, a bounded number of links at a time."""
     _encoders.cache_clear()  # a worker that has encoded texts before needs the memory now
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         sizes = LINK_SIZE * pc.binary_length(batch.column("steps")).to_numpy()
         for start, length in row_slices(sizes):
@@ -273,8 +276,10 @@ def document_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Align the byte-level tokens of every document with its SentencePiece tokens."""
     folder = run_dir(spark, "token-alignment")
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
-    align_texts(docs, tokenizer_json("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model")).write.option(
-        "compression", "zstd").parquet(f"{folder}/aligned")
-    aligned = spark.read.parquet(f"{folder}/aligned")
-    count_links(aligned).write.parquet(f"{folder}/counts")
-    return alignment_measures(aligned, f"{folder}/counts")
+    with arrow_batch_bytes(spark, BATCH_BYTES):
+        align_texts(docs, tokenizer_json("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model")).write.option(
+            "compression", "zstd").parquet(f"{folder}/aligned")
+        aligned = spark.read.parquet(f"{folder}/aligned")
+        count_links(aligned).write.parquet(f"{folder}/counts")
+        alignment_measures(aligned, f"{folder}/counts").write.parquet(f"{folder}/measures")
+    return spark.read.parquet(f"{folder}/measures")

@@ -5,14 +5,18 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tests.conftest import data_dir
 from tokenizers import Tokenizer
 
+from tessera.llm import token_alignment
 from tessera.llm.segments import tokenizer_json
 from tessera.llm.token_alignment import (align_texts, alignment_measures, count_links, document_alignment, merge_steps,
                                          piece_model)
+from tessera.session import BATCH_BYTES_CONF
 from tessera.sources.tables import read_table
 
 # Made up for the test.
@@ -92,3 +96,21 @@ def test_steps_of_a_small_example():
     # A ends at 1, 3, 4 | 6; B ends at 2, 4 | 5, 6
     steps = merge_steps(np.array([1, 3, 4, 6]), np.array([2, 4, 5, 6]), np.array([0, 3]))
     assert steps.tolist() == [1, 2, 1, 3, 2, 3]
+
+
+def test_long_texts_come_in_small_batches(spark, monkeypatch):
+    def size(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    def measured(docs, *tokenizers):
+        largest.append(docs.mapInArrow(size, "size bigint").agg(F.max("size")).first()[0])
+        return align_texts(docs, *tokenizers)
+
+    before, largest = spark.conf.get(BATCH_BYTES_CONF), []
+    monkeypatch.setattr(token_alignment, "align_texts", measured)
+    monkeypatch.setattr(token_alignment, "read_table", lambda *_: spark.range(0, 2000, 1, 1).selectExpr(
+        "id AS doc_id", "repeat('many words ', 400) AS text"))
+    assert document_alignment(spark, "").count() == 2000
+    assert 0 < largest[0] <= 5 << 20
+    assert spark.conf.get(BATCH_BYTES_CONF) == before

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tessera.llm.rows import output_schema, row_slices, text_chunks
-from tessera.llm.segments import Memo, SegmentEncoder, tokenizer_json
+from tessera.llm.segments import SegmentEncoder, tokenizer_json
 from tessera.session import arrow_batch_bytes, run_dir
 from tessera.sources.tables import read_table
 
@@ -36,8 +36,10 @@ NEXT_A, NEXT_B = 1, 2
 CUT = NEXT_A | NEXT_B
 # Memory that a link takes while its batch is measured, in comparison with a byte of text.
 LINK_SIZE = 4
-# Words that each encoder remembers per worker; changes speed, never results.
-REMEMBERED = 40_000
+# Words that the encoder of A remembers per worker; changes speed, never results.
+REMEMBERED = 120_000
+# Characters after which a text may be cut for the encoder of B, whose time per character grows with the text.
+CUT_AFTER = 400
 # Bytes of texts or tokens that Spark hands a worker at a time; they come on top of both tokenizers.
 BATCH_BYTES = 4 << 20
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
@@ -50,7 +52,7 @@ def piece_model(name: str, folder: str | None = None) -> bytes:
 
 
 class PieceEncoder:
-    """Encodes texts with a SentencePiece model, each distinct word once.
+    """Encodes texts with a SentencePiece model, in stretches of some hundred characters.
 
     A text may be cut before spaces if no piece has a space after another character.
     """
@@ -61,30 +63,29 @@ class PieceEncoder:
         bytewise = map(BYTE_PIECE.fullmatch, pieces)
         self.bytes = [bytes.fromhex(m[1]) if m else piece.replace("▁", " ").encode()
                       for m, piece in zip(bytewise, pieces)]
+        self.space = self.model.piece_to_id("▁")
         apart = not any(re.search("[^▁]▁", piece) for piece in pieces)
-        self.words = re.compile(" +[^ ]*" if apart else "(?s:.+)")
-        self.ids = Memo(self._word, REMEMBERED)
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a ``word`` with the spaces before it, of which the model adds the first."""
-        # The model adds no space to an empty text, which is what a single last space leaves.
-        return array("I", self.model.encode(word[1:]) or [self.model.piece_to_id("▁")]).tobytes()
+        self.stretches = re.compile(f"(?s: .{{0,{CUT_AFTER}}}[^ ]+)| +[^ ]*" if apart else "(?s:.+)")
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, before which the model adds a space."""
-        return b"".join(map(self.ids.__getitem__, self.words.findall(" " + text)))
+        # The model adds the first space of each stretch, but none to an empty text, which is what a
+        # single last space leaves.
+        stretches = [stretch[1:] for stretch in self.stretches.findall(" " + text)]
+        return b"".join(array("I", ids or [self.space]).tobytes() for ids in self.model.encode(stretches, num_threads=1))
 
 
 @lru_cache(maxsize=1)
 def _encoders(definition: str, model: bytes):
-    """Both encoders of a worker process, and the bytes of each token of A."""
+    """Both encoders of a worker process, and the bytes of each token of A and of B."""
     a = SegmentEncoder(definition, plain=True, remembered=REMEMBERED)
     letters = {letter: byte for byte, letter in a.letters.items()}
     vocabulary = a.tokenizer.get_vocab(with_added_tokens=False)
     token_bytes = [b""] * (max(vocabulary.values()) + 1)
     for token, number in vocabulary.items():
         token_bytes[number] = bytes(letters[c] for c in token if c in letters)
-    return a, token_bytes, PieceEncoder(model)
+    b = PieceEncoder(model)
+    return a, b, pa.array(token_bytes, pa.binary()), pa.array(b.bytes, pa.binary())
 
 
 def merge_steps(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -118,6 +119,12 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts), kind))
 
 
+def _joined(token_bytes: pa.Array, ids: list[np.ndarray]) -> pa.Array:
+    """The bytes of all tokens of each text."""
+    lists = _lists(ids, pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, token_bytes.take(lists.values)), b"")
+
+
 def align_texts(docs: DataFrame, definition: str, model: bytes, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """The tokens of every text by both tokenizers and the links between them; a row per row.
@@ -131,18 +138,17 @@ def align_texts(docs: DataFrame, definition: str, model: bytes, id_col: str = "d
     schema = output_schema(docs, id_col, "a_ids array<int>, b_ids array<int>, steps binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, bytes_a, b = _encoders(definition, model)
-        sizes_a, sizes_b = (np.array([len(x) for x in table]) for table in (bytes_a, b.bytes))
+        a, b, *token_bytes = _encoders(definition, model)
+        sizes_a, sizes_b = (pc.binary_length(table).to_numpy() for table in token_bytes)
         none = np.zeros(0, np.int32)
         for keys, texts in text_chunks(batches):
-            pairs = []
-            for text in texts:
-                whole = (" " + text).encode()
-                found = [np.frombuffer(x.encode(t), "<u4").astype(np.int32) for x, t in ((a, " " + text), (b, text))]
-                kept = text and all(b"".join(map(table.__getitem__, ids.tolist())) == whole
-                                    for ids, table in zip(found, (bytes_a, b.bytes)))
-                pairs.append(found if kept else [none, none])
-            a_ids, b_ids = zip(*pairs)
+            spaced = [" " + text for text in texts]
+            found = [[np.frombuffer(encode(text), "<u4").astype(np.int32) for text in given]
+                     for encode, given in ((a.encode, spaced), (b.encode, texts))]
+            whole = pa.array([text.encode() for text in spaced], pa.binary())
+            kept_a, kept_b = (pc.equal(_joined(table, ids), whole).to_pylist() for table, ids in zip(token_bytes, found))
+            kept = [bool(text) and in_a and in_b for text, in_a, in_b in zip(texts, kept_a, kept_b)]
+            a_ids, b_ids = ([row if keep else none for row, keep in zip(ids, kept)] for ids in found)
             counts = np.array([len(ids) for ids in a_ids])
             starts = (np.cumsum(counts) - counts)[counts > 0]
             steps = merge_steps(*(np.cumsum(sizes[np.concatenate(ids)]) for sizes, ids in

@@ -92,6 +92,23 @@ def test_stored_documents(spark):
     assert in_order(got) == in_order(brute_force(rows))
 
 
+def test_pieces_of_many_words_are_found_at_once(tokenizers):
+    class Counted:
+        calls = 0
+
+        def encode(self, texts, **options):
+            self.calls += 1
+            return whole.encode(texts, **options)
+
+    encoder, counted = token_alignment.PieceEncoder(tokenizers[1]), Counted()
+    whole, encoder.model = encoder.model, counted
+    words = " ".join(f"w{i}é\nx{i}" for i in range(2000))
+    texts = [words, " " * 1000 + words, words + " " * 1000, "a" * 399 + "  b " + "c" * 900 + " ", "a" * 400 + " ", " ", "x"]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text)
+    assert counted.calls == len(texts)
+
+
 def test_steps_of_a_small_example():
     # A ends at 1, 3, 4 | 6; B ends at 2, 4 | 5, 6
     steps = merge_steps(np.array([1, 3, 4, 6]), np.array([2, 4, 5, 6]), np.array([0, 3]))
